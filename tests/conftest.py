@@ -30,3 +30,8 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def big_dir():
+    return os.path.join(data_root(), "sf0.1")

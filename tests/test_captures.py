@@ -60,7 +60,7 @@ def caps(data_dir):
     return c
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
 def test_classify_responses(spark, request, which):
     data_dir = request.getfixturevalue(which)
     c = caps(data_dir)
@@ -165,3 +165,24 @@ def test_unnest_search_videos(spark, request, which):
             exp[(r.capture_id, i)] = None if p.get("id") is None else str(p.get("id"))
     got = {(r["capture_id"], r["item_pos"]): r["video_id"] for r in cj.unnest_search_videos(spark, data_dir).collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
+def test_unnest_search_entities(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    exp = {}
+    for r in caps(data_dir).itertuples():
+        d, ok = loads(r.body)
+        if not ok or not isinstance(d, dict):
+            continue
+        if r.engine == "api" and r.endpoint == "search_users" and isinstance(d.get("user_list"), list):
+            kept = [e["user_info"] for e in d["user_list"] if isinstance(e, dict) and isinstance(e.get("user_info"), dict) and e["user_info"]]
+            for i, u in enumerate(kept):
+                exp[(r.capture_id, i)] = ("user", u.get("secUid"), u.get("uniqueId"), u.get("followerCount"))
+        if r.engine == "tikwm" and r.endpoint == "search_hashtags" and d.get("code") == 0 and r.http_status not in (429, 403) and not (r.http_status or 0) >= 500:
+            lst = (d.get("data") or {}).get("challenge_list") if isinstance(d.get("data"), dict) else None
+            kept = [e for e in (lst or []) if isinstance(e, dict)]
+            for i, h in enumerate(kept):
+                exp[(r.capture_id, i)] = ("hashtag", None if h.get("id") is None else str(h.get("id")), h.get("cha_name"), h.get("view_count"))
+    got = {(r["capture_id"], r["item_pos"]): (r["entity_kind"], r["entity_id"], r["name"], r["metric"]) for r in cj.unnest_search_entities(spark, data_dir).collect()}
+    assert got == exp

@@ -37,7 +37,7 @@ def truthy(v):
 
 
 @pytest.mark.parametrize("endpoint,job,col", [("sound_videos", fj.sound_videos, "sound_id"), ("playlist_videos", fj.playlist_videos, "playlist_id")])
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
 def test_simple_feeds(spark, request, which, endpoint, job, col):
     data_dir = request.getfixturevalue(which)
     feeds = earliest_per_seq(ok_rows(data_dir, "api", endpoint), lambda r: (r.run_id, r.target))
@@ -74,7 +74,7 @@ def test_related(spark, request, which):
     assert got == exp
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
 def test_trending(spark, request, which):
     data_dir = request.getfixturevalue(which)
     feeds = earliest_per_seq(ok_rows(data_dir, "tikwm", "trending"), lambda r: (r.run_id, r.target))
