@@ -26,7 +26,7 @@ def parse_naive_time(text: Column) -> Column:
 
 def yyyymmdd_to_date(text: Column) -> Column:
     """``YYYYMMDD`` text to a date; anything else null."""
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def utc_date_of_epoch(seconds: Column) -> Column:

@@ -147,14 +147,26 @@ def _cursor_rule(eng: Column, ep: Column) -> Column:
     )
 
 
-def assemble(captures: DataFrame, feed: list[str] = FEED, count: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(items, endings): ranked items of every feed and why each feed ended."""
+def assemble(
+    captures: DataFrame,
+    feed: list[str] = FEED,
+    count: int | None = None,
+    known: DataFrame | None = None,
+    known_keys: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(items, endings): ranked items of every feed and why each feed ended.
+
+    ``known`` lists items (``known_keys`` plus ``item_id``) that count as
+    already seen, as the rows kept from an earlier pass over the same target.
+    """
     meta, items = feed_pages(captures, feed)
     walked = contiguous(meta, feed)
     eng, ep = F.col("engine"), F.col("endpoint")
 
     # New items per page for feeds that deduplicate (first occurrence in walk order).
     in_walk = items.join(walked.select("capture_id", *feed, "seq"), "capture_id")
+    if known is not None:
+        in_walk = in_walk.join(known.select(*known_keys, "item_id"), [*known_keys, "item_id"], "left_anti")
     firsts = first_per_key(
         in_walk.where(F.col("item_id").isNotNull()).select(*feed, "item_id", "seq", "pos", "capture_id"),
         [*feed, "item_id"],
