@@ -10,19 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space as JSON allows it.
-_JSON_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-
 
 def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, _JSON_WS, "")
+    return F.btrim(c, F.lit(" \t\r\n"))
 
 
-def is_json(c: Column) -> Column:
+def is_json(c: Column, parsed: Column | None = None) -> Column:
     """True when the whole text is one JSON value; false for null.
 
     ``try_parse_json`` accepts a valid value followed by junk, so the last
-    character must also close what the first one opened.
+    character must also close what the first one opened.  ``parsed`` may
+    pass an already computed ``try_parse_json(c)``.
     """
     t = _trimmed(c)
     first = F.substring(t, 1, 1)
@@ -31,14 +29,15 @@ def is_json(c: Column) -> Column:
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")
         .when(first == '"', last == '"')
-        .otherwise(~t.rlike(r"\s"))
+        .otherwise(~t.rlike(r"[ \t\r\n]"))
     )
-    return F.coalesce(F.try_parse_json(c).isNotNull() & closes, F.lit(False))
+    v = F.try_parse_json(c) if parsed is None else parsed
+    return F.coalesce(v.isNotNull() & closes, F.lit(False))
 
 
-def is_json_object(c: Column) -> Column:
+def is_json_object(c: Column, parsed: Column | None = None) -> Column:
     """True when the text is a valid JSON object."""
-    return is_json(c) & F.startswith(_trimmed(c), F.lit("{"))
+    return is_json(c, parsed) & F.startswith(_trimmed(c), F.lit("{"))
 
 
 def is_json_container(c: Column) -> Column:
@@ -52,6 +51,11 @@ def has_key(c: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(c), F.lit(key)), F.lit(False))
 
 
+def has_variant_key(parsed: Column, key: str) -> Column:
+    """True when a parsed JSON object holds ``key`` at its top level, even with a null value."""
+    return F.try_variant_get(parsed, "$['" + key.replace("'", "\\'") + "']", "variant").isNotNull()
+
+
 def json_text(c: Column, path: str) -> Column:
     """Raw JSON text of the value at ``path`` (strings keep their quotes)."""
     return F.to_json(F.try_variant_get(F.try_parse_json(c), path, "variant"))

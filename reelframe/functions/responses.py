@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelframe.functions.jsonx import has_key, is_json, is_json_object, is_zero
+from reelframe.functions.jsonx import has_variant_key, is_json, is_json_object, is_zero
 
 # Top-level keys whose presence marks a successful web-API response, per endpoint.
 EXPECTED_KEYS = {
@@ -39,42 +39,43 @@ def _any_contains(text: Column, words: list[str]) -> Column:
     return cond
 
 
-def _has_expected_key(endpoint: Column, body: Column) -> Column:
+def _has_expected_key(endpoint: Column, v: Column) -> Column:
     branches = None
     for ep, keys in EXPECTED_KEYS.items():
         cond = F.lit(False)
         for k in keys:
-            cond = cond | has_key(body, k)
+            cond = cond | has_variant_key(v, k)
         branches = (F.when(endpoint == ep, cond) if branches is None else branches.when(endpoint == ep, cond))
     default = F.lit(False)
     for k in DEFAULT_EXPECTED_KEYS:
-        default = default | has_key(body, k)
+        default = default | has_variant_key(v, k)
     return branches.otherwise(default)
 
 
-def web_api_class(endpoint: Column, body: Column) -> Column:
-    """Class of a web-API or page-engine response."""
-    v = F.try_parse_json(body)
+def web_api_class(endpoint: Column, body: Column, v: Column | None = None) -> Column:
+    """Class of a web-API or page-engine response; ``v`` may pass ``try_parse_json(body)``."""
+    v = F.try_parse_json(body) if v is None else v
     status_raw = F.to_json(F.try_variant_get(v, "$.statusCode", "variant"))
     status_text = F.coalesce(F.try_variant_get(v, "$.statusCode", "string"), F.lit(""))
+    obj = is_json_object(body, v)
     return (
         F.when(body.isNull() | (F.length(body) < 10), F.lit("challenged"))
-        .when(~is_json(body), F.lit("decode"))
-        .when(is_json_object(body) & (is_zero(status_raw) | _has_expected_key(endpoint, body)), F.lit(OK))
-        .when(is_json_object(body), F.concat(F.lit("status:"), status_text))
+        .when(~is_json(body, v), F.lit("decode"))
+        .when(obj & (is_zero(status_raw) | _has_expected_key(endpoint, v)), F.lit(OK))
+        .when(obj, F.concat(F.lit("status:"), status_text))
         .otherwise(F.lit("error"))
     )
 
 
-def mirror_class(http_status: Column, body: Column) -> Column:
-    """Class of a mirror response."""
-    v = F.try_parse_json(body)
+def mirror_class(http_status: Column, body: Column, v: Column | None = None) -> Column:
+    """Class of a mirror response; ``v`` may pass ``try_parse_json(body)``."""
+    v = F.try_parse_json(body) if v is None else v
     code_raw = F.to_json(F.try_variant_get(v, "$.code", "variant"))
     msg = F.lower(F.coalesce(F.try_variant_get(v, "$.msg", "string"), F.lit("")))
     return (
         F.when(http_status == 429, F.lit("rate_limit"))
         .when((http_status == 403) | (http_status >= 500), F.lit("transport"))
-        .when(~is_json_object(body), F.lit("transport"))
+        .when(~is_json_object(body, v), F.lit("transport"))
         .when(is_zero(code_raw), F.lit(OK))
         .when((code_raw == "429") | ((code_raw == "-1") & _any_contains(msg, RATE_LIMIT_WORDS)), F.lit("rate_limit"))
         .when(_any_contains(msg, DATA_ERROR_PHRASES), F.lit("data_error"))
@@ -82,6 +83,10 @@ def mirror_class(http_status: Column, body: Column) -> Column:
     )
 
 
-def response_class(engine: Column, endpoint: Column, http_status: Column, body: Column) -> Column:
-    """Class of any archived response: mirror rules for engine 'tikwm', web-API rules otherwise."""
-    return F.when(engine == "tikwm", mirror_class(http_status, body)).otherwise(web_api_class(endpoint, body))
+def response_class(engine: Column, endpoint: Column, http_status: Column, body: Column, v: Column | None = None) -> Column:
+    """Class of any archived response: mirror rules for engine 'tikwm', web-API rules otherwise.
+
+    Pass ``v`` (a column already holding ``try_parse_json(body)``) so the body
+    is parsed once per row rather than once per rule.
+    """
+    return F.when(engine == "tikwm", mirror_class(http_status, body, v)).otherwise(web_api_class(endpoint, body, v))

@@ -59,10 +59,10 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
 
 
 def with_class(captures: DataFrame) -> DataFrame:
-    """Add ``response_class``."""
-    return captures.withColumn(
-        "response_class", response_class(F.col("engine"), F.col("endpoint"), F.col("http_status"), F.col("body"))
-    )
+    """Add ``response_class``; the body is parsed once, into a column the rules share."""
+    staged = captures.withColumn("_v", F.try_parse_json(F.col("body")))
+    cls = response_class(F.col("engine"), F.col("endpoint"), F.col("http_status"), F.col("body"), F.col("_v"))
+    return staged.withColumn("response_class", cls).drop("_v")
 
 
 def ok_pages(captures: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def explode_items(df: DataFrame, items: Column, keep_objects: bool = True, pos_a
 
 def web_posts(captures: DataFrame) -> DataFrame:
     """Raw web-API posts: one row per object element of a body's itemList."""
-    api = distinct_captures(captures).where((F.col("engine") == "api") & is_json_object(F.col("body")))
+    api = distinct_captures(captures.where(F.col("engine") == "api")).where(is_json_object(F.col("body")))
     items = F.from_json(F.col("body"), "itemList array<string>").getField("itemList")
     return explode_items(api, items)
 
@@ -149,7 +149,7 @@ def flatten_videos(captures: DataFrame) -> DataFrame:
 
 def mirror_posts(captures: DataFrame) -> DataFrame:
     """Raw mirror posts: data.videos, or data itself when it is an array."""
-    rows = distinct_captures(captures).where((F.col("engine") == "tikwm") & mirror_code_ok(F.col("body")))
+    rows = distinct_captures(captures.where(F.col("engine") == "tikwm")).where(mirror_code_ok(F.col("body")))
     parsed = F.from_json(F.col("body"), "data string")
     data = parsed.getField("data")
     as_list = F.from_json(data, "array<string>")
@@ -204,11 +204,9 @@ def _requested_video(endpoint: Column) -> Column:
 
 def web_comments(captures: DataFrame) -> DataFrame:
     """Raw web-API comments with the video each page was requested for."""
-    rows = distinct_captures(captures).where(
-        (F.col("engine") == "api")
-        & F.col("endpoint").isin("video_comments", "comment_replies")
-        & is_json_object(F.col("body"))
-    )
+    rows = distinct_captures(
+        captures.where((F.col("engine") == "api") & F.col("endpoint").isin("video_comments", "comment_replies"))
+    ).where(is_json_object(F.col("body")))
     items = F.from_json(F.col("body"), "comments array<string>").getField("comments")
     return explode_items(rows, items).withColumn("requested_video", _requested_video(F.col("endpoint")))
 
@@ -240,11 +238,9 @@ def flatten_comments(captures: DataFrame) -> DataFrame:
 
 def mirror_comments(captures: DataFrame) -> DataFrame:
     """Raw mirror comments with the requested video."""
-    rows = distinct_captures(captures).where(
-        (F.col("engine") == "tikwm")
-        & F.col("endpoint").isin("video_comments", "comment_replies")
-        & mirror_code_ok(F.col("body"))
-    )
+    rows = distinct_captures(
+        captures.where((F.col("engine") == "tikwm") & F.col("endpoint").isin("video_comments", "comment_replies"))
+    ).where(mirror_code_ok(F.col("body")))
     items = F.from_json(F.col("body"), "data struct<comments: array<string>>").getField("data").getField("comments")
     return explode_items(rows, items).withColumn("requested_video", _requested_video(F.col("endpoint")))
 
@@ -276,9 +272,9 @@ def adapt_mirror_comments(captures: DataFrame) -> DataFrame:
 
 def unnest_search_videos(captures: DataFrame) -> DataFrame:
     """Post ids of video-search pages whatever list shape each page used."""
-    rows = distinct_captures(captures).where(
-        (F.col("engine") == "api") & (F.col("endpoint") == "search_videos") & is_json_object(F.col("body"))
-    )
+    rows = distinct_captures(
+        captures.where((F.col("engine") == "api") & (F.col("endpoint") == "search_videos"))
+    ).where(is_json_object(F.col("body")))
     p = F.from_json(F.col("body"), "item_list array<string>, itemList array<string>, data array<string>")
     from_data = F.transform(
         _object_elements(p["data"]),
@@ -302,10 +298,9 @@ def unnest_search_videos(captures: DataFrame) -> DataFrame:
 
 def unnest_search_entities(captures: DataFrame) -> DataFrame:
     """Users from user-search pages and hashtags from mirror hashtag-search pages."""
-    caps = distinct_captures(captures)
-    users = caps.where(
-        (F.col("engine") == "api") & (F.col("endpoint") == "search_users") & is_json_object(F.col("body"))
-    )
+    users = distinct_captures(
+        captures.where((F.col("engine") == "api") & (F.col("endpoint") == "search_users"))
+    ).where(is_json_object(F.col("body")))
     ul = F.from_json(F.col("body"), "user_list array<string>").getField("user_list")
     infos = F.filter(
         F.transform(_object_elements(ul), lambda e: F.from_json(e, "user_info string").getField("user_info")),
@@ -319,9 +314,9 @@ def unnest_search_entities(captures: DataFrame) -> DataFrame:
         F.get_json_object("obj", "$.uniqueId").alias("name"),
         as_bigint(F.get_json_object("obj", "$.followerCount")).alias("metric"),
     )
-    tags = caps.where(
-        (F.col("engine") == "tikwm") & (F.col("endpoint") == "search_hashtags") & mirror_code_ok(F.col("body"))
-    )
+    tags = distinct_captures(
+        captures.where((F.col("engine") == "tikwm") & (F.col("endpoint") == "search_hashtags"))
+    ).where(mirror_code_ok(F.col("body")))
     cl = F.from_json(F.col("body"), "data struct<challenge_list: array<string>>").getField("data").getField("challenge_list")
     tag_rows = tags.select("capture_id", F.posexplode(_object_elements(cl)).alias("item_pos", "obj")).select(
         "capture_id",

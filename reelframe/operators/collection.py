@@ -119,6 +119,8 @@ def comment_passes(captures: DataFrame, count: int | None) -> DataFrame:
     comments = captures.where(F.col("endpoint") == "video_comments")
     target_keys = ["run_id", "engine", "target"]
     p0, _ = fd.assemble(comments.where(F.col("pass_no") == 0))
+    # Pass 0 feeds three branches below; cut its lineage once.
+    p0 = p0.checkpoint(eager=True)
     p1, _ = fd.assemble(
         comments.where(F.col("pass_no") == 1), known=p0.select(*target_keys, "item_id"), known_keys=target_keys
     )

@@ -118,9 +118,21 @@ def _dedups(eng: Column, ep: Column) -> Column:
     return ep.isin(*COMMENT_ENDPOINTS) & eng.isin("api", "tikwm") | ((eng == "tikwm") & (ep == "trending"))
 
 
+def parsed_pages(captures: DataFrame, feed: list[str] = FEED) -> DataFrame:
+    """Successful pages with items, more-flag and cursor, bodies dropped.
+
+    Bodies are parsed once here and the result is checkpointed to the
+    shared checkpoint folder, so page metadata and page items, which both
+    derive from it, never parse a body a second time.
+    """
+    keep = list(dict.fromkeys([*feed, "engine", "endpoint", "seq", "captured_at", "capture_id", "request_cursor"]))
+    pages = _parsed(ok_pages(distinct_captures(captures))).select(*keep, "more", "cursor", "_items")
+    return pages.checkpoint(eager=True)
+
+
 def feed_pages(captures: DataFrame, feed: list[str] = FEED) -> tuple[DataFrame, DataFrame]:
     """(page metadata, page items) of the successful pages, one capture per page number."""
-    pages = _parsed(ok_pages(distinct_captures(captures)))
+    pages = parsed_pages(captures, feed)
     meta = pages.select(
         *feed, "seq", "captured_at", "capture_id", "request_cursor", "more", "cursor", F.size("_items").alias("n_items")
     )

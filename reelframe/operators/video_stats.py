@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.histogram import histogram
@@ -176,11 +177,26 @@ def top_videos_by_plays(table: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 
-def filter_date_range(videos: DataFrame, date_start: str | None, date_end: str | None) -> DataFrame:
-    """Rows uploaded within inclusive YYYYMMDD bounds; a null time never qualifies.
+def raw_time_bounds(date_start: str | None, date_end: str | None, column: str = "video_timestamp") -> Column:
+    """The date bounds stated on the stored upload-time text.
 
-    The same bounds on the raw text are added so Parquet can skip row groups.
+    Valid times are ``YYYY-MM-DD HH:MM:SS`` text, whose order is time order,
+    so these bounds keep every row the parsed bounds keep; being plain string
+    comparisons on a stored column, they reach the Parquet scan and let it
+    skip row groups.
     """
+    c = F.col(column)
+    cond = c.isNotNull()
+    if date_start:
+        cond = cond & (c >= F.lit(f"{date_start[:4]}-{date_start[4:6]}-{date_start[6:8]}"))
+    if date_end:
+        nxt = dt.date(int(date_end[:4]), int(date_end[4:6]), int(date_end[6:8])) + dt.timedelta(days=1)
+        cond = cond & (c < F.lit(nxt.isoformat()))
+    return cond
+
+
+def filter_date_range(videos: DataFrame, date_start: str | None, date_end: str | None) -> DataFrame:
+    """Rows uploaded within inclusive YYYYMMDD bounds; a null time never qualifies."""
     ts = F.col("video_timestamp")
     cond = ts.isNotNull()
     if date_start:

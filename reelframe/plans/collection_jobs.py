@@ -72,13 +72,18 @@ def top_up_hashtag_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     state = req.join(keys.select("request_id", "feed_target"), "request_id", "left").join(
         outcomes.select("feed_target", "succeeded"), "feed_target", "left"
     )
-    feed_items = col.latest_run_items(caps.where((F.col("engine") == "api") & (F.col("endpoint") == "hashtag_videos")))
-    feed_items = feed_items.select(F.col("target").alias("feed_target"), "feed_rank", F.col("item_id").alias("video_id"))
+    both = col.latest_run_items(
+        caps.where((F.col("engine") == "api") & F.col("endpoint").isin("hashtag_videos", "search_videos"))
+    ).select("endpoint", "target", "feed_rank", "item_id")
+    feed_items = both.where(F.col("endpoint") == "hashtag_videos").select(
+        F.col("target").alias("feed_target"), "feed_rank", F.col("item_id").alias("video_id")
+    )
     from_feed = state.where(F.col("succeeded")).join(feed_items, "feed_target").select(
         "request_id", "target", "requested_count", F.lit("feed").alias("source"), "feed_rank", "video_id"
     )
-    search = col.latest_run_items(caps.where((F.col("engine") == "api") & (F.col("endpoint") == "search_videos")))
-    search = search.select(F.col("target").alias("term"), "feed_rank", F.col("item_id").alias("video_id"))
+    search = both.where(F.col("endpoint") == "search_videos").select(
+        F.col("target").alias("term"), "feed_rank", F.col("item_id").alias("video_id")
+    )
     failed = state.where(~F.coalesce(F.col("succeeded"), F.lit(False)))
     # Prefer results for '#tag'; fall back to the bare tag when there are none.
     cand = failed.select("request_id", "target", "requested_count", F.explode(F.array(
@@ -113,7 +118,7 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     done = first_per_key(done.select("stem", "target_key", "path", "data_rows", "modified_at"), ["stem", "target_key"], [-F.unix_micros("modified_at"), F.col("path")])
     profiles = entity_profiles(caps)
     chosen = col.choose_engine(resolved.select("request_id", "kind", "target"), profiles, caps)
-    items = col.latest_run_items(caps)
+    items = col.latest_run_items(caps.where(F.col("endpoint").isin(*col.FEED_ENDPOINT.values())))
     counts = items.groupBy("engine", "endpoint", F.col("target").alias("feed_target")).agg(F.max("feed_rank").alias("_items"))
     endpoint = F.lit(None).cast("string")
     for k, ep in col.FEED_ENDPOINT.items():
@@ -150,9 +155,10 @@ def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch collection: resolve, skip finished targets, choose the engine, write one output per target."""
     caps = _read(spark, data_dir, "captures")
-    report = _report(spark, data_dir)
+    # The report drives the writes and is also returned; cut its lineage once.
+    report = _report(spark, data_dir).checkpoint(eager=True)
     todo = report.where(F.col("status") == col.OK)
-    items = col.latest_run_items(caps).select(
+    items = col.latest_run_items(caps.where(F.col("endpoint").isin(*col.FEED_ENDPOINT.values()))).select(
         "engine", "endpoint", F.col("target").alias("feed_target"), "feed_rank", "item_id", "item"
     )
     rows = todo.join(items, ["engine", "endpoint", "feed_target"])
@@ -256,7 +262,8 @@ def save_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         u["nickname"].alias("user_nickname"),
     )
     picked = req.join(pref, "video_id").join(rows, ["video_id", "engine"])
-    picked = col.requested_rows(picked, "feed_rank")
+    # The picked rows feed both the merge and the returned view; cut the lineage once.
+    picked = col.requested_rows(picked, "feed_rank").checkpoint(eager=True)
     # Merge into the stored comment table: stored rows win.
     path = f"{new_work_dir(spark, 'save_comments')}/comments"
     stored = first_comments(_read(spark, data_dir, "comment_exports").select("cid", "aweme_id", "text", "digg_count", "create_time", "user_unique_id", "user_nickname", "source_file", "line_no"))

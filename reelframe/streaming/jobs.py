@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions.responses import response_class
+from reelframe.operators.captures import with_class
 from reelframe.operators.nested import flatten_nested, infer_item_type
 from reelframe.sources.storage import new_work_dir
 from reelframe.sources.tables import SCHEMAS, read_table
@@ -67,9 +67,7 @@ def stream_response_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of captures per engine, endpoint and response class."""
     work = new_work_dir(spark, "stream_classes")
     caps = table_stream(spark, data_dir, "captures")
-    counts = caps.select(
-        "engine", "endpoint", response_class(F.col("engine"), F.col("endpoint"), F.col("http_status"), F.col("body")).alias("response_class")
-    ).groupBy("engine", "endpoint", "response_class").agg(F.count(F.lit(1)).alias("n"))
+    counts = with_class(caps).groupBy("engine", "endpoint", "response_class").agg(F.count(F.lit(1)).alias("n"))
     out = f"{work}/counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
