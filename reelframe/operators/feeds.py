@@ -148,6 +148,11 @@ def contiguous(meta: DataFrame, feed: list[str]) -> DataFrame:
     return meta.withColumn("_rn", F.row_number().over(w)).where(F.col("seq") == F.col("_rn") - 1).drop("_rn")
 
 
+def _int_or_zero(c: Column) -> Column:
+    """Cursor text as an integer; text that is not an integer reads as 0."""
+    return F.coalesce(F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint")), F.lit(0))
+
+
 def _cursor_rule(eng: Column, ep: Column) -> Column:
     """Which cursor test ends the feed: 'int_unchanged_seen', 'int_seen', 'int_unchanged', 'unchanged', 'blank_seen' or null."""
     return (
@@ -203,12 +208,11 @@ def assemble(
     seen = F.col("_first_use").isNotNull() & (F.col("_first_use") <= F.col("seq"))
     zero_seen = ep.isin(*COMMENT_ENDPOINTS) & (cur == "0")
     unchanged = F.coalesce(cur == req, F.lit(False))
-    as_int = lambda c: F.coalesce(F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint")), F.lit(0))
     cursor_stop = (
         F.when(rule == "int_unchanged_seen", ~is_int | unchanged | seen)
         .when(rule == "int_seen", ~is_int | seen | zero_seen)
         .when(rule == "int_unchanged", ~is_int | unchanged)
-        .when(rule == "unchanged", as_int(cur) == as_int(req))
+        .when(rule == "unchanged", _int_or_zero(cur) == _int_or_zero(req))
         .when(rule == "blank_seen", blank | seen | zero_seen)
         .otherwise(F.lit(False))
     )
