@@ -9,14 +9,20 @@ go to a vectorised Python literal parser, every other row passes it a null.
 from __future__ import annotations
 
 import ast
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelframe.functions.jsonx import is_json_object
 
+# Ship this module's functions to Python workers by value, so executors need
+# no installed copy of the package to run the literal parser.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 USER_FIELDS = StructType([StructField("unique_id", StringType()), StructField("nickname", StringType())])
 
 # Blobs longer than this are not handed to the literal parser.
