@@ -57,3 +57,32 @@ def comment_table(exports: DataFrame) -> DataFrame:
         F.col("parsed_unique_id").alias("user_unique_id"),
         F.col("parsed_nickname").alias("user_nickname"),
     )
+
+
+def comment_view(comments: DataFrame) -> DataFrame:
+    """The six columns returned to callers; missing likes and time read 0."""
+    return comments.select(
+        "cid",
+        "text",
+        F.coalesce("digg_count", F.lit(0)).alias("digg_count"),
+        F.coalesce("create_time", F.lit(0)).alias("create_time"),
+        "user_unique_id",
+        "user_nickname",
+    )
+
+
+def comment_view_wide(comments: DataFrame) -> DataFrame:
+    """The eleven-column page-engine layout; missing likes, replies and time read 0."""
+    return comments.select(
+        "cid",
+        "aweme_id",
+        "text",
+        F.coalesce("digg_count", F.lit(0)).alias("digg_count"),
+        F.coalesce("reply_comment_total", F.lit(0)).alias("reply_comment_total"),
+        F.coalesce("create_time", F.lit(0)).alias("create_time"),
+        "user_unique_id",
+        "user_nickname",
+        "user_uid",
+        "user",
+        "data_collection_engine",
+    )

@@ -13,6 +13,15 @@ from reelframe.functions.timex import utc_date_of_epoch
 from reelframe.operators.dedup import first_per_key
 
 
+def tag_provenance(rows: DataFrame, tags: dict[str, object]) -> DataFrame:
+    """Add constant context columns (query keyword, hashtag, collection time, ...).
+
+    A tag overwrites a field of the same name; the collection time is a
+    parameter, never read from the clock.
+    """
+    return rows.withColumns({k: F.lit(v) for k, v in tags.items()})
+
+
 def project_fields(rows: DataFrame, fields: Sequence[str], types: dict[str, str]) -> DataFrame:
     """Exactly ``fields``, in order; a field the rows lack is a typed null column."""
     have = set(rows.columns)

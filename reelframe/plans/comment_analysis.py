@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelframe.operators import comment_stats as cs
 from reelframe.operators.comments import comment_table, enrich, first_comments
+from reelframe.operators.comments import comment_view as comment_view_rows
 from reelframe.operators.dedup import first_per_key
 from reelframe.operators.ranking import rank_in_groups, top_n_per_group
 from reelframe.plans.sqltext import FIRST_COMMENTS, histogram_sql
@@ -124,15 +125,7 @@ def enrich_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-column view callers get back, missing likes and time shown as 0."""
     cols = ["cid", "text", "digg_count", "create_time", "user_unique_id", "user_nickname", "source_file", "line_no"]
-    kept = first_comments(_exports(spark, data_dir).select(*cols))
-    return kept.select(
-        "cid",
-        "text",
-        F.coalesce("digg_count", F.lit(0)).alias("digg_count"),
-        F.coalesce("create_time", F.lit(0)).alias("create_time"),
-        "user_unique_id",
-        "user_nickname",
-    )
+    return comment_view_rows(first_comments(_exports(spark, data_dir).select(*cols)))
 
 
 COMMENT_VIEW_SQL = "WITH " + FIRST_COMMENTS + """
