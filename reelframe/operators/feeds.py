@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.jsonx import is_json_object
-from reelframe.operators.captures import distinct_captures, ok_pages
+from reelframe.operators.captures import ok_pages
 from reelframe.operators.dedup import first_per_key
 
 FEED = ["run_id", "engine", "endpoint", "target", "parent_id", "pass_no"]
@@ -126,7 +126,8 @@ def parsed_pages(captures: DataFrame, feed: list[str] = FEED) -> DataFrame:
     derive from it, never parse a body a second time.
     """
     keep = list(dict.fromkeys([*feed, "engine", "endpoint", "seq", "captured_at", "capture_id", "request_cursor"]))
-    pages = _parsed(ok_pages(distinct_captures(captures))).select(*keep, "more", "cursor", "_items")
+    # Failed pages are dropped and bodies reduced to their item lists before copies are removed.
+    pages = _parsed(ok_pages(captures)).select(*keep, "more", "cursor", "_items").dropDuplicates(["capture_id"])
     return pages.checkpoint(eager=True)
 
 
@@ -291,7 +292,7 @@ def simple_item_feed(captures: DataFrame, engine: str, endpoint: str, max_rank:
 def related_edges(captures: DataFrame, max_rank: int = 16) -> DataFrame:
     """Seed video to recommended video, from the first page of each related feed."""
     caps = captures.where((F.col("engine") == "api") & (F.col("endpoint") == "related_videos"))
-    pages = _parsed(ok_pages(distinct_captures(caps))).select("run_id", "target", "seq", "captured_at", "capture_id", "_items")
+    pages = _parsed(ok_pages(caps)).select("run_id", "target", "seq", "captured_at", "capture_id", "_items")
     first = first_per_key(pages, ["run_id", "target"], ["seq", "captured_at", "capture_id"])
     edges = first.select("run_id", F.col("target").alias("parent_video_id"), F.posexplode("_items").alias("pos", "item"))
     return edges.select(

@@ -13,7 +13,7 @@ from reelframe.sources.storage import new_work_dir
 from reelframe.sources.tables import SCHEMAS, read_table
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 100) -> DataFrame:
     """A table of ``data_dir`` read as a file stream with its declared schema."""
     return (
         spark.readStream.schema(SCHEMAS[name])
