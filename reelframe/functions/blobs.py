@@ -60,6 +60,11 @@ def _parse_literal_blobs(blobs: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked non-deterministic only so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python parser twice per row.
+_parse_literal_blobs = _parse_literal_blobs.asNondeterministic()
+
+
 def user_fields(blob: Column) -> Column:
     """Struct (unique_id, nickname) read from a user blob.
 
