@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.jsonx import is_json_object
 from reelframe.operators.captures import ok_pages
 from reelframe.operators.dedup import first_per_key
+from reelframe.operators.ranking import rank_in_groups
 
 FEED = ["run_id", "engine", "endpoint", "target", "parent_id", "pass_no"]
 COMMENT_ENDPOINTS = ("video_comments", "comment_replies")
@@ -143,10 +144,94 @@ def feed_pages(captures: DataFrame, feed: list[str] = FEED) -> tuple[DataFrame,
     return meta, items
 
 
-def contiguous(meta: DataFrame, feed: list[str]) -> DataFrame:
-    """Pages 0, 1, 2, ... up to the first missing page number."""
-    w = Window.partitionBy(*feed).orderBy("seq")
-    return meta.withColumn("_rn", F.row_number().over(w)).where(F.col("seq") == F.col("_rn") - 1).drop("_rn")
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal (most feeds have a null parent_id)."""
+    renamed = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col("_r_" + k)) for k in keys]
+    return left.join(renamed, cond, how).drop(*["_r_" + k for k in keys])
+
+
+# Largest number of pages per feed for which a window over a whole feed's
+# page metadata (small rows, no bodies) is run in one task.  Beyond it the
+# walk switches to joins and aggregates that spread one feed over many tasks.
+WINDOW_PAGES_LIMIT = 2_000_000
+
+
+def pages_fit_one_task(meta: DataFrame, feed: list[str], limit: int = WINDOW_PAGES_LIMIT) -> bool:
+    """Size check: does the largest feed hold at most ``limit`` pages?"""
+    largest = meta.groupBy(*feed).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return largest is None or largest <= limit
+
+
+def contiguous(meta: DataFrame, feed: list[str], small: bool = False) -> DataFrame:
+    """Pages 0, 1, 2, ... up to the first missing page number.
+
+    With ``small`` feeds a row number per feed finds the gap.  Otherwise the
+    first gap of each feed is the smallest candidate (0, or a present page
+    number plus one) that is not present: an anti join and a minimum, so a
+    feed holding a quarter of all pages is spread over many tasks.
+    """
+    if small:
+        w = Window.partitionBy(*feed).orderBy("seq")
+        return meta.withColumn("_rn", F.row_number().over(w)).where(F.col("seq") == F.col("_rn") - 1).drop("_rn")
+    present = meta.select(*feed, "seq").where(F.col("seq") >= 0)
+    starts = present.select(*feed).distinct().withColumn("seq", F.lit(0).cast("bigint"))
+    after = present.select(*feed, (F.col("seq") + 1).alias("seq"))
+    gaps = join_on(starts.unionByName(after), present, [*feed, "seq"], "left_anti")
+    first_gap = gaps.groupBy(*feed).agg(F.min("seq").alias("_gap"))
+    return join_on(meta, first_gap, feed).where((F.col("seq") >= 0) & (F.col("seq") < F.col("_gap"))).drop("_gap")
+
+
+def stop_at_first(pages: DataFrame, feed: list[str], stops: Column, small: bool = False) -> DataFrame:
+    """Pages up to and including the first page (by seq) where ``stops`` holds."""
+    if small:
+        first_stop = F.min(F.when(stops, F.col("seq"))).over(Window.partitionBy(*feed))
+        staged = pages.withColumn("_stop", first_stop)
+        return staged.where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop"))).drop("_stop")
+    first = pages.where(stops).groupBy(*feed).agg(F.min("seq").alias("_stop"))
+    kept = join_on(pages, first, feed, "left")
+    return kept.where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop"))).drop("_stop")
+
+
+# Pages per block when running sums are built from block sums.
+OFFSET_BLOCK = 4096
+
+
+def running_offset(pages: DataFrame, feed: list[str], contrib: str, order: str = "seq", small: bool = False) -> DataFrame:
+    """Add ``_offset``: the sum of ``contrib`` over the feed's earlier pages.
+
+    For large feeds, sums of blocks of pages give each block's start and a
+    window per block adds the pages before each row inside it, so no window
+    spans a whole feed.
+    """
+    if small:
+        before = Window.partitionBy(*feed).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return pages.withColumn("_offset", F.coalesce(F.sum(contrib).over(before), F.lit(0)).cast("bigint"))
+    staged = pages.withColumn("_blk", F.floor(F.col(order) / F.lit(OFFSET_BLOCK)))
+    sums = staged.groupBy(*feed, "_blk").agg(F.sum(contrib).alias("_bsum"))
+    before_blocks = Window.partitionBy(*feed).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*feed, "_blk", F.coalesce(F.sum("_bsum").over(before_blocks), F.lit(0)).alias("_boff"))
+    inside = Window.partitionBy(*feed, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_inner", F.coalesce(F.sum(contrib).over(inside), F.lit(0)))
+    out = join_on(staged, sums, [*feed, "_blk"])
+    return out.withColumn("_offset", (F.col("_boff") + F.col("_inner")).cast("bigint")).drop("_blk", "_boff", "_inner")
+
+
+def trailing_idle(pages: DataFrame, feed: list[str], flag: str, span: int, order: str = "seq", small: bool = False) -> DataFrame:
+    """Add ``_idle_run``: how many of this page and the ``span - 1`` pages before it (by ``order``,
+    consecutive numbers) have ``flag`` set; null when fewer than ``span`` pages precede."""
+    if small:
+        w = Window.partitionBy(*feed).orderBy(order).rowsBetween(1 - span, 0)
+        run = F.sum(F.col(flag).cast("int")).over(w)
+        return pages.withColumn("_idle_run", F.when(F.count(F.lit(1)).over(w) >= span, run))
+    base = pages.select(*feed, order, F.col(flag).cast("int").alias("_f0"))
+    out = join_on(pages, base, [*feed, order])
+    total = F.col("_f0")
+    for k in range(1, span):
+        shifted = base.select(*feed, (F.col(order) + k).alias(order), F.col("_f0").alias(f"_f{k}"))
+        out = join_on(out, shifted, [*feed, order], "left")
+        total = total + F.col(f"_f{k}")
+    return out.withColumn("_idle_run", total).drop(*[f"_f{k}" for k in range(span)])
 
 
 def _int_or_zero(c: Column) -> Column:
@@ -171,14 +256,24 @@ def assemble(
     count: int | None = None,
     known: DataFrame | None = None,
     known_keys: list[str] | None = None,
+    force_small: bool | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(items, endings): ranked items of every feed and why each feed ended.
 
     ``known`` lists items (``known_keys`` plus ``item_id``) that count as
     already seen, as the rows kept from an earlier pass over the same target.
+    ``force_small`` overrides the size check that picks windows (feeds that
+    fit one task) or the distributed walk.
     """
     meta, items = feed_pages(captures, feed)
-    walked = contiguous(meta, feed)
+    small = pages_fit_one_task(meta, feed) if force_small is None else force_small
+
+    def cut(df: DataFrame) -> DataFrame:
+        # The distributed walk references page metadata from many joins; a
+        # checkpoint keeps each plan shallow.  Windows need none.
+        return df if small else df.checkpoint(eager=True)
+
+    walked = cut(contiguous(meta, feed, small))
     eng, ep = F.col("engine"), F.col("endpoint")
 
     # New items per page for feeds that deduplicate (first occurrence in walk order).
@@ -190,6 +285,7 @@ def assemble(
         [*feed, "item_id"],
         ["seq", "pos"],
     )
+    firsts = cut(firsts)
     new_per_page = firsts.groupBy("capture_id").agg(F.count(F.lit(1)).alias("n_new"))
     walked = walked.join(new_per_page, "capture_id", "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
 
@@ -219,8 +315,8 @@ def assemble(
     )
 
     trending_mirror = (eng == "tikwm") & (ep == "trending")
-    idle = Window.partitionBy(*feed).orderBy("seq").rowsBetween(1 - TRENDING_IDLE_SNAPSHOTS, 0)
-    idle_run = F.sum(F.when(F.col("n_new") == 0, 1).otherwise(0)).over(idle)
+    walked = trailing_idle(walked.withColumn("_nothing", F.col("n_new") == 0), feed, "_nothing", TRENDING_IDLE_SNAPSHOTS, small=small)
+    idle_run = F.coalesce(F.col("_idle_run"), F.lit(0))
     has_more_flag = ~(((eng == "api") & ep.isin("related_videos", "trending")) | trending_mirror)
     stops_on_empty = ((eng == "api") & (ep == "trending")) | ((eng == "tikwm") & ~ep.isin("video_comments", "trending"))
     reason = (
@@ -236,14 +332,11 @@ def assemble(
         reason = F.coalesce(
             reason, F.when((eng == "api") & (ep == "trending") & (F.col("seq") + 1 >= F.lit(-(-count // 10))), F.lit("page_cap"))
         )
-    walked = walked.withColumn("_reason", reason)
-    whole = Window.partitionBy(*feed)
-    walked = walked.withColumn("_stop", F.min(F.when(F.col("_reason").isNotNull(), F.col("seq"))).over(whole))
-    kept = walked.where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop")))
+    walked = cut(walked.withColumn("_reason", reason).drop("_nothing", "_idle_run"))
+    kept = stop_at_first(walked, feed, F.col("_reason").isNotNull(), small)
     dedup = _dedups(eng, ep)
     kept = kept.withColumn("_contrib", F.when(dedup, F.col("n_new")).otherwise(F.col("n_items")))
-    before = Window.partitionBy(*feed).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    kept = kept.withColumn("_offset", F.coalesce(F.sum("_contrib").over(before), F.lit(0)))
+    kept = cut(running_offset(kept, feed, "_contrib", small=small))
 
     endings = kept.groupBy(*feed).agg(
         F.count(F.lit(1)).alias("pages"),
@@ -273,17 +366,16 @@ def assemble(
     return out, endings
 
 
-def simple_item_feed(captures: DataFrame, engine: str, endpoint: str, max_rank: int) -> DataFrame:
+def simple_item_feed(captures: DataFrame, engine: str, endpoint: str, max_rank: int, force_small: bool | None = None) -> DataFrame:
     """Items of paged feeds that stop after the first page whose more-flag is not true."""
     caps = captures.where((F.col("engine") == engine) & (F.col("endpoint") == endpoint))
     feed = ["run_id", "target"]
     meta, items = feed_pages(caps, feed)
-    walked = contiguous(meta, feed)
-    whole = Window.partitionBy(*feed)
-    walked = walked.withColumn("_stop", F.min(F.when(~F.col("more"), F.col("seq"))).over(whole))
-    kept = walked.where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop")))
-    before = Window.partitionBy(*feed).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    kept = kept.withColumn("_offset", F.coalesce(F.sum("n_items").over(before), F.lit(0))).where(F.col("_offset") < max_rank)
+    small = pages_fit_one_task(meta, feed) if force_small is None else force_small
+    walked = contiguous(meta, feed, small)
+    walked = walked if small else walked.checkpoint(eager=True)
+    kept = stop_at_first(walked, feed, ~F.col("more"), small)
+    kept = running_offset(kept, feed, "n_items", small=small).where(F.col("_offset") < max_rank)
     joined = items.join(kept.select("capture_id", *feed, "_offset"), "capture_id")
     ranked = joined.withColumn("feed_rank", (F.col("_offset") + F.col("pos") + 1).cast("int")).where(F.col("feed_rank") <= max_rank)
     return ranked.select(*feed, "feed_rank", F.get_json_object("item", "$.id").alias("video_id"))
@@ -300,7 +392,9 @@ def related_edges(captures: DataFrame, max_rank: int = 16) -> DataFrame:
     ).where(F.col("rank") <= max_rank)
 
 
-def trending_feed(captures: DataFrame, max_ids: int = 30, idle: int = TRENDING_IDLE_SNAPSHOTS) -> DataFrame:
+def trending_feed(
+    captures: DataFrame, max_ids: int = 30, idle: int = TRENDING_IDLE_SNAPSHOTS, force_small: bool | None = None
+) -> DataFrame:
     """Mirror trending snapshots combined per region in first-seen order."""
     caps = captures.where((F.col("engine") == "tikwm") & (F.col("endpoint") == "trending"))
     feed = ["run_id", "target"]
@@ -310,11 +404,15 @@ def trending_feed(captures: DataFrame, max_ids: int = 30, idle: int = TRENDING_I
     firsts = first_per_key(located.select(*feed, "item_id", "seq", "pos"), [*feed, "item_id"], ["seq", "pos"])
     new_counts = firsts.groupBy(*feed, "seq").agg(F.count(F.lit(1)).alias("n_new"))
     snaps = meta.select(*feed, "seq").join(new_counts, [*feed, "seq"], "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
-    run = Window.partitionBy(*feed).orderBy("seq").rowsBetween(1 - idle, 0)
-    count_rows = Window.partitionBy(*feed).orderBy("seq").rowsBetween(1 - idle, 0)
-    snaps = snaps.withColumn("_idle", F.sum(F.when(F.col("n_new") == 0, 1).otherwise(0)).over(run))
-    snaps = snaps.withColumn("_span", F.count(F.lit(1)).over(count_rows))
-    stop = snaps.where((F.col("_idle") >= idle) & (F.col("_span") >= idle)).groupBy(*feed).agg(F.min("seq").alias("_stop"))
+    small = pages_fit_one_task(meta, feed) if force_small is None else force_small
+    # Snapshots are walked in seq order whatever the gaps: number them 1, 2, 3, ... first.
+    if small:
+        snaps = snaps.withColumn("_ord", F.row_number().over(Window.partitionBy(*feed).orderBy("seq")))
+    else:
+        blocks = [(F.floor(F.col("seq") / F.lit(OFFSET_BLOCK)), "asc")]
+        snaps = rank_in_groups(snaps, feed, blocks, [F.col("seq").asc()], rank_col="_ord").checkpoint(eager=True)
+    snaps = trailing_idle(snaps.withColumn("_nothing", F.col("n_new") == 0), feed, "_nothing", idle, order="_ord", small=small)
+    stop = snaps.where(F.col("_idle_run") >= idle).groupBy(*feed).agg(F.min("seq").alias("_stop"))
     kept = firsts.join(stop, feed, "left").where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop")))
     # At most max_ids rows per feed survive the window group limit before the shuffle.
     w = Window.partitionBy(*feed).orderBy("seq", "pos")
