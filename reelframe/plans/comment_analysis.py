@@ -167,6 +167,20 @@ def video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("request_id", "rank", "cid", F.coalesce(F.col("reply_id") == "0", F.lit(False)).alias("top_level"))
 
 
+VIDEO_COMMENTS_SQL = "WITH " + FIRST_COMMENTS + r""",
+req AS (
+  SELECT request_id, coalesce(requested_count, 30) AS n,
+         CASE WHEN regexp_extract(raw, '/(?:video|photo)/([0-9]+)', 1) <> '' THEN regexp_extract(raw, '/(?:video|photo)/([0-9]+)', 1)
+              WHEN regexp_full_match(raw, '[0-9]+') THEN raw END AS video_id
+  FROM targets WHERE kind = 'comments')
+SELECT request_id, rank::INT AS rank, cid, top_level FROM (
+  SELECT r.request_id, r.n, c.cid, coalesce(c.reply_id = '0', false) AS top_level,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY c.source_file, c.line_no) AS rank
+  FROM req r JOIN first_comments c ON c.aweme_id = r.video_id
+  WHERE r.video_id IS NOT NULL)
+WHERE n <= 0 OR rank <= n"""
+
+
 def comment_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to fifty replies per parent comment of the same video, in file order."""
     cols = ["cid", "aweme_id", "reply_id", "source_file", "line_no"]

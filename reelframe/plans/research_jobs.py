@@ -76,6 +76,18 @@ def seed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("dataset_id", F.col("rank").cast("int"), "video_id", "url")
 
 
+SEED_VIDEOS_SQL = """
+WITH s AS (SELECT DISTINCT ON (item_seq) * FROM scraper_items),
+u AS (
+  SELECT dataset_id, item_seq,
+         CASE WHEN json_exists(item, '$.id') THEN json_extract_string(item, '$.id') ELSE 'unknown' END AS video_id,
+         json_extract_string(item, '$.webVideoUrl') AS url
+  FROM s WHERE json_valid(item) AND json_type(item, '$.webVideoUrl') = 'VARCHAR')
+SELECT dataset_id, rank::INT AS rank, video_id, url FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY item_seq) AS rank FROM u)
+WHERE rank <= 5"""
+
+
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraper items flattened two levels deep, keyed by arrival number and dataset."""
     items = read_table(spark, data_dir, "scraper_items")

@@ -9,7 +9,14 @@ from reelframe.plans import research_jobs as rj
 from tests.helpers import assert_same, duck
 
 
-@pytest.mark.parametrize("job,sql", [(rj.project_research_rows, rj.PROJECT_RESEARCH_ROWS_SQL), (rj.query_videos, rj.QUERY_VIDEOS_SQL)])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (rj.project_research_rows, rj.PROJECT_RESEARCH_ROWS_SQL),
+        (rj.query_videos, rj.QUERY_VIDEOS_SQL),
+        (rj.seed_videos, rj.SEED_VIDEOS_SQL),
+    ],
+)
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
