@@ -99,7 +99,12 @@ def top_up_hashtag_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", F.col("target").alias("hashtag"), "source", F.col("feed_rank").alias("rank"), "video_id")
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed_items(caps: DataFrame) -> DataFrame:
+    """Assembled items of the latest run of every requestable feed."""
+    return col.latest_run_items(caps.where(F.col("endpoint").isin(*col.FEED_ENDPOINT.values())))
+
+
+def _report(spark: SparkSession, data_dir: str, items: DataFrame | None = None) -> DataFrame:
     caps = _read(spark, data_dir, "captures")
     targets = _read(spark, data_dir, "targets").where(F.col("kind").isin(*col.FEED_ENDPOINT))
     resolved = tgo.resolve_targets(targets, BASE_URL).join(targets.select("request_id", "requested_count"), "request_id")
@@ -118,7 +123,7 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     done = first_per_key(done.select("stem", "target_key", "path", "data_rows", "modified_at"), ["stem", "target_key"], [-F.unix_micros("modified_at"), F.col("path")])
     profiles = entity_profiles(caps)
     chosen = col.choose_engine(resolved.select("request_id", "kind", "target"), profiles, caps)
-    items = col.latest_run_items(caps.where(F.col("endpoint").isin(*col.FEED_ENDPOINT.values())))
+    items = _feed_items(caps) if items is None else items
     counts = items.groupBy("engine", "endpoint", F.col("target").alias("feed_target")).agg(F.max("feed_rank").alias("_items"))
     endpoint = F.lit(None).cast("string")
     for k, ep in col.FEED_ENDPOINT.items():
@@ -155,10 +160,12 @@ def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch collection: resolve, skip finished targets, choose the engine, write one output per target."""
     caps = _read(spark, data_dir, "captures")
+    # Feed items serve both the report and the per-target writes; assemble them once.
+    assembled = _feed_items(caps).checkpoint(eager=True)
     # The report drives the writes and is also returned; cut its lineage once.
-    report = _report(spark, data_dir).checkpoint(eager=True)
+    report = _report(spark, data_dir, assembled).checkpoint(eager=True)
     todo = report.where(F.col("status") == col.OK)
-    items = col.latest_run_items(caps.where(F.col("endpoint").isin(*col.FEED_ENDPOINT.values()))).select(
+    items = assembled.select(
         "engine", "endpoint", F.col("target").alias("feed_target"), "feed_rank", "item_id", "item"
     )
     rows = todo.join(items, ["engine", "endpoint", "feed_target"])
