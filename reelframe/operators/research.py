@@ -140,3 +140,20 @@ def backfill_windows(rows: DataFrame, end_date: dt.date, window_days: int, max_t
         "taken",
         "running_total",
     )
+
+
+def hashtag_summary(rows: DataFrame) -> DataFrame:
+    """Per hashtag (lower-cased) of research videos: distinct videos, authors and views.
+
+    A video returned by several queries counts once, with the view count of
+    its first return.
+    """
+    first = first_per_key(rows.select("id", "username", "view_count", "hashtag_names", "scraped_at"), ["id"], ["scraped_at"])
+    tags = first.select(
+        "id", "username", "view_count", F.explode(F.array_distinct(F.transform("hashtag_names", lambda t: F.lower(t)))).alias("hashtag")
+    ).where(F.col("hashtag").isNotNull())
+    return tags.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.count_distinct("username").alias("authors"),
+        F.coalesce(F.sum("view_count"), F.lit(0)).cast("bigint").alias("views"),
+    )

@@ -255,3 +255,31 @@ def search_users(videos: DataFrame, terms: Sequence[str], per_term: int = 10) ->
     joined = matches.join(followers, "author_username")
     order = [F.col("followers").desc_nulls_last(), F.col("author_username").asc()]
     return top_n_per_group(joined, ["term"], order, per_term).select("term", "rank", "author_username", "followers")
+
+
+def counter_growth(videos: DataFrame, stamp: Column) -> DataFrame:
+    """Videos collected in more than one file: counters at the first and the last collection.
+
+    ``stamp`` orders the files (the run stamp in the export name).  Rows of
+    one video are reduced by ``min_by``/``max_by`` aggregates, so a video
+    collected thousands of times is combined map-side.
+    """
+    rows = videos.where(F.col("video_id").isNotNull()).select(
+        "video_id", "source_file", "line_no", stamp.alias("_stamp"), "video_playcount", "video_diggcount"
+    )
+    order = F.struct("_stamp", "source_file", "line_no")
+    agg = rows.groupBy("video_id").agg(
+        F.count_distinct("source_file").alias("files"),
+        F.min_by(F.struct("_stamp", "video_playcount", "video_diggcount"), order).alias("f"),
+        F.max_by(F.struct("_stamp", "video_playcount", "video_diggcount"), order).alias("l"),
+    )
+    return agg.where(F.col("files") >= 2).select(
+        "video_id",
+        "files",
+        F.col("f._stamp").alias("first_stamp"),
+        F.col("l._stamp").alias("last_stamp"),
+        F.col("f.video_playcount").alias("first_plays"),
+        F.col("l.video_playcount").alias("last_plays"),
+        (F.col("l.video_playcount") - F.col("f.video_playcount")).alias("play_growth"),
+        (F.col("l.video_diggcount") - F.col("f.video_diggcount")).alias("like_growth"),
+    )

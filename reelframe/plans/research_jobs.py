@@ -93,3 +93,18 @@ def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "scraper_items")
     item_type = infer_item_type(items, "item")
     return flatten_items(items, "item", item_type, keep=("item_seq", "dataset_id"))
+
+
+def hashtag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag of research videos: distinct videos, authors and total views."""
+    return rs.hashtag_summary(_research(spark, data_dir))
+
+
+HASHTAG_SUMMARY_SQL = """
+WITH f AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at) AS rn FROM research_videos) WHERE rn = 1),
+t AS (SELECT DISTINCT id, username, view_count, lower(unnest(hashtag_names)) AS hashtag FROM f)
+SELECT hashtag, count(*)::BIGINT AS videos, count(DISTINCT username)::BIGINT AS authors,
+       coalesce(sum(view_count), 0)::BIGINT AS views
+FROM t WHERE hashtag IS NOT NULL GROUP BY hashtag"""

@@ -15,6 +15,7 @@ from tests.helpers import assert_same, duck
         (rj.project_research_rows, rj.PROJECT_RESEARCH_ROWS_SQL),
         (rj.query_videos, rj.QUERY_VIDEOS_SQL),
         (rj.seed_videos, rj.SEED_VIDEOS_SQL),
+        (rj.hashtag_summary, rj.HASHTAG_SUMMARY_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
