@@ -2,10 +2,9 @@
 
 Exports come as many CSV files.  Video exports share one header; comment
 exports exist in more than one column order, and Spark's CSV reader maps
-columns by position, so files are grouped by header and each group is read
-with a schema named after its own header, then the groups are unioned by
-column name.  Every row keeps its file name and its data line number, which
-define the "first" row wherever a job keeps the first of several.
+columns by position, so each file's own header row names its columns.
+Every row keeps its file name and its data line number, which define the
+"first" row wherever a job keeps the first of several.
 """
 
 from __future__ import annotations
@@ -37,43 +36,40 @@ def _with_file_order(df: DataFrame) -> DataFrame:
     return staged.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_scan_order")
 
 
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """(source_path, header) of each CSV file under ``path``: the first line of the file."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
-        F.col("value").alias("header"),
-    )
-    first_block = lines.where(F.col("_block") == 0)
-    return first_block.groupBy("source_path").agg(F.min_by("header", "_order").alias("header"))
-
-
 def read_export_csvs(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Every row of the CSV exports under ``path`` with the declared types of ``table``.
 
-    Files are grouped by header; each group is scanned with its own column
-    order and all groups are unioned by name.  Text that does not fit a
-    column's type becomes null.
+    Files are scanned once, positionally and without header handling; each
+    file's first row is its header, which is joined back to the file's data
+    rows to map positions to column names.  Layouts of any column order line
+    up by name, with no per-layout scan and nothing collected on the driver.
+    Text that does not fit a column's type becomes null; a declared column a
+    file lacks is null.
     """
     types = _declared_types(table)
-    groups = file_headers(spark, path).groupBy("header").agg(F.collect_list("source_path").alias("paths")).collect()
-    frames = []
-    for g in groups:
-        names = [h.strip().strip('"') for h in g["header"].split(",")]
-        unknown = [n for n in names if n not in types]
-        if unknown:
-            raise ValueError(f"unknown export columns {unknown}")
-        schema = ", ".join(f"`{n}` string" for n in names)
-        raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(g["paths"])
-        typed = raw.select(*[_cast(F.col(n), types[n]).alias(n) for n in names], "_metadata")
-        frames.append(_with_file_order(typed).drop("_metadata"))
-    if not frames:
-        return spark.createDataFrame([], SCHEMAS[table])
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.select(*[F.col(n).cast(t).alias(n) if n in out.columns else F.lit(None).cast(t).alias(n) for n, t in types.items()])
+    width = len(types) + 8
+    positional = ", ".join(f"_c{i} string" for i in range(width))
+    options = {**READ_OPTIONS, "header": "false", "enforceSchema": "true", "mode": "PERMISSIVE"}
+    raw = spark.read.schema(positional).options(**options).csv(path)
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    rows = _with_file_order(raw.select(cells.alias("_cells"), "_metadata")).drop("_metadata")
+    headers = rows.where(F.col("line_no") == 1).select(
+        "source_file", F.transform("_cells", lambda c: F.btrim(c)).alias("_names")
+    )
+    data = rows.where(F.col("line_no") > 1).join(headers, "source_file")
+    named = F.map_from_arrays(
+        F.filter("_names", lambda n: n.isNotNull()), F.slice("_cells", 1, F.size(F.filter("_names", lambda n: n.isNotNull())))
+    )
+    data = data.select("source_file", (F.col("line_no") - 1).alias("line_no"), named.alias("_row"))
+    return data.select(
+        *[
+            _cast(F.try_element_at(F.col("_row"), F.lit(n)), t).alias(n)
+            for n, t in types.items()
+            if n not in ("source_file", "line_no")
+        ],
+        "source_file",
+        "line_no",
+    ).select(*types)
 
 
 def _cast(c, type_name: str):
