@@ -75,11 +75,6 @@ def _object_elements(arr: Column) -> Column:
     return F.filter(F.coalesce(arr, F.array().cast("array<string>")), lambda e: F.startswith(F.ltrim(e), F.lit("{")))
 
 
-def _raw_items(body: Column, path_schema: str, getter) -> Column:
-    parsed = F.from_json(body, path_schema)
-    return getter(parsed)
-
-
 def _is_nonempty_object(raw: Column) -> Column:
     return F.coalesce(F.startswith(F.ltrim(raw), F.lit("{")) & (F.size(F.json_object_keys(raw)) > 0), F.lit(False))
 

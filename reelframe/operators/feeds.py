@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.jsonx import is_json_object
 from reelframe.operators.captures import ok_pages
 from reelframe.operators.dedup import first_per_key
 from reelframe.operators.ranking import rank_in_groups

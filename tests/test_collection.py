@@ -11,7 +11,7 @@ from reelframe.operators import collection as col
 from reelframe.plans import capture_jobs as cj
 from reelframe.plans import collection_jobs as colj
 from reelframe.plans import target_jobs as tj
-from tests.test_captures import caps, loads
+from tests.test_captures import loads
 from tests.test_lookups import profiles
 from tests.test_targets import resolve, targets
 

@@ -1,7 +1,6 @@
 """Feed jobs against straightforward Python walks of the same pages."""
 
 import json
-import os
 
 import pandas as pd
 import pytest
