@@ -39,6 +39,12 @@ def _any_contains(text: Column, words: list[str]) -> Column:
     return cond
 
 
+def _equals_number(raw_json: Column, value: int) -> Column:
+    """True when a raw JSON value is a number equal to ``value`` (a quoted string never is)."""
+    is_number = raw_json.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+    return F.coalesce(is_number & (raw_json.try_cast("double") == F.lit(float(value))), F.lit(False))
+
+
 def _has_expected_key(endpoint: Column, v: Column) -> Column:
     branches = None
     for ep, keys in EXPECTED_KEYS.items():
@@ -77,7 +83,7 @@ def mirror_class(http_status: Column, body: Column, v: Column | None = None) ->
         .when((http_status == 403) | (http_status >= 500), F.lit("transport"))
         .when(~is_json_object(body, v), F.lit("transport"))
         .when(is_zero(code_raw), F.lit(OK))
-        .when((code_raw == "429") | ((code_raw == "-1") & _any_contains(msg, RATE_LIMIT_WORDS)), F.lit("rate_limit"))
+        .when(_equals_number(code_raw, 429) | (_equals_number(code_raw, -1) & _any_contains(msg, RATE_LIMIT_WORDS)), F.lit("rate_limit"))
         .when(_any_contains(msg, DATA_ERROR_PHRASES), F.lit("data_error"))
         .otherwise(F.lit("error"))
     )

@@ -186,3 +186,19 @@ def test_unnest_search_entities(spark, request, which):
                 exp[(r.capture_id, i)] = ("hashtag", None if h.get("id") is None else str(h.get("id")), h.get("cha_name"), h.get("view_count"))
     got = {(r["capture_id"], r["item_pos"]): (r["entity_kind"], r["entity_id"], r["name"], r["metric"]) for r in cj.unnest_search_entities(spark, data_dir).collect()}
     assert got == exp
+
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
+def test_classify_responses_sql(spark, request, which):
+    from tests.helpers import assert_same, duck
+
+    data_dir = request.getfixturevalue(which)
+    assert_same(cj.classify_responses(spark, data_dir), duck(cj.CLASSIFY_RESPONSES_SQL, data_dir))
+
+
+def test_stream_response_classes_sql(spark, sf_dir):
+    from reelframe.streaming.jobs import stream_response_classes
+    from tests.helpers import assert_same, duck
+
+    assert_same(stream_response_classes(spark, sf_dir), duck(cj.STREAM_RESPONSE_CLASSES_SQL, sf_dir))
