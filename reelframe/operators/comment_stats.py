@@ -37,10 +37,12 @@ def comment_overview(exports: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def comments_per_video(table: DataFrame) -> DataFrame:
+    """Kept comments per video."""
     return table.groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def comment_length_histogram(table: DataFrame, cap: int = 500, bins: int = 40) -> DataFrame:
+    """Comment lengths capped at ``cap``, in equal-width bins."""
     capped = table.select(F.least(F.col("text_length"), F.lit(cap)).alias("v"))
     return histogram(capped, "v", bins)
 
@@ -64,6 +66,7 @@ def top_values(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> Dat
 
 
 def top_commenters(table: DataFrame, k: int = 15) -> DataFrame:
+    """The k commenters (handle, nickname) with most comments, their likes and mean length."""
     rows = table.where(F.col("user_unique_id").isNotNull() & F.col("user_nickname").isNotNull())
     agg = rows.groupBy("user_unique_id", "user_nickname").agg(
         F.count(F.lit(1)).alias("comments"),
@@ -80,6 +83,7 @@ def _replies(c: DataFrame) -> Column:
 
 
 def reply_stats(table: DataFrame) -> DataFrame:
+    """Comments with replies: total, count, percentage, mean and maximum replies (null as 0)."""
     r = _replies(table)
     agg = table.agg(
         F.count(F.lit(1)).alias("total"),
@@ -97,5 +101,6 @@ def reply_stats(table: DataFrame) -> DataFrame:
 
 
 def reply_histogram(table: DataFrame, cap: int = 50, bins: int = 51) -> DataFrame:
+    """Replies per comment (null as 0) capped at ``cap``, in equal-width bins."""
     capped = table.select(F.least(_replies(table), F.lit(cap)).alias("v"))
     return histogram(capped, "v", bins)

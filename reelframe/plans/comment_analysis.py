@@ -46,11 +46,13 @@ def ingest_comment_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: rows read, repeats dropped, comments, videos, commenters, time span."""
     exports = _exports(spark, data_dir)
     return cs.comment_overview(exports, comment_table(exports))
 
 
 def comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of kept comments per video."""
     return cs.comments_per_video(_table(spark, data_dir))
 
 
@@ -59,6 +61,7 @@ SELECT aweme_id AS video_id, count(*)::BIGINT AS n FROM first_comments GROUP BY
 
 
 def comment_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment lengths capped at 500 characters in 40 bins."""
     return cs.comment_length_histogram(_table(spark, data_dir))
 
 
@@ -68,6 +71,7 @@ COMMENT_LENGTH_HISTOGRAM_SQL = histogram_sql(
 
 
 def comment_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median (truncated), mean and maximum comment length."""
     return cs.comment_length_stats(_table(spark, data_dir))
 
 
@@ -78,6 +82,7 @@ FROM first_comments"""
 
 
 def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common comment languages."""
     return cs.top_values(_table(spark, data_dir), "comment_language", 10)
 
 
@@ -88,10 +93,12 @@ ORDER BY n DESC, comment_language LIMIT 10"""
 
 
 def top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most active commenters with their likes and mean comment length."""
     return cs.top_commenters(_table(spark, data_dir))
 
 
 def reply_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many comments draw replies, and how many replies they draw."""
     return cs.reply_stats(_table(spark, data_dir))
 
 
@@ -106,6 +113,7 @@ FROM first_comments"""
 
 
 def reply_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies per comment capped at 50, in 51 bins."""
     return cs.reply_histogram(_table(spark, data_dir))
 
 

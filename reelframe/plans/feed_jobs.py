@@ -17,24 +17,29 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sound_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos of each archived sound feed in feed order, up to thirty."""
     out = fd.simple_item_feed(_captures(spark, data_dir), "api", "sound_videos", FEED_LIMIT)
     return out.select("run_id", F.col("target").alias("sound_id"), "feed_rank", "video_id")
 
 
 def playlist_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos of each archived playlist feed in feed order, up to thirty."""
     out = fd.simple_item_feed(_captures(spark, data_dir), "api", "playlist_videos", FEED_LIMIT)
     return out.select("run_id", F.col("target").alias("playlist_id"), "feed_rank", "video_id")
 
 
 def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed video to recommended video edges from the first related page of each seed."""
     return fd.related_edges(_captures(spark, data_dir), RELATED_LIMIT)
 
 
 def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror trending snapshots per region combined in first-seen order."""
     return fd.trending_feed(_captures(spark, data_dir), FEED_LIMIT)
 
 
 def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video with archived comment pages, the first engine in priority order that succeeded."""
     return fd.prefer_source(_captures(spark, data_dir))
 
 

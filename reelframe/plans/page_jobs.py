@@ -18,18 +18,22 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-state JSON of each saved page and which script layout held it."""
     return pg.page_state(_pages(spark, data_dir)).select("page_id", "layout", "state")
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post of each saved post page, flagged when it is not the one requested."""
     return pg.extract_posts(_pages(spark, data_dir))
 
 
 def harvest_video_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate post ids of listing pages: page-state ids first, then /video/ links."""
     return pg.harvest_video_links(_pages(spark, data_dir), BASE_URL)
 
 
 def unseen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing page, candidates not stored yet, up to the wanted count minus those stored."""
     cands = pg.harvest_video_links(_pages(spark, data_dir), BASE_URL)
     stored = video_table(read_table(spark, data_dir, "video_exports")).select("video_id")
     return pg.unseen_videos(cands, stored, WANTED_PER_PAGE)

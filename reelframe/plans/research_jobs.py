@@ -37,6 +37,7 @@ def _research(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_research_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research video rows reduced to a chosen field list."""
     return rs.project_fields(_research(spark, data_dir), PROJECTED_FIELDS, FIELD_TYPES)
 
 
@@ -44,6 +45,7 @@ PROJECT_RESEARCH_ROWS_SQL = "SELECT " + ", ".join(PROJECTED_FIELDS) + " FROM res
 
 
 def query_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research videos matching an and/or/not condition query within a date range."""
     rows = rs.query_videos(_research(spark, data_dir), EXAMPLE_QUERY, QUERY_START, QUERY_END)
     return rows.select("id", "username", "region_code", "create_time", "view_count", "scraped_at")
 
@@ -58,6 +60,7 @@ WHERE coalesce(region_code IN ('US', 'GB', 'DE'), false)
 
 
 def research_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date windows walked back from an end date, with videos taken per window under a total cap."""
     return rs.backfill_windows(_research(spark, data_dir), BACKFILL_END, BACKFILL_WINDOW_DAYS, BACKFILL_MAX_TOTAL, BACKFILL_FLOOR)
 
 
