@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.histogram import histogram
-from reelframe.operators.quantiles import exact_quantiles
+from reelframe.operators.quantiles import quantiles_from_counts, value_counts
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -48,11 +48,14 @@ def comment_length_histogram(table: DataFrame, cap: int = 500, bins: int = 40) -
 
 
 def comment_length_stats(table: DataFrame) -> DataFrame:
-    """Median (truncated), mean and max of uncapped lengths."""
-    basic = table.agg(F.avg("text_length").alias("mean_length"), F.max("text_length").cast("bigint").alias("max_length"))
-    med = exact_quantiles(table.withColumn("_g", F.lit(1)), "_g", "text_length", [0.5]).select(
-        F.col("q").cast("bigint").alias("median_length")
+    """Median (truncated), mean and max of uncapped lengths, all from one scan's length counts."""
+    counts = value_counts(table.withColumn("_g", F.lit(1)), "_g", "text_length")
+    # A global aggregate always yields one row, with nulls when there are no comments.
+    basic = counts.agg(
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean_length"),
+        F.max("_v").cast("bigint").alias("max_length"),
     )
+    med = quantiles_from_counts(counts, "_g", [0.5]).select(F.col("q").cast("bigint").alias("median_length"))
     return _one_row_join(basic, med).select("median_length", "mean_length", "max_length")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.histogram import histogram
-from reelframe.operators.quantiles import exact_quantiles
+from reelframe.operators.quantiles import moments, quantiles_from_counts, value_counts
 from reelframe.operators.ranking import rank_in_groups, top_n_per_group
 
 ENGAGEMENT_METRICS = ["video_duration", "video_playcount", "video_diggcount", "video_commentcount", "video_sharecount"]
@@ -68,26 +68,24 @@ def _overview_join(totals: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def engagement_summary(videos: DataFrame, metrics: Sequence[str] = ENGAGEMENT_METRICS) -> DataFrame:
-    """count, mean, sample deviation, min, exact quartiles and max per metric."""
-    long = _long(videos, metrics).where(F.col("value").isNotNull()).withColumn("value", F.col("value").cast("double"))
-    moments = long.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    q = exact_quantiles(long, "metric", "value", QUARTILES)
+    """count, mean, sample deviation, min, exact quartiles and max per metric.
+
+    The table is scanned once, into value counts per metric; every figure
+    is derived from those counts.
+    """
+    counts = value_counts(_long(videos, metrics), "metric", "value")
+    mom = moments(counts, "metric")
+    q = quantiles_from_counts(counts, "metric", QUARTILES)
     qw = q.groupBy("metric").agg(
         *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in zip(QUARTILES, ["q25", "q50", "q75"])]
     )
     names = _metric_names(videos, metrics)
-    out = names.join(moments, "metric", "left").join(qw, "metric", "left")
+    out = names.join(mom, "metric", "left").join(qw, "metric", "left")
     return out.select(
         "metric",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+        "std",
         "min",
         "q25",
         "q50",
