@@ -5,9 +5,10 @@ of the non-null values, a value on an inner edge counts in the upper bin,
 the maximum counts in the last bin, and a constant column spans its value
 plus and minus 0.5.  Every bin is emitted, empty ones with 0.
 
-Two aggregates and no sort: the range per group is a tiny table joined back
-(one row per group), and bin counts combine map-side, so the cost is two
-scans whatever the skew.
+One scan: the input is reduced to counts per distinct value (checkpointed,
+as both the range and the bin counts read it); the range per group is a
+tiny table joined back (one row per group), and bin counts are sums of
+value counts, so skew in the input does not matter.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def histogram(
     v = F.col(value).cast("double")
     base = df if keep else df.withColumn("_all", F.lit(1))
     vals = base.select(*groups, (F.log10(v) if log10 else v).alias("_v")).where(F.col("_v").isNotNull())
+    vals = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
 
     ranges = vals.groupBy(*groups).agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
     ranges = ranges.select(
@@ -50,7 +52,7 @@ def histogram(
     # The range table has one row per group, so it is broadcast whatever the input size.
     located = vals.join(F.broadcast(ranges), groups, "inner")
     raw_idx = F.floor((F.col("_v") - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1
-    located = located.select(*groups, "_v", "_lo", "_hi", F.least(F.greatest(raw_idx, F.lit(1)), F.lit(bins)).alias("_b"))
+    located = located.select(*groups, "_v", "_c", "_lo", "_hi", F.least(F.greatest(raw_idx, F.lit(1)), F.lit(bins)).alias("_b"))
     # Correct floating-point misplacement against the reported edges.
     b = F.col("_b")
     fixed = (
@@ -58,7 +60,7 @@ def histogram(
         .when((b < bins) & (F.col("_v") >= edge(b)), b + 1)
         .otherwise(b)
     )
-    counts = located.select(*groups, fixed.alias("bin")).groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = located.select(*groups, "_c", fixed.alias("bin")).groupBy(*groups, "bin").agg(F.sum("_c").alias("n"))
 
     grid = ranges.select(*groups, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     grid = grid.select(

@@ -34,36 +34,22 @@ def _metric_names(videos: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def video_overview(videos: DataFrame) -> DataFrame:
     """Rows, distinct authors with their sorted list, first and last upload.
 
-    Authors are made distinct by a distributed aggregate before the single
-    list is built, so the final task sees each author once.
+    One scan: rows are first reduced per author (null authors form one
+    group) by a distributed aggregate, and the single output row is built
+    from those per-author rows, so the final task sees each author once.
     """
-    totals = videos.agg(
-        F.count(F.lit(1)).alias("videos"),
-        F.min("video_timestamp").alias("first_upload"),
-        F.max("video_timestamp").alias("last_upload"),
+    per_author = videos.groupBy("author_username").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("video_timestamp").alias("_first"),
+        F.max("video_timestamp").alias("_last"),
     )
-    authors = (
-        videos.where(F.col("author_username").isNotNull())
-        .groupBy("author_username")
-        .agg(F.lit(1).alias("_one"))
-        .agg(
-            F.count(F.lit(1)).alias("authors"),
-            F.array_sort(F.collect_list("author_username")).alias("author_list"),
-        )
-    )
-    return _overview_join(totals, authors)
-
-
-def _overview_join(totals: DataFrame, authors: DataFrame) -> DataFrame:
-    # Both sides are single rows; a constant key keeps the join an equi-join.
-    t = totals.withColumn("_k", F.lit(1))
-    a = authors.withColumn("_k", F.lit(1))
-    return t.join(a, "_k", "left").select(
-        "videos",
-        F.coalesce("authors", F.lit(0)).cast("bigint").alias("authors"),
-        F.coalesce("author_list", F.array().cast("array<string>")).alias("author_list"),
-        "first_upload",
-        "last_upload",
+    author = F.col("author_username")
+    return per_author.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("videos"),
+        F.count(author).cast("bigint").alias("authors"),
+        F.coalesce(F.array_sort(F.collect_list(author)), F.array().cast("array<string>")).alias("author_list"),
+        F.min("_first").alias("first_upload"),
+        F.max("_last").alias("last_upload"),
     )
 
 
