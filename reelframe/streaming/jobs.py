@@ -10,17 +10,28 @@ from pyspark.sql import functions as F
 from reelframe.operators.captures import with_class
 from reelframe.operators.nested import flatten_nested, infer_item_type
 from reelframe.sources.storage import new_work_dir
-from reelframe.sources.tables import SCHEMAS, read_table
+from reelframe.sources.tables import SCHEMAS, read_table, table_path
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 100) -> DataFrame:
-    """A table of ``data_dir`` read as a file stream with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+    """A table of ``data_dir`` read as a file stream with its declared schema.
+
+    A table stored as a folder of part files is streamed as that folder, so
+    new part files arriving later are picked up; a table stored as one file
+    is streamed from its parent folder with a file-name filter.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _run(writer, path: str | None = None) -> None:

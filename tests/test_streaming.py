@@ -60,3 +60,11 @@ def test_stream_videos_and_items(spark, sf_dir):
     items = sj.stream_scraper_items(spark, sf_dir)
     n = pd.read_parquet(os.path.join(sf_dir, "scraper_items.parquet")).shape[0]
     assert items.count() == n and "authorMeta_name" in items.columns
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, sf_dir, tmp_path):
+    src = read_table(spark, sf_dir, "video_exports")
+    src.repartition(3).write.parquet(str(tmp_path / "video_exports.parquet"))
+    got = sj.stream_merge_videos(spark, str(tmp_path)).toPandas()
+    want = src.where(F.col("video_id").isNotNull() & (F.col("video_id") != "")).select("video_id").distinct().count()
+    assert got.video_id.is_unique and len(got) == want
