@@ -207,15 +207,19 @@ def _stored_video_table(spark: SparkSession, data_dir: str, job: str) -> str:
     return path
 
 
-def save_posts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts of saved pages as video rows, merged into the stored video table where stored rows win."""
+def save_posts_from_pages(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
+    """Posts of saved pages as video rows, merged into the stored video table where stored rows win.
+
+    ``stored_path`` names an existing Parquet video table to merge into; without it a table holding
+    the first row per video of the flat exports is started in a fresh folder.
+    """
     posts = extract_posts(_read(spark, data_dir, "saved_pages"))
     rows = posts.select(
         F.concat(F.lit("page_"), F.col("page_id").cast("string")).alias("source_file"),
         F.lit(0).cast("bigint").alias("line_no"),
         *flatten_post(F.col("post_json"), "dom"),
     )
-    path = _stored_video_table(spark, data_dir, "save_pages")
+    path = stored_path or _stored_video_table(spark, data_dir, "save_pages")
     tb.merge_new_keys(spark, path, rows.select("source_file", "line_no", *VIDEO_COLUMNS), "video_id", FILE_ORDER)
     return spark.read.parquet(path)
 
@@ -223,8 +227,12 @@ def save_posts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 VIDEO_FEEDS = ["user_videos", "hashtag_videos", "sound_videos", "playlist_videos", "related_videos", "trending", "search_videos"]
 
 
-def save_feed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feeds of every engine assembled, their posts flattened and merged into the stored video table."""
+def save_feed_videos(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
+    """Feeds of every engine assembled, their posts flattened and merged into the stored video table.
+
+    ``stored_path`` names an existing Parquet video table to merge into; without it a table holding
+    the first row per video of the flat exports is started in a fresh folder.
+    """
     caps = _read(spark, data_dir, "captures").where(F.col("endpoint").isin(*VIDEO_FEEDS))
     items, _ = fd.assemble(caps)
     src = F.concat_ws("_", F.lit("capture"), F.col("capture_id").cast("string"))
@@ -235,14 +243,18 @@ def save_feed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
         src.alias("source_file"), F.col("pos").cast("bigint").alias("line_no"), *adapt_mirror_post(F.col("item"))
     )
     batch = web.unionByName(mirror).where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
-    path = _stored_video_table(spark, data_dir, "save_feeds")
+    path = stored_path or _stored_video_table(spark, data_dir, "save_feeds")
     tb.merge_new_keys(spark, path, batch.select("source_file", "line_no", *VIDEO_COLUMNS), "video_id", FILE_ORDER)
     return spark.read.parquet(path)
 
 
-def save_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_video_comments(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """Per requested video: comments of both passes from the preferred engine, merged into the
-    comment table; returns this call's six-column view."""
+    comment table; returns this call's six-column view.
+
+    ``stored_path`` names an existing Parquet comment table to merge into; without it a table holding
+    the first row per comment of the flat exports is started in a fresh folder.
+    """
     caps = _read(spark, data_dir, "captures")
     targets = _read(spark, data_dir, "targets").where(F.col("kind") == "comments")
     req = targets.select("request_id", tg.video_id_of(F.col("raw")).alias("video_id"), "requested_count").where(
@@ -269,9 +281,11 @@ def save_video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     # The picked rows feed both the merge and the returned view; cut the lineage once.
     picked = col.requested_rows(picked, "feed_rank").checkpoint(eager=True)
     # Merge into the stored comment table: stored rows win.
-    path = f"{new_work_dir(spark, 'save_comments')}/comments"
-    stored = first_comments(_read(spark, data_dir, "comment_exports").select("cid", "aweme_id", "text", "digg_count", "create_time", "user_unique_id", "user_nickname", "source_file", "line_no"))
-    stored.write.mode("error").parquet(path)
+    path = stored_path
+    if path is None:
+        path = f"{new_work_dir(spark, 'save_comments')}/comments"
+        cols = ["cid", "aweme_id", "text", "digg_count", "create_time", "user_unique_id", "user_nickname", "source_file", "line_no"]
+        first_comments(_read(spark, data_dir, "comment_exports").select(*cols)).write.mode("error").parquet(path)
     batch = picked.select(
         "cid",
         F.col("video_id").alias("aweme_id"),

@@ -126,3 +126,11 @@ def test_user_backup_counts(spark, sf_dir):
     assert (rep.stored <= rep.discovered).all()
     limited = rep[rep.requested_count.notna() & (rep.requested_count > 0)]
     assert (limited.stored <= limited.requested_count).all()
+
+
+def test_save_into_existing_table_is_idempotent(spark, sf_dir, tmp_path):
+    stored = str(tmp_path / "videos")
+    first = colj.save_posts_from_pages(spark, sf_dir).toPandas()
+    spark.createDataFrame(first).write.parquet(stored)
+    again = colj.save_posts_from_pages(spark, sf_dir, stored_path=stored).toPandas()
+    assert len(again) == len(first) and again.video_id.is_unique
