@@ -61,37 +61,67 @@ def hashtag_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_up_hashtag_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed hashtag feeds topped up with video-search results for '#tag', else 'tag'."""
+    """Hashtag feeds whose collection failed, topped up with video-search results.
+
+    A web-API hashtag feed failed when its captures hold no successful page,
+    or when its walk stopped at a page that never succeeded (incomplete).
+    Its items, if any, come first; then the items of the archived search for
+    '#tag', or for 'tag' when there is none, with ranks continuing.  Feeds
+    that ended normally are returned as they are.  Everything is cut at the
+    requested count; nothing is deduplicated.
+    """
     caps = _read(spark, data_dir, "captures")
     req = _hashtag_requests(spark, data_dir)
-    profiles = entity_profiles(caps)
-    keys = col.feed_keys(req, profiles).where(F.col("engine") == "api")
-    outcomes = col.feed_outcomes(caps).where((F.col("engine") == "api") & (F.col("kind") == "hashtag"))
-    state = req.join(keys.select("request_id", "feed_target"), "request_id", "left").join(
-        outcomes.select("feed_target", "succeeded"), "feed_target", "left"
+    keys = col.feed_keys(req, entity_profiles(caps)).where(F.col("engine") == "api").select("request_id", "feed_target")
+    tried = (
+        caps.where((F.col("engine") == "api") & (F.col("endpoint") == "hashtag_videos"))
+        .select(F.col("target").alias("feed_target"))
+        .distinct()
+        .withColumn("_tried", F.lit(True))
+    )
+    wanted = caps.where((F.col("engine") == "api") & F.col("endpoint").isin("hashtag_videos", "search_videos"))
+    items, endings = fd.assemble(wanted.where(F.col("pass_no") == 0))
+    last = items.groupBy("endpoint", "target").agg(F.max("run_id").alias("run_id"))
+    items = items.join(last, ["endpoint", "target", "run_id"]).select("endpoint", "target", "feed_rank", "item_id").checkpoint(eager=True)
+    ends = endings.join(last, ["endpoint", "target", "run_id"]).where(F.col("endpoint") == "hashtag_videos").select(
+        F.col("target").alias("feed_target"), "end_reason"
     )
-    both = col.latest_run_items(
-        caps.where((F.col("engine") == "api") & F.col("endpoint").isin("hashtag_videos", "search_videos"))
-    ).select("endpoint", "target", "feed_rank", "item_id")
-    feed_items = both.where(F.col("endpoint") == "hashtag_videos").select(
+    state = req.join(keys, "request_id", "left").join(tried, "feed_target", "left").join(ends, "feed_target", "left")
+    failed = (F.col("end_reason") == fd.INCOMPLETE) | (F.col("end_reason").isNull() & F.coalesce(F.col("_tried"), F.lit(False)))
+    state = state.withColumn("_failed", F.coalesce(failed, F.lit(False)))
+
+    feed_items = items.where(F.col("endpoint") == "hashtag_videos").select(
         F.col("target").alias("feed_target"), "feed_rank", F.col("item_id").alias("video_id")
     )
-    from_feed = state.where(F.col("succeeded")).join(feed_items, "feed_target").select(
+    from_feed = state.join(feed_items, "feed_target").select(
         "request_id", "target", "requested_count", F.lit("feed").alias("source"), "feed_rank", "video_id"
     )
-    search = both.where(F.col("endpoint") == "search_videos").select(
+    held = from_feed.groupBy("request_id").agg(F.max("feed_rank").alias("_held"))
+    search = items.where(F.col("endpoint") == "search_videos").select(
         F.col("target").alias("term"), "feed_rank", F.col("item_id").alias("video_id")
     )
-    failed = state.where(~F.coalesce(F.col("succeeded"), F.lit(False)))
-    # Prefer results for '#tag'; fall back to the bare tag when there are none.
-    cand = failed.select("request_id", "target", "requested_count", F.explode(F.array(
-        F.struct(F.lit(0).alias("_p"), F.concat(F.lit("#"), F.col("target")).alias("term")),
-        F.struct(F.lit(1).alias("_p"), F.col("target").alias("term")),
-    )).alias("c")).select("request_id", "target", "requested_count", "c._p", "c.term")
+    cand = state.where(F.col("_failed")).select(
+        "request_id",
+        "target",
+        "requested_count",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("_p"), F.concat(F.lit("#"), F.col("target")).alias("term")),
+                F.struct(F.lit(1).alias("_p"), F.col("target").alias("term")),
+            )
+        ).alias("c"),
+    ).select("request_id", "target", "requested_count", "c._p", "c.term")
     hits = cand.join(search, "term")
+    # Prefer results for '#tag'; fall back to the bare tag when there are none.
     best = hits.groupBy("request_id").agg(F.min("_p").alias("_best"))
-    topped = hits.join(best, "request_id").where(F.col("_p") == F.col("_best")).select(
-        "request_id", "target", "requested_count", F.lit("search").alias("source"), "feed_rank", "video_id"
+    topped = hits.join(best, "request_id").where(F.col("_p") == F.col("_best")).join(held, "request_id", "left")
+    topped = topped.select(
+        "request_id",
+        "target",
+        "requested_count",
+        F.lit("search").alias("source"),
+        (F.coalesce(F.col("_held"), F.lit(0)) + F.col("feed_rank")).cast("int").alias("feed_rank"),
+        "video_id",
     )
     out = col.requested_rows(from_feed.unionByName(topped), "feed_rank")
     return out.select("request_id", F.col("target").alias("hashtag"), "source", F.col("feed_rank").alias("rank"), "video_id")

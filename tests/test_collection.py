@@ -134,3 +134,27 @@ def test_save_into_existing_table_is_idempotent(spark, sf_dir, tmp_path):
     spark.createDataFrame(first).write.parquet(stored)
     again = colj.save_posts_from_pages(spark, sf_dir, stored_path=stored).toPandas()
     assert len(again) == len(first) and again.video_id.is_unique
+
+
+def test_failed_hashtag_feed_is_topped_up_with_search(spark, tmp_path):
+    # Made-up archive: the tag feed's second page only ever failed; the search for '#555' has two posts.
+    def cap(cid, endpoint, target, seq, body, status=200):
+        return (cid, "r1", "api", endpoint, target, None, 0, seq, None, status, dt.datetime(2026, 1, 1, 0, cid), body)
+
+    feed0 = json.dumps({"statusCode": 0, "itemList": [{"id": "v1"}], "hasMore": True, "cursor": "1"})
+    search0 = json.dumps({"statusCode": 0, "itemList": [{"id": "s1"}, {"id": "s2"}], "hasMore": False})
+    rows = [
+        cap(1, "hashtag_videos", "555", 0, feed0),
+        cap(2, "hashtag_videos", "555", 1, "", status=429),
+        cap(3, "search_videos", "#555", 0, search0),
+        cap(4, "hashtag_videos", "777", 0, json.dumps({"statusCode": 0, "itemList": [{"id": "w1"}], "hasMore": False})),
+    ]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "captures.parquet"))
+    reqs = [(1, "hashtag", "#555", 3, None, None, dt.datetime(2026, 1, 2)), (2, "hashtag", "777", None, None, None, dt.datetime(2026, 1, 2)),
+            (3, "hashtag", "soup", None, None, None, dt.datetime(2026, 1, 2))]
+    spark.createDataFrame(reqs, "request_id bigint, kind string, raw string, requested_count int, date_start string, "
+                                "date_end string, requested_at timestamp").write.parquet(str(tmp_path / "targets.parquet"))
+    got = sorted(tuple(r) for r in colj.top_up_hashtag_feed(spark, str(tmp_path)).collect())
+    # Tag 555 is numeric, so it is its own challenge id; it failed after one page and is topped up
+    # to its count of 3.  Tag 777 ended normally.  Tag soup resolves to no feed, so nothing was collected.
+    assert got == [(1, "555", "feed", 1, "v1"), (1, "555", "search", 2, "s1"), (1, "555", "search", 3, "s2"), (2, "777", "feed", 1, "w1")]
