@@ -130,10 +130,10 @@ def test_user_backup_counts(spark, sf_dir):
 
 def test_save_into_existing_table_is_idempotent(spark, sf_dir, tmp_path):
     stored = str(tmp_path / "videos")
-    first = colj.save_posts_from_pages(spark, sf_dir).toPandas()
-    spark.createDataFrame(first).write.parquet(stored)
-    again = colj.save_posts_from_pages(spark, sf_dir, stored_path=stored).toPandas()
-    assert len(again) == len(first) and again.video_id.is_unique
+    first = colj.save_posts_from_pages(spark, sf_dir)
+    first.write.parquet(stored)
+    again = colj.save_posts_from_pages(spark, sf_dir, stored_path=stored)
+    assert again.count() == first.count() and again.exceptAll(first).count() == 0
 
 
 def test_failed_hashtag_feed_is_topped_up_with_search(spark, tmp_path):
