@@ -202,3 +202,12 @@ def test_stream_response_classes_sql(spark, sf_dir):
     from tests.helpers import assert_same, duck
 
     assert_same(stream_response_classes(spark, sf_dir), duck(cj.STREAM_RESPONSE_CLASSES_SQL, sf_dir))
+
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
+def test_entity_profiles_sql(spark, request, which):
+    from tests.helpers import assert_same, duck
+
+    data_dir = request.getfixturevalue(which)
+    assert_same(cj.entity_profiles(spark, data_dir), duck(cj.ENTITY_PROFILES_SQL, data_dir))
