@@ -6,11 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators import feeds as fd
+from reelframe.plans.capture_jobs import CLASS_SQL, TYPED_CAPTURES
 from reelframe.sources.tables import read_table
 
 FEED_LIMIT = 30
 RELATED_LIMIT = 16
 
+_OK_PAGES = "SELECT * FROM (" + TYPED_CAPTURES + ") WHERE (" + CLASS_SQL + ") = 'ok'"
+
+
+def _paged_feed_sql(endpoint: str, target_name: str) -> str:
+    """Statement of a web-API feed that pages until the more-flag is not true, cut at the feed limit."""
+    return f"""
+WITH pages AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, target, seq ORDER BY captured_at, capture_id) AS k
+    FROM ({_OK_PAGES}) WHERE engine = 'api' AND endpoint = '{endpoint}')
+  WHERE k = 1),
+walk AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, target ORDER BY seq) - 1 AS expect,
+         coalesce(json_extract_string(body, '$.hasMore') NOT IN ('false', '0', '', '0.0', '[]', '{{}}'), false) AS more
+  FROM pages),
+contiguous AS (SELECT * FROM walk WHERE seq = expect),
+stops AS (SELECT run_id, target, min(seq) AS stop FROM contiguous WHERE NOT more GROUP BY 1, 2),
+kept AS (
+  SELECT c.* FROM contiguous c LEFT JOIN stops s USING (run_id, target)
+  WHERE s.stop IS NULL OR c.seq <= s.stop),
+items AS (
+  SELECT run_id, target, seq, i, json_extract(body, '$.itemList[' || i || ']') AS item
+  FROM (SELECT *, unnest(range(coalesce(json_array_length(body, '$.itemList'), 0)::BIGINT)) AS i FROM kept))
+SELECT run_id, target AS {target_name}, feed_rank::INT AS feed_rank, video_id FROM (
+  SELECT run_id, target, json_extract_string(item, '$.id') AS video_id,
+         row_number() OVER (PARTITION BY run_id, target ORDER BY seq, i) AS feed_rank
+  FROM items WHERE json_type(item) = 'OBJECT')
+WHERE feed_rank <= {FEED_LIMIT}"""
+
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "captures")
@@ -22,17 +52,39 @@ def sound_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("run_id", F.col("target").alias("sound_id"), "feed_rank", "video_id")
 
 
+SOUND_VIDEOS_SQL = _paged_feed_sql("sound_videos", "sound_id")
+
+
 def playlist_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos of each archived playlist feed in feed order, up to thirty."""
     out = fd.simple_item_feed(_captures(spark, data_dir), "api", "playlist_videos", FEED_LIMIT)
     return out.select("run_id", F.col("target").alias("playlist_id"), "feed_rank", "video_id")
 
 
+PLAYLIST_VIDEOS_SQL = _paged_feed_sql("playlist_videos", "playlist_id")
+
+
 def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed video to recommended video edges from the first related page of each seed."""
     return fd.related_edges(_captures(spark, data_dir), RELATED_LIMIT)
 
 
+RELATED_VIDEOS_SQL = f"""
+WITH first_page AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, target ORDER BY seq, captured_at, capture_id) AS k
+    FROM ({_OK_PAGES}) WHERE engine = 'api' AND endpoint = 'related_videos')
+  WHERE k = 1),
+items AS (
+  SELECT run_id, target, i, json_extract(body, '$.itemList[' || i || ']') AS item
+  FROM (SELECT *, unnest(range(coalesce(json_array_length(body, '$.itemList'), 0)::BIGINT)) AS i FROM first_page))
+SELECT run_id, parent_video_id, rank::INT AS rank, video_id FROM (
+  SELECT run_id, target AS parent_video_id, json_extract_string(item, '$.id') AS video_id,
+         row_number() OVER (PARTITION BY run_id, target ORDER BY i) AS rank
+  FROM items WHERE json_type(item) = 'OBJECT')
+WHERE rank <= {RELATED_LIMIT}"""
+
+
 def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror trending snapshots per region combined in first-seen order."""
     return fd.trending_feed(_captures(spark, data_dir), FEED_LIMIT)
@@ -43,6 +95,16 @@ def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.prefer_source(_captures(spark, data_dir))
 
 
+PREFER_SOURCE_SQL = f"""
+WITH c AS (
+  SELECT target, engine, bool_or(({CLASS_SQL}) = 'ok') AS ok
+  FROM ({TYPED_CAPTURES}) WHERE endpoint = 'video_comments' GROUP BY 1, 2)
+SELECT target AS video_id, list_sort(list(engine)) AS engines_tried,
+       CASE WHEN bool_or(ok AND engine = 'api') THEN 'api' WHEN bool_or(ok AND engine = 'tikwm') THEN 'tikwm'
+            WHEN bool_or(ok AND engine = 'dom') THEN 'dom' END AS chosen_engine
+FROM c GROUP BY target"""
+
+
 def assemble_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived feed as ranked items, each carrying why its feed ended."""
     items, endings = fd.assemble(_captures(spark, data_dir))

@@ -141,3 +141,22 @@ def test_walk_paths_agree(spark, big_dir, small):
         assert cache[key] == (got, sound, trend)
     else:
         cache[key] = (got, sound, trend)
+
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (fj.sound_videos, fj.SOUND_VIDEOS_SQL),
+        (fj.playlist_videos, fj.PLAYLIST_VIDEOS_SQL),
+        (fj.related_videos, fj.RELATED_VIDEOS_SQL),
+        (fj.prefer_source, fj.PREFER_SOURCE_SQL),
+    ],
+    ids=["sound", "playlist", "related", "prefer"],
+)
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
+def test_feed_jobs_match_sql(spark, request, which, job, sql):
+    from tests.helpers import assert_same, duck
+
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(sql, data_dir))
