@@ -90,6 +90,39 @@ def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.trending_feed(_captures(spark, data_dir), FEED_LIMIT)
 
 
+TRENDING_VIDEOS_SQL = f"""
+WITH snaps AS (
+  SELECT *, CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN '$.data' ELSE '$.data.videos' END AS list_path FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, target, seq ORDER BY captured_at, capture_id) AS k
+    FROM ({{ok}}) WHERE engine = 'tikwm' AND endpoint = 'trending')
+  WHERE k = 1),
+items AS (
+  SELECT run_id, target, seq, i, json_extract(body, list_path || '[' || i || ']') AS item
+  FROM (SELECT *, unnest(range(coalesce(json_array_length(body, list_path), 0)::BIGINT)) AS i FROM snaps)),
+ids AS (
+  SELECT run_id, target, seq, i,
+         coalesce(nullif(json_extract_string(item, '$.video_id'), ''), json_extract_string(item, '$.id')) AS video_id
+  FROM items WHERE json_type(item) = 'OBJECT'),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, target, video_id ORDER BY seq, i) AS k
+    FROM ids WHERE video_id IS NOT NULL AND video_id <> '')
+  WHERE k = 1),
+per_snap AS (
+  SELECT s.run_id, s.target, s.seq, count(f.video_id) AS n_new
+  FROM snaps s LEFT JOIN firsts f ON f.run_id = s.run_id AND f.target = s.target AND f.seq = s.seq
+  GROUP BY 1, 2, 3),
+idle AS (
+  SELECT *, sum(CASE WHEN n_new = 0 THEN 1 ELSE 0 END) OVER w AS idle_run, count(*) OVER w AS span
+  FROM per_snap WINDOW w AS (PARTITION BY run_id, target ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+stops AS (SELECT run_id, target, min(seq) AS stop FROM idle WHERE idle_run = 3 AND span = 3 GROUP BY 1, 2)
+SELECT run_id, region, rank::INT AS rank, video_id FROM (
+  SELECT f.run_id, f.target AS region, f.video_id, row_number() OVER (PARTITION BY f.run_id, f.target ORDER BY f.seq, f.i) AS rank
+  FROM firsts f LEFT JOIN stops s ON s.run_id = f.run_id AND s.target = f.target
+  WHERE s.stop IS NULL OR f.seq <= s.stop)
+WHERE rank <= {FEED_LIMIT}""".replace("{ok}", _OK_PAGES)
+
+
 def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video with archived comment pages, the first engine in priority order that succeeded."""
     return fd.prefer_source(_captures(spark, data_dir))

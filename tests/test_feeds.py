@@ -151,8 +151,9 @@ def test_walk_paths_agree(spark, big_dir, small):
         (fj.playlist_videos, fj.PLAYLIST_VIDEOS_SQL),
         (fj.related_videos, fj.RELATED_VIDEOS_SQL),
         (fj.prefer_source, fj.PREFER_SOURCE_SQL),
+        (fj.trending_videos, fj.TRENDING_VIDEOS_SQL),
     ],
-    ids=["sound", "playlist", "related", "prefer"],
+    ids=["sound", "playlist", "related", "prefer", "trending"],
 )
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
 def test_feed_jobs_match_sql(spark, request, which, job, sql):
