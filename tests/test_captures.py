@@ -211,3 +211,12 @@ def test_entity_profiles_sql(spark, request, which):
 
     data_dir = request.getfixturevalue(which)
     assert_same(cj.entity_profiles(spark, data_dir), duck(cj.ENTITY_PROFILES_SQL, data_dir))
+
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
+def test_flatten_videos_sql(spark, request, which):
+    from tests.helpers import assert_same, duck
+
+    data_dir = request.getfixturevalue(which)
+    assert_same(cj.flatten_videos(spark, data_dir), duck(cj.FLATTEN_VIDEOS_SQL, data_dir))
