@@ -215,8 +215,17 @@ def test_entity_profiles_sql(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
-def test_flatten_videos_sql(spark, request, which):
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (cj.flatten_videos, cj.FLATTEN_VIDEOS_SQL),
+        (cj.adapt_mirror_videos, cj.ADAPT_MIRROR_VIDEOS_SQL),
+        (cj.unnest_search_videos, cj.UNNEST_SEARCH_VIDEOS_SQL),
+    ],
+    ids=["web_posts", "mirror_posts", "search_pages"],
+)
+def test_post_extraction_matches_sql(spark, request, which, job, sql):
     from tests.helpers import assert_same, duck
 
     data_dir = request.getfixturevalue(which)
-    assert_same(cj.flatten_videos(spark, data_dir), duck(cj.FLATTEN_VIDEOS_SQL, data_dir))
+    assert_same(job(spark, data_dir), duck(sql, data_dir))
