@@ -17,6 +17,24 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_pages")
 
 
+def _script_sql(script_id: str) -> str:
+    pattern = r"(?is)<script\b[^>]*?\sid\s*=\s*[\"']?" + script_id + r"[\"']?(?:\s[^>]*)?>(.*?)</script\s*>"
+    quoted = pattern.replace("'", "''")
+    return f"CASE WHEN regexp_matches(html, '{quoted}') THEN regexp_extract(html, '{quoted}', 1) END"
+
+
+def _valid_sql(x: str) -> str:
+    return f"({x} IS NOT NULL AND {x} <> '' AND json_valid({x}))"
+
+
+EXTRACT_PAGE_STATE_SQL = f"""
+WITH s AS (SELECT page_id, {_script_sql("__UNIVERSAL_DATA_FOR_REHYDRATION__")} AS cur, {_script_sql("SIGI_STATE")} AS leg FROM saved_pages)
+SELECT page_id,
+  CASE WHEN {_valid_sql("cur")} THEN 'current' WHEN {_valid_sql("leg")} THEN 'legacy' END AS layout,
+  CASE WHEN {_valid_sql("cur")} THEN cur WHEN {_valid_sql("leg")} THEN leg END AS state
+FROM s"""
+
+
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-state JSON of each saved page and which script layout held it."""
     return pg.page_state(_pages(spark, data_dir)).select("page_id", "layout", "state")

@@ -221,8 +221,9 @@ def test_entity_profiles_sql(spark, request, which):
         (cj.flatten_videos, cj.FLATTEN_VIDEOS_SQL),
         (cj.adapt_mirror_videos, cj.ADAPT_MIRROR_VIDEOS_SQL),
         (cj.unnest_search_videos, cj.UNNEST_SEARCH_VIDEOS_SQL),
+        (cj.media_manifest, cj.MEDIA_MANIFEST_SQL),
     ],
-    ids=["web_posts", "mirror_posts", "search_pages"],
+    ids=["web_posts", "mirror_posts", "search_pages", "media"],
 )
 def test_post_extraction_matches_sql(spark, request, which, job, sql):
     from tests.helpers import assert_same, duck
