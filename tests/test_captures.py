@@ -222,8 +222,10 @@ def test_entity_profiles_sql(spark, request, which):
         (cj.adapt_mirror_videos, cj.ADAPT_MIRROR_VIDEOS_SQL),
         (cj.unnest_search_videos, cj.UNNEST_SEARCH_VIDEOS_SQL),
         (cj.media_manifest, cj.MEDIA_MANIFEST_SQL),
+        (cj.read_captures, cj.READ_CAPTURES_SQL),
+        (cj.adapt_mirror_comments, cj.ADAPT_MIRROR_COMMENTS_SQL),
     ],
-    ids=["web_posts", "mirror_posts", "search_pages", "media"],
+    ids=["web_posts", "mirror_posts", "search_pages", "media", "load", "mirror_comments"],
 )
 def test_post_extraction_matches_sql(spark, request, which, job, sql):
     from tests.helpers import assert_same, duck
