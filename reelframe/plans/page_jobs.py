@@ -35,6 +35,41 @@ SELECT page_id,
 FROM s"""
 
 
+_ANCHOR = r"""(?is)<a\b[^>]*?\shref\s*=\s*["']([^"']*)["']""".replace("'", "''")
+_ITEMS_PATH = """$.__DEFAULT_SCOPE__."webapp.user-detail".itemList"""
+
+HARVEST_VIDEO_LINKS_SQL = f"""
+WITH s AS (
+  SELECT page_id, html, {_script_sql("__UNIVERSAL_DATA_FOR_REHYDRATION__")} AS cur FROM saved_pages WHERE requested_id IS NULL),
+st AS (SELECT page_id, html, CASE WHEN {_valid_sql("cur")} THEN cur END AS state FROM s),
+state_ids AS (
+  SELECT page_id, i AS ord, NULL::VARCHAR AS url,
+         CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.id') ELSE json_extract_string(e, '$') END AS video_id
+  FROM (SELECT page_id, i, json_extract(state, '{_ITEMS_PATH}[' || i || ']') AS e
+        FROM (SELECT *, unnest(range(json_array_length(state, '{_ITEMS_PATH}')::BIGINT)) AS i FROM st
+              WHERE state IS NOT NULL AND json_type(state, '{_ITEMS_PATH}') = 'ARRAY'))),
+hrefs AS (
+  SELECT page_id, 1000000000 + j AS ord, replace(h[j], '&amp;', '&') AS href
+  FROM (SELECT page_id, h, unnest(range(1, len(h) + 1)) AS j FROM (SELECT page_id, regexp_extract_all(html, '{_ANCHOR}', 1) AS h FROM st))
+  WHERE contains(h[j], '/video/')),
+links AS (
+  SELECT page_id, ord,
+    CASE WHEN regexp_matches(href, '^(?i)https?://') THEN href
+         WHEN starts_with(href, '//') THEN 'https:' || href
+         WHEN starts_with(href, '/') THEN '{BASE_URL}' || href
+         ELSE '{BASE_URL}/' || href END AS url,
+    nullif(regexp_extract(href, '/video/([0-9]+)', 1), '') AS video_id
+  FROM hrefs),
+cands AS (
+  SELECT page_id, ord, video_id, url FROM state_ids UNION ALL SELECT page_id, ord, video_id, url FROM links),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_id, coalesce(video_id, 'link:' || url) ORDER BY ord) AS k
+    FROM cands WHERE video_id IS NOT NULL OR url IS NOT NULL)
+  WHERE k = 1)
+SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY ord)::INT AS rank, video_id, url FROM firsts"""
+
+
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-state JSON of each saved page and which script layout held it."""
     return pg.page_state(_pages(spark, data_dir)).select("page_id", "layout", "state")
