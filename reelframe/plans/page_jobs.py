@@ -70,6 +70,19 @@ firsts AS (
 SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY ord)::INT AS rank, video_id, url FROM firsts"""
 
 
+UNSEEN_VIDEOS_SQL = f"""
+WITH stored AS (SELECT DISTINCT video_id FROM video_exports WHERE video_id IS NOT NULL AND video_id <> ''),
+links AS ({HARVEST_VIDEO_LINKS_SQL}),
+flagged AS (
+  SELECT l.page_id, l.rank, l.video_id, s.video_id IS NOT NULL AS held
+  FROM links l LEFT JOIN stored s ON s.video_id = l.video_id WHERE l.video_id IS NOT NULL),
+per_page AS (SELECT page_id, count(*) FILTER (WHERE held) AS s FROM flagged GROUP BY page_id)
+SELECT page_id, new_rank::INT AS new_rank, video_id FROM (
+  SELECT f.page_id, f.video_id, p.s, row_number() OVER (PARTITION BY f.page_id ORDER BY f.rank) AS new_rank
+  FROM flagged f JOIN per_page p USING (page_id) WHERE NOT f.held)
+WHERE new_rank <= {WANTED_PER_PAGE} - s"""
+
+
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-state JSON of each saved page and which script layout held it."""
     return pg.page_state(_pages(spark, data_dir)).select("page_id", "layout", "state")
