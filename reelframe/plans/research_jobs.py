@@ -64,6 +64,29 @@ def research_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.backfill_windows(_research(spark, data_dir), BACKFILL_END, BACKFILL_WINDOW_DAYS, BACKFILL_MAX_TOTAL, BACKFILL_FLOOR)
 
 
+_LAST_WINDOW = max(((BACKFILL_END - BACKFILL_FLOOR).days + 1) // BACKFILL_WINDOW_DAYS - 1, 0)
+RESEARCH_BACKFILL_SQL = f"""
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at, create_time) AS rn FROM research_videos)
+  WHERE rn = 1 AND create_time IS NOT NULL),
+v AS (
+  SELECT floor(date_diff('day', CAST(make_timestamp(create_time * 1000000) AS DATE), DATE '{BACKFILL_END}') / {BACKFILL_WINDOW_DAYS})::INT AS window_no
+  FROM f WHERE create_time BETWEEN -62135596800 AND 253402300799),
+avail AS (SELECT window_no, count(*) AS n FROM v WHERE window_no BETWEEN 0 AND {_LAST_WINDOW} GROUP BY 1),
+w AS (
+  SELECT g.range::INT AS window_no, coalesce(a.n, 0) AS n FROM range(0, {_LAST_WINDOW + 1}) g LEFT JOIN avail a ON a.window_no = g.range),
+run AS (
+  SELECT *, least(coalesce(sum(n) OVER (ORDER BY window_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), {BACKFILL_MAX_TOTAL}) AS prev
+  FROM w)
+SELECT window_no,
+       DATE '{BACKFILL_END}' - ((window_no + 1) * {BACKFILL_WINDOW_DAYS} - 1)::INT AS window_start,
+       DATE '{BACKFILL_END}' - (window_no * {BACKFILL_WINDOW_DAYS})::INT AS window_end,
+       least(n, {BACKFILL_MAX_TOTAL} - prev)::BIGINT AS taken,
+       (prev + least(n, {BACKFILL_MAX_TOTAL} - prev))::BIGINT AS running_total
+FROM run WHERE prev < {BACKFILL_MAX_TOTAL}"""
+
+
 def seed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scraper dataset, the first items (by arrival) that carry a video URL."""
     items = read_table(spark, data_dir, "scraper_items").dropDuplicates(["item_seq"])

@@ -16,6 +16,7 @@ from tests.helpers import assert_same, duck
         (rj.query_videos, rj.QUERY_VIDEOS_SQL),
         (rj.seed_videos, rj.SEED_VIDEOS_SQL),
         (rj.hashtag_summary, rj.HASHTAG_SUMMARY_SQL),
+        (rj.research_backfill, rj.RESEARCH_BACKFILL_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
