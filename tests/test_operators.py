@@ -43,3 +43,25 @@ def test_first_per_key_modes(spark):
     assert table == {("a", "y"), ("b", "z"), (None, "n2")}
     feed = sorted((r["key"] or "", r["v"]) for r in first_per_key(df, ["key"], ["o"], keep_null_keys=True).collect())
     assert feed == [("", "n1"), ("", "n2"), ("a", "y"), ("b", "z")]
+
+
+def test_histogram_matches_numpy(spark):
+    import numpy as np
+
+    from reelframe.operators.histogram import histogram
+
+    rnd = random.Random(11)
+    cases = {
+        "spread": [rnd.randrange(0, 600) for _ in range(300)] + [None] * 5,
+        "constant": [7] * 20,
+        "edges": [0, 10, 20, 30, 40, 10, 20],
+    }
+    for name, vals in cases.items():
+        df = spark.createDataFrame([(v,) for v in vals], "v bigint")
+        got = sorted((r["bin"], r["n"]) for r in histogram(df, "v", 8).collect())
+        clean = np.array([v for v in vals if v is not None], dtype=float)
+        lo, hi = clean.min(), clean.max()
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        counts, _ = np.histogram(clean, bins=8, range=(lo, hi))
+        assert got == [(i + 1, int(c)) for i, c in enumerate(counts)], name
