@@ -65,3 +65,19 @@ def test_histogram_matches_numpy(spark):
             lo, hi = lo - 0.5, hi + 0.5
         counts, _ = np.histogram(clean, bins=8, range=(lo, hi))
         assert got == [(i + 1, int(c)) for i, c in enumerate(counts)], name
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from reelframe.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [("a", rnd.randrange(-50, 5000)) for _ in range(500)] + [("b", 3)] + [("c", v) for v in (1, 1, 1, 9)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, "g", "v", probs).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g], dtype=float)
+        for p in probs:
+            assert abs(got[(g, p)] - np.percentile(vals, p * 100)) < 1e-9, (g, p)
