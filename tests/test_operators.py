@@ -81,3 +81,25 @@ def test_exact_quantiles_match_numpy(spark):
         vals = np.array([v for k, v in rows if k == g], dtype=float)
         for p in probs:
             assert abs(got[(g, p)] - np.percentile(vals, p * 100)) < 1e-9, (g, p)
+
+
+def test_spread_by_key_splits_only_hot_keys(spark):
+    from reelframe.operators.tables import spread_by_key
+
+    rows = [("hot", i) for i in range(400)] + [(f"k{j}", j) for j in range(20)]
+    df = spark.createDataFrame(rows, "key string, v int")
+    spread = spread_by_key(df, "key", rows_per_task=100)
+    # Adaptive execution would merge these tiny partitions into one; look at the planned placement.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        placed = spread.withColumn("_part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((r["key"], r["v"]) for r in placed) == sorted(rows)
+    parts = {}
+    for r in placed:
+        parts.setdefault(r["key"], set()).add(r["_part"])
+    assert len(parts["hot"]) >= 2
+    assert all(len(p) == 1 for k, p in parts.items() if k != "hot")
