@@ -225,8 +225,9 @@ def test_entity_profiles_sql(spark, request, which):
         (cj.read_captures, cj.READ_CAPTURES_SQL),
         (cj.adapt_mirror_comments, cj.ADAPT_MIRROR_COMMENTS_SQL),
         (cj.unnest_search_entities, cj.UNNEST_SEARCH_ENTITIES_SQL),
+        (cj.search_hashtags, cj.SEARCH_HASHTAGS_SQL),
     ],
-    ids=["web_posts", "mirror_posts", "search_pages", "media", "load", "mirror_comments", "entities"],
+    ids=["web_posts", "mirror_posts", "search_pages", "media", "load", "mirror_comments", "entities", "hashtags"],
 )
 def test_post_extraction_matches_sql(spark, request, which, job, sql):
     from tests.helpers import assert_same, duck
