@@ -1,11 +1,16 @@
 """Near-duplicate documents: SimHash fingerprints linked through a vantage-point tree.
 
-The tree splits fingerprints by their Hamming distance to a vantage point.
-By the triangle inequality two fingerprints within ``max_bits`` of each other
+A tree splits fingerprints by their Hamming distance to a vantage point.  By
+the triangle inequality two fingerprints within ``slack`` bits of each other
 differ by at most that much in their distance to it, so only those close to
 the boundary go to both sides, and every close pair meets in some shard.
-The upper tree comes from a bounded sample; it deals the fingerprints out to
-shards, which go on splitting in memory and then compare exactly.
+
+There is one tree for either half of the bits: fingerprints that differ in
+``max_bits`` bits differ in at most half as many in one of the halves.  The
+smaller slack leaves far fewer at the boundaries than one tree over all bits
+would, and copies of fingerprints grow slowly with their number.  The upper
+trees come from a bounded sample; they deal the fingerprints out to shards,
+which go on splitting in memory and then compare all bits.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from reelframe.llm.components import connected_components, stored
 SAMPLE, SHARD = 20_000, 20_000
 #: Fingerprints compared pair by pair once splitting ends.
 LEAF = 512
+#: The bits that each tree measures distances on.
+HALVES = (0xFFFFFFFF, 0xFFFFFFFF << 32)
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -61,35 +68,40 @@ class Node:
     blocks: int = 1
 
 
-def vantage(points: np.ndarray, max_bits: int) -> tuple[np.uint64, int, np.ndarray, np.ndarray] | None:
+def distances(points: np.ndarray, point: int, half: int) -> np.ndarray:
+    """Bits in which the fingerprints differ from a vantage point, within one half."""
+    return np.bitwise_count((points ^ np.uint64(point)) & np.uint64(HALVES[half])).astype(np.int64)
+
+
+def vantage(points: np.ndarray, half: int, slack: int) -> tuple[int, int, np.ndarray, np.ndarray] | None:
     """The best of some vantage points with its radius and the points of either side; None where none helps."""
     best, least = None, 0.85 * len(points)
     for point in points[:: max(1, len(points) // 12)][:12]:
-        distance = np.bitwise_count(points ^ point)
+        distance = distances(points, point, half)
         radius = int(np.median(distance))
-        near, far = distance <= radius, distance > radius - max_bits
+        near, far = distance <= radius, distance > radius - slack
         if (most := max(near.sum(), far.sum())) < least:
-            best, least = (point, radius, near, far), most
+            best, least = (int(point), radius, near, far), most
     return best
 
 
-def upper_tree(sample: np.ndarray, scale: float, max_bits: int) -> tuple[Node, int]:
-    """The tree over a sample that stands for ``scale`` times as many fingerprints, and its number of shards."""
+def upper_tree(sample: np.ndarray, scale: float, half: int, slack: int) -> Node:
+    """The tree over a sample that stands for ``scale`` times as many fingerprints."""
     shards = 0
 
     def grow(points: np.ndarray) -> Node:
         nonlocal shards
-        split = vantage(points, max_bits) if len(points) * scale > SHARD and len(points) > 16 else None
+        split = vantage(points, half, slack) if len(points) * scale > SHARD and len(points) > 16 else None
         if split is None:
             shards += 1
             return Node(shard=shards - 1, blocks=max(1, int(len(points) * scale // (2 * SHARD))))
         point, radius, near, far = split
-        return Node(int(point), radius, grow(points[near]), grow(points[far]))
+        return Node(point, radius, grow(points[near]), grow(points[far]))
 
-    return grow(sample), shards
+    return grow(sample)
 
 
-def deal(node: Node, points: np.ndarray, rows: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarray]]:
+def deal(node: Node, points: np.ndarray, rows: np.ndarray, half: int, slack: int) -> Iterator[tuple[int, np.ndarray]]:
     """The cells that the fingerprints belong to, each with its rows.
 
     A shard that no vantage point can split is cut into blocks instead; every two blocks meet in one cell.
@@ -103,9 +115,9 @@ def deal(node: Node, points: np.ndarray, rows: np.ndarray, max_bits: int) -> Ite
                 for b in range(a + 1):
                     yield (node.shard << 32) + (a << 16) + b, rows[(block == a) | (block == b)]
         return
-    distance = np.bitwise_count(points[rows] ^ np.uint64(node.point)).astype(np.int64)
-    yield from deal(node.near, points, rows[distance <= node.radius], max_bits)
-    yield from deal(node.far, points, rows[distance > node.radius - max_bits], max_bits)
+    distance = distances(points[rows], node.point, half)
+    yield from deal(node.near, points, rows[distance <= node.radius], half, slack)
+    yield from deal(node.far, points, rows[distance > node.radius - slack], half, slack)
 
 
 def roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -114,13 +126,16 @@ def roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def link(points: np.ndarray, max_bits: int) -> np.ndarray:
-    """For every fingerprint the smallest place that a chain of close ones leads to."""
+def link(points: np.ndarray, half: int, max_bits: int) -> np.ndarray:
+    """For every fingerprint the smallest place that links lead to.
+
+    All links whose two fingerprints differ in at most half of ``max_bits`` within this half are followed.
+    """
     parent = np.arange(len(points))
     waiting = [parent.copy()]
     while waiting:
         rows = waiting.pop()
-        split = vantage(points[rows], max_bits) if len(rows) > LEAF else None
+        split = vantage(points[rows], half, max_bits // 2) if len(rows) > LEAF else None
         if split:
             waiting += [rows[split[2]], rows[split[3]]]
             continue
@@ -177,23 +192,24 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     sample = prints.where(F.pmod(F.xxhash64("_print"), F.lit(1_000_000)) < min(1.0, SAMPLE / max(total, 1)) * 1_000_000)
     points = np.sort(sample.select("_print").toPandas()["_print"].to_numpy(np.int64)).view(np.uint64)
     points = np.random.default_rng(0).permutation(points)
-    tree, shards = upper_tree(points, total / max(len(points), 1), max_bits)
-    shared = prints.sparkSession.sparkContext.broadcast(tree)
+    slack, scale = max_bits // 2, total / max(len(points), 1)
+    shared = prints.sparkSession.sparkContext.broadcast([upper_tree(points, scale, half, slack) for half in (0, 1)])
 
     def to_cells(batch: pa.RecordBatch) -> Iterator:
         values = batch.column("_print").to_numpy().view(np.uint64)
-        for cell, rows in deal(shared.value, values, np.arange(len(values)), max_bits):
-            if len(rows):
-                yield batch.take(pa.array(rows)), [pa.array(np.full(len(rows), cell))]
+        for half, tree in enumerate(shared.value):
+            for cell, rows in deal(tree, values, np.arange(len(values)), half, slack):
+                if len(rows):
+                    yield batch.take(pa.array(rows)), [pa.array(np.full(len(rows), x)) for x in (half, cell)]
 
     def star(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("_first", ignore_index=True)
-        to = link(cell["_print"].to_numpy(np.int64).view(np.uint64), max_bits)
+        to = link(cell["_print"].to_numpy(np.int64).view(np.uint64), int(cell["half"].iloc[0]), max_bits)
         ids = cell["_first"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[to]})[to != np.arange(len(to))]
 
-    cells = map_columns(prints, lambda: to_cells, "cell bigint", ["_print", "_first"])
-    return cells.groupBy("cell").applyInPandas(star, "a bigint, b bigint")
+    cells = map_columns(prints, lambda: to_cells, "half bigint, cell bigint", ["_print", "_first"])
+    return cells.groupBy("half", "cell").applyInPandas(star, "a bigint, b bigint")
 
 
 def keep_first_documents(docs: DataFrame, shingle: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -61,19 +61,22 @@ def test_tree_finds_every_close_pair(monkeypatch, close):
     base = [pick.getrandbits(64) for _ in range(1 if close else 900)]
     flipped = [pick.choice(base) ^ sum(1 << b for b in pick.sample(range(64), pick.randint(1, 4))) for _ in range(900)]
     points = np.unique(np.array(base + flipped, np.uint64))
-    tree, shards = simhash_tree.upper_tree(np.random.default_rng(0).permutation(points), 1.0, 3)
-    cells = list(simhash_tree.deal(tree, points, np.arange(len(points)), 3))
-    assert len(cells) > 1
-    together = np.zeros((len(points), len(points)), bool)
-    for _, rows in cells:
-        together[np.ix_(rows, rows)] = True
     near = np.bitwise_count(points[:, None] ^ points) <= 3
+    together, linked = np.zeros_like(near), np.zeros_like(near)
+    for half in (0, 1):
+        tree = simhash_tree.upper_tree(np.random.default_rng(0).permutation(points), 1.0, half, 1)
+        cells = list(simhash_tree.deal(tree, points, np.arange(len(points)), half, 1))
+        assert len(cells) > 1
+        for _, rows in cells:
+            together[np.ix_(rows, rows)] = True
+        roots = simhash_tree.link(points, half, 3)
+        linked |= roots[:, None] == roots
     assert not np.any(near & ~together)
-    linked = simhash_tree.link(points, 3)
-    expected = np.arange(len(points))
-    while np.any((lower := np.where(near, expected, len(points)).min(1)) != expected):
-        expected = lower
-    assert linked.tolist() == expected.tolist()
+    assert not np.any(near & ~linked)
+    component = np.arange(len(points))
+    while np.any((lower := np.where(near, component, len(points)).min(1)) != component):
+        component = lower
+    assert not np.any(linked & (component[:, None] != component))
 
 
 def test_components_of_chains_stars_and_loops(spark):
