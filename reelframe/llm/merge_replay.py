@@ -22,7 +22,7 @@ from reelframe.llm.arrow_text import map_columns, portions, runs
 from reelframe.llm.pieces import PieceIds
 
 #: Ids decoded at once inside a task.
-ID_PORTION = 2_000_000
+ID_PORTION = 500_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:

@@ -21,7 +21,7 @@ from reelframe.llm.arrow_text import distinct, runs, text_buffer
 #: The pattern whose matches are the pieces (``piece_starts`` finds the same ones for a whole column).
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 OTHER, LETTER, NUMBER, SPACE, OUTSIDE = range(5)
 #: Characters with the Unicode property White_Space.
