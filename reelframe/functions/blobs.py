@@ -25,9 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_FIELDS = StructType([StructField("unique_id", StringType()), StructField("nickname", StringType())])
 
-# Blobs longer than this are not handed to the literal parser.
-MAX_LITERAL_CHARS = 100_000
-
 
 def _text(v):
     if v is None:
@@ -38,7 +35,7 @@ def _text(v):
 
 
 def _literal_fields(blob):
-    if blob is None or len(blob) > MAX_LITERAL_CHARS:
+    if blob is None:
         return None
     try:
         d = ast.literal_eval(blob)

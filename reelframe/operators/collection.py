@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.text import is_ascii_digits
 from reelframe.operators import feeds as fd
 from reelframe.operators.captures import with_class
+from reelframe.operators.dedup import first_per_key
 
 # Feed endpoint per request kind.
 FEED_ENDPOINT = {"user": "user_videos", "hashtag": "hashtag_videos", "sound": "sound_videos", "comments": "video_comments"}
@@ -125,6 +126,11 @@ def comment_passes(captures: DataFrame, count: int | None) -> DataFrame:
     n0 = p0.groupBy(*target_keys).agg(F.max("feed_rank").alias("_n0"))
     p1 = p1.join(n0, target_keys, "left").withColumn("feed_rank", (F.coalesce("_n0", F.lit(0)) + F.col("feed_rank")).cast("int")).drop("_n0")
     both = p0.unionByName(p1)
+    # The page engine's feeds may list a comment again; its first place counts.
+    listed = both.where(F.col("engine") == "dom")
+    both = both.where(F.col("engine") != "dom").unionByName(
+        first_per_key(listed, [*target_keys, "item_id"], ["feed_rank"], keep_null_keys=True)
+    )
     if count is not None:
         both = both.where(F.col("feed_rank") <= count)
     return both

@@ -49,8 +49,7 @@ def histogram(
     def edge(i):
         return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
 
-    # The range table has one row per group, so it is broadcast whatever the input size.
-    located = vals.join(F.broadcast(ranges), groups, "inner")
+    located = vals.join(ranges, groups, "inner")
     raw_idx = F.floor((F.col("_v") - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int") + 1
     located = located.select(*groups, "_v", "_c", "_lo", "_hi", F.least(F.greatest(raw_idx, F.lit(1)), F.lit(bins)).alias("_b"))
     # Correct floating-point misplacement against the reported edges.

@@ -14,8 +14,9 @@ from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
 
 def infer_item_type(df: DataFrame, item: str) -> StructType:
-    """Merged type of all JSON objects in column ``item``."""
-    text = df.select(F.schema_of_variant_agg(F.try_parse_json(F.col(item))).alias("t")).first()["t"]
+    """Merged type of all JSON objects in column ``item``; other items don't count."""
+    objects = df.where(F.ltrim(F.col(item)).startswith("{"))
+    text = objects.select(F.schema_of_variant_agg(F.try_parse_json(F.col(item))).alias("t")).first()["t"]
     if not text or not text.startswith("OBJECT<"):
         return StructType([])
     parsed = _parse_datatype_string(text.replace("OBJECT<", "STRUCT<"))
@@ -33,7 +34,10 @@ def _columns(base: Column, dtype: DataType, prefix: str, level: int, max_level:
 
 
 def flatten_nested(df: DataFrame, item: str, item_type: StructType, max_level: int = 2, keep: tuple = ()) -> DataFrame:
-    """Columns of ``keep`` plus one column per flattened path of the parsed item."""
+    """Columns of ``keep`` plus one column per flattened path of the parsed item.
+
+    An item that is no JSON object keeps its row, with nulls.
+    """
     parsed = F.try_variant_get(F.try_parse_json(F.col(item)), "$", item_type.simpleString())
     staged = df.select(*keep, parsed.alias("_item"))
     cols: dict[str, Column] = {}

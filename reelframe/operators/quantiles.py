@@ -63,20 +63,19 @@ def quantiles_from_counts(counts: DataFrame, group: str, probs: Sequence[float])
         "_pos",
         F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))).alias("_k"),
     )
-    # At most len(probs) * 2 rows per group: safe to broadcast.
     hit = per_bucket.join(
-        F.broadcast(wanted),
+        wanted,
         (F.col(group) == F.col("_wg")) & (F.col("_k") >= F.col("_boff")) & (F.col("_k") < F.col("_boff") + F.col("_bc")),
     ).select(group, "_bk", "_boff", "p", "_pos", "_k")
 
     needed = hit.select(group, "_bk", "_boff").distinct()
     inside = Window.partitionBy(group, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     walked = (
-        counts.join(F.broadcast(needed), [group, "_bk"])
+        counts.join(needed, [group, "_bk"])
         .withColumn("_end", F.col("_boff") + F.sum("_c").over(inside))
         .withColumn("_start", F.col("_end") - F.col("_c"))
     )
-    picked = walked.join(F.broadcast(hit.select(group, "_bk", "p", "_pos", "_k")), [group, "_bk"]).where(
+    picked = walked.join(hit.select(group, "_bk", "p", "_pos", "_k"), [group, "_bk"]).where(
         (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_end"))
     )
     at = picked.groupBy(group, "p", "_pos").agg(F.min_by("_v", "_k").alias("_lo_v"), F.max_by("_v", "_k").alias("_hi_v"))

@@ -42,7 +42,7 @@ class Condition:
             lowered = [v.lower() for v in vals]
             tags = F.coalesce(F.col("hashtag_names"), F.array().cast("array<string>"))
             if self.op in ("EQ", "IN"):
-                return F.exists(tags, lambda t: F.lower(t).isin(*lowered))
+                return F.coalesce(F.exists(tags, lambda t: F.lower(t).isin(*lowered)), F.lit(False))
             raise ValueError(f"operation {self.op} is not defined for hashtag_name")
         if self.field == "keyword":
             desc = F.lower(F.col("video_description"))
@@ -97,9 +97,10 @@ def _date(yyyymmdd: str) -> dt.date:
 
 def query_videos(rows: DataFrame, query: Query, start_date: str, end_date: str) -> DataFrame:
     """Rows that satisfy the query and whose UTC creation date lies within the inclusive dates."""
-    day = utc_date_of_epoch(F.col("create_time"))
-    in_range = day.between(F.lit(_date(start_date)), F.lit(_date(end_date)))
-    return rows.where(query.column() & F.coalesce(in_range, F.lit(False)))
+    first, last = (_date(d).toordinal() - dt.date(1970, 1, 1).toordinal() for d in (start_date, end_date))
+    # Plain bounds on the stored seconds reach the Parquet scan.
+    in_range = (F.col("create_time") >= first * 86400) & (F.col("create_time") < (last + 1) * 86400)
+    return rows.where(in_range).where(query.column())
 
 
 def backfill_windows(rows: DataFrame, end_date: dt.date, window_days: int, max_total: int, floor_date: dt.date) -> DataFrame:
@@ -111,9 +112,8 @@ def backfill_windows(rows: DataFrame, end_date: dt.date, window_days: int, max_t
     """
     spark = rows.sparkSession
     # A repeated id counts once, with the values it was first returned with.
-    vids = first_per_key(
-        rows.select("id", "create_time", "scraped_at"), ["id"], [F.col("scraped_at"), F.col("create_time")]
-    ).where(F.col("create_time").isNotNull())
+    timed = rows.select("id", "create_time", "scraped_at").where(F.col("create_time").isNotNull())
+    vids = first_per_key(timed, ["id"], [F.col("scraped_at"), F.col("create_time")])
     day = utc_date_of_epoch(F.col("create_time"))
     end = F.lit(end_date)
     vids = vids.withColumn("window_no", F.floor(F.datediff(end, day) / F.lit(window_days)).cast("int"))
@@ -148,7 +148,7 @@ def hashtag_summary(rows: DataFrame) -> DataFrame:
     A video returned by several queries counts once, with the view count of
     its first return.
     """
-    first = first_per_key(rows.select("id", "username", "view_count", "hashtag_names", "scraped_at"), ["id"], ["scraped_at"])
+    first = first_per_key(rows.select("id", "username", "view_count", "hashtag_names", "scraped_at"), ["id"], ["scraped_at", "view_count", "username"])
     tags = first.select(
         "id", "username", "view_count", F.explode(F.array_distinct(F.transform("hashtag_names", lambda t: F.lower(t)))).alias("hashtag")
     ).where(F.col("hashtag").isNotNull())

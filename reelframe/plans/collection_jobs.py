@@ -329,7 +329,6 @@ def save_video_comments(spark: SparkSession, data_dir: str, stored_path: str | N
     ).where(F.col("cid").isNotNull())
     tb.merge_new_keys(spark, path, batch, "cid", ["source_file", "line_no"])
     return picked.select(
-        "request_id",
         "cid",
         "text",
         F.coalesce("digg_count", F.lit(0)).alias("digg_count"),

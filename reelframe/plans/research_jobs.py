@@ -68,8 +68,9 @@ _LAST_WINDOW = max(((BACKFILL_END - BACKFILL_FLOOR).days + 1) // BACKFILL_WINDOW
 RESEARCH_BACKFILL_SQL = f"""
 WITH f AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at, create_time) AS rn FROM research_videos)
-  WHERE rn = 1 AND create_time IS NOT NULL),
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at, create_time) AS rn FROM research_videos
+    WHERE create_time IS NOT NULL)
+  WHERE rn = 1),
 v AS (
   SELECT floor(date_diff('day', CAST(make_timestamp(create_time * 1000000) AS DATE), DATE '{BACKFILL_END}') / {BACKFILL_WINDOW_DAYS})::INT AS window_no
   FROM f WHERE create_time BETWEEN -62135596800 AND 253402300799),
@@ -129,7 +130,8 @@ def hashtag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 HASHTAG_SUMMARY_SQL = """
 WITH f AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at) AS rn FROM research_videos) WHERE rn = 1),
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at, view_count NULLS FIRST, username NULLS FIRST) AS rn
+    FROM research_videos) WHERE rn = 1),
 t AS (SELECT DISTINCT id, username, view_count, lower(unnest(hashtag_names)) AS hashtag FROM f)
 SELECT hashtag, count(*)::BIGINT AS videos, count(DISTINCT username)::BIGINT AS authors,
        coalesce(sum(view_count), 0)::BIGINT AS views

@@ -21,18 +21,19 @@ def _declared_types(table: str) -> dict[str, str]:
 
 
 def _with_file_order(df: DataFrame) -> DataFrame:
-    """Add source_file (base name) and line_no (1-based data line inside the file).
+    """Add file_path, source_file (its base name) and line_no (1-based data line inside the file).
 
     Files are read whole (multi-line CSV is never split), so the scan order
     inside a file is its line order; numbering happens per file.
     """
     staged = df.withColumns(
         {
+            "file_path": F.col("_metadata.file_path"),
             "source_file": F.regexp_extract(F.col("_metadata.file_path"), r"[^/]*$", 0),
             "_scan_order": F.monotonically_increasing_id(),
         }
     )
-    w = Window.partitionBy("source_file").orderBy("_scan_order")
+    w = Window.partitionBy("file_path").orderBy("_scan_order")
     return staged.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_scan_order")
 
 
@@ -47,16 +48,19 @@ def read_export_csvs(spark: SparkSession, path: str, table: str) -> DataFrame:
     file lacks is null.
     """
     types = _declared_types(table)
-    width = len(types) + 8
+    # Every header names the declared text column, so no file has more columns than such a line has commas and one.
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    marker = "cid" if "cid" in types else "video_id"
+    width = 1 + (spark.read.text(path).where(F.contains("value", F.lit(marker))).agg(F.max(commas)).first()[0] or 0)
     positional = ", ".join(f"_c{i} string" for i in range(width))
     options = {**READ_OPTIONS, "header": "false", "enforceSchema": "true", "mode": "PERMISSIVE"}
     raw = spark.read.schema(positional).options(**options).csv(path)
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
     rows = _with_file_order(raw.select(cells.alias("_cells"), "_metadata")).drop("_metadata")
     headers = rows.where(F.col("line_no") == 1).select(
-        "source_file", F.transform("_cells", lambda c: F.btrim(c)).alias("_names")
+        "file_path", F.transform("_cells", lambda c: F.btrim(c)).alias("_names")
     )
-    data = rows.where(F.col("line_no") > 1).join(headers, "source_file")
+    data = rows.where(F.col("line_no") > 1).join(headers, "file_path")
     named = F.map_from_arrays(
         F.filter("_names", lambda n: n.isNotNull()), F.slice("_cells", 1, F.size(F.filter("_names", lambda n: n.isNotNull())))
     )

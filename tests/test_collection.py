@@ -13,7 +13,7 @@ from reelframe.plans import collection_jobs as colj
 from reelframe.plans import target_jobs as tj
 from tests.test_captures import loads
 from tests.test_lookups import profiles
-from tests.test_targets import resolve, targets
+from tests.test_targets import resolved, targets
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
@@ -53,10 +53,11 @@ def test_entity_info(spark, request, which):
     data_dir = request.getfixturevalue(which)
     prof = profiles(data_dir)
     exp = {}
+    resolved_targets = resolved(spark, data_dir)
     for r in targets(data_dir).itertuples():
         if r.kind not in ("user", "hashtag", "sound", "playlist"):
             continue
-        t, _ = resolve(r.kind, r.raw)
+        t = resolved_targets[r.request_id]
         p = prof.get((r.kind, t))
         exp[r.request_id] = (r.kind, t, p is not None) + ((p[1], p[2], p[3], p[4]) if p else (None, None, None, None))
     got = {r["request_id"]: tuple(r)[1:] for r in tj.entity_info(spark, data_dir).collect()}

@@ -103,3 +103,39 @@ def test_spread_by_key_splits_only_hot_keys(spark):
         parts.setdefault(r["key"], set()).add(r["_part"])
     assert len(parts["hot"]) >= 2
     assert all(len(p) == 1 for k, p in parts.items() if k != "hot")
+
+
+def test_long_literal_blobs_are_read(spark):
+    from reelframe.functions.blobs import user_fields
+
+    # A commenter object made up for the test, longer than any real one.
+    blob = "{'unique_id': 'someone', 'nickname': None, 'signature': '" + "x" * 200_000 + "'}"
+    row = spark.createDataFrame([(blob,)], "user string").select(user_fields(F.col("user")).alias("u")).first()
+    assert row.u.unique_id == "someone"
+
+
+def test_items_that_are_no_objects_keep_their_rows(spark):
+    from reelframe.operators.nested import flatten_nested, infer_item_type
+
+    items = spark.createDataFrame([(1, '{"a": {"b": 1}, "c": "x"}'), (2, "[1, 2]"), (3, '{"a": '), (4, None)], "n int, item string")
+    rows = flatten_nested(items, "item", infer_item_type(items, "item"), keep=("n",)).orderBy("n").collect()
+    assert [(r.n, r.a_b, r.c) for r in rows] == [(1, 1, "x"), (2, None, None), (3, None, None), (4, None, None)]
+
+
+def test_exports_with_extra_columns_and_equal_names(spark, tmp_path):
+    from reelframe.sources.exports import read_video_csvs
+
+    extra = ",".join(f"extra{k}" for k in range(20))
+    for folder, video in (("one", "11"), ("two", "22")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "f.csv").write_text(f"{extra},video_id,data_collection_engine\n{',' * 20}{video},api\n")
+    rows = read_video_csvs(spark, f"{tmp_path}/*/f.csv").collect()
+    assert sorted((r.video_id, r.data_collection_engine, r.line_no) for r in rows) == [("11", "api", 1), ("22", "api", 1)]
+
+
+def test_negated_tag_condition_keeps_rows_with_a_null_tag(spark):
+    from reelframe.operators.research import Condition, Query
+
+    rows = spark.createDataFrame([(1, ["x", None]), (2, ["food"]), (3, None)], "id int, hashtag_names array<string>")
+    query = Query(not_=(Condition("hashtag_name", "EQ", ("food",)),))
+    assert sorted(r.id for r in rows.where(query.column()).collect()) == [1, 3]

@@ -29,8 +29,7 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_backfill_brute_force(spark, request, which):
     data_dir = request.getfixturevalue(which)
     r = pd.read_parquet(os.path.join(data_dir, "research_videos.parquet")).sort_values(["scraped_at", "create_time"], kind="stable")
-    r = r.drop_duplicates("id")
-    r = r[r.create_time.notna()]
+    r = r[r.create_time.notna()].drop_duplicates("id")
     days = [(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(s))).date() for s in r.create_time]
     end = dt.date(2026, 6, 30)
     exp, total, k = [], 0, 0
