@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelframe.llm.arrow_text import ALNUM_WORDS, distinct, map_columns, portions, runs, words_of
 
 #: Texts of each label to learn from, on average.
-SAMPLE_TEXTS = 5_000
+SAMPLE_TEXTS = 3_000
 #: Rows of the vector table that n-grams are hashed to, as a power of two, and numbers in a vector.
 BUCKET_BITS, SIZE = 20, 8
 #: Lengths of the n-grams; the mark < or > at a word's end counts.
