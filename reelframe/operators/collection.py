@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelframe.functions.text import is_ascii_digits
 from reelframe.operators import feeds as fd
 from reelframe.operators.captures import with_class
-from reelframe.operators.dedup import first_per_key
 
 # Feed endpoint per request kind.
 FEED_ENDPOINT = {"user": "user_videos", "hashtag": "hashtag_videos", "sound": "sound_videos", "comments": "video_comments"}
@@ -101,42 +100,61 @@ def choose_engine(requests: DataFrame, profiles: DataFrame, captures: DataFrame)
     )
 
 
-def latest_run_items(captures: DataFrame, count: int | None = None) -> DataFrame:
-    """Assembled items of the latest run of every (engine, endpoint, target) feed, pass 0."""
-    items, _ = fd.assemble(captures.where(F.col("pass_no") == 0), count=count)
-    last = items.groupBy("engine", "endpoint", "target").agg(F.max("run_id").alias("run_id"))
-    return items.join(last, ["engine", "endpoint", "target", "run_id"])
+def latest_runs(captures: DataFrame) -> DataFrame:
+    """Captures of the latest run of every (engine, endpoint, target) feed.
+
+    The run is the one that captured last, whether its pages succeeded or
+    not, so an older run never answers for one that failed or found nothing.
+    """
+    feed = ["engine", "endpoint", "target"]
+    last = captures.groupBy(*feed).agg(F.max_by("run_id", F.struct("captured_at", "run_id")).alias("run_id"))
+    return captures.join(last, [*feed, "run_id"], "left_semi")
+
+
+def captures_for(captures: DataFrame, keys: DataFrame) -> DataFrame:
+    """Latest captures of the feeds that ``feed_keys`` names, so nothing else is parsed."""
+    endpoint = F.create_map(*[F.lit(t) for pair in FEED_ENDPOINT.items() for t in pair])[F.col("kind")]
+    wanted = keys.select(endpoint.alias("endpoint"), "engine", F.col("feed_target").alias("target")).distinct()
+    return latest_runs(captures.join(wanted, ["endpoint", "engine", "target"], "left_semi"))
+
+
+def feed_items(captures: DataFrame) -> DataFrame:
+    """Assembled items of requestable feeds; comment feeds hold both of their sort passes."""
+    comments = F.col("endpoint") == FEED_ENDPOINT["comments"]
+    videos, _ = fd.assemble(captures.where(~comments & (F.col("pass_no") == 0)))
+    return videos.unionByName(comment_passes(captures, None))
 
 
 def comment_passes(captures: DataFrame, count: int | None) -> DataFrame:
     """Both sort passes of comment feeds merged: pass 0 first, then new comments of pass 1.
 
     Pass 1 counts a comment as new only if pass 0 did not keep it, and ends
-    at its first page with nothing new.  Unique by comment id, cut at
-    ``count`` per (run, engine, video).
+    at its first page with nothing new.  Unique by comment id, comments
+    without one all kept, cut at ``count`` per (run, engine, video).
     """
     comments = captures.where(F.col("endpoint") == "video_comments")
-    target_keys = ["run_id", "engine", "target"]
+    target_keys = ("run_id", "engine", "target")
     p0, _ = fd.assemble(comments.where(F.col("pass_no") == 0))
     # Pass 0 feeds three branches below; cut its lineage once.
     p0 = p0.checkpoint(eager=True)
-    p1, _ = fd.assemble(
-        comments.where(F.col("pass_no") == 1), known=p0.select(*target_keys, "item_id"), known_keys=target_keys
-    )
+    p1, _ = fd.assemble(comments.where(F.col("pass_no") == 1), known=p0, known_keys=target_keys)
     n0 = p0.groupBy(*target_keys).agg(F.max("feed_rank").alias("_n0"))
-    p1 = p1.join(n0, target_keys, "left").withColumn("feed_rank", (F.coalesce("_n0", F.lit(0)) + F.col("feed_rank")).cast("int")).drop("_n0")
-    both = p0.unionByName(p1)
-    # The page engine's feeds may list a comment again; its first place counts.
-    listed = both.where(F.col("engine") == "dom")
-    both = both.where(F.col("engine") != "dom").unionByName(
-        first_per_key(listed, [*target_keys, "item_id"], ["feed_rank"], keep_null_keys=True)
-    )
-    if count is not None:
-        both = both.where(F.col("feed_rank") <= count)
-    return both
+    p1 = p1.join(n0, [*target_keys], "left").withColumn("feed_rank", (F.coalesce("_n0", F.lit(0)) + F.col("feed_rank")).cast("int"))
+    both = p0.unionByName(p1.drop("_n0"))
+    return both if count is None else both.where(F.col("feed_rank") <= count)
+
 
+# Items per feed when a request names no count.
+DEFAULT_COUNT = 30
 
-def requested_rows(df: DataFrame, rank_col: str, count_col: str = "requested_count", default: int = 30) -> DataFrame:
+
+def requested_rows(df: DataFrame, rank_col: str, count_col: str = "requested_count", default: int = DEFAULT_COUNT) -> DataFrame:
     """Keep ranks up to the request's count (null gives ``default``, 0 or less keeps all)."""
     n = F.coalesce(F.col(count_col), F.lit(default))
     return df.where((n <= 0) | (F.col(rank_col) <= n))
+
+
+def largest_request(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` with the largest ``requested_count`` (0: all items)."""
+    n = F.coalesce(F.col("requested_count"), F.lit(DEFAULT_COUNT))
+    return requests.groupBy(*keys).agg(F.when(F.min(n) <= 0, F.lit(0)).otherwise(F.max(n)).alias("requested_count"))

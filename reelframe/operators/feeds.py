@@ -6,11 +6,10 @@ the earliest capture wins (later retries are copies).  The walk starts at
 page 0 and ends at the first gap, or after the first page that meets one
 of the feed's stop rules (the stop page still contributes its items).
 
-Windows run over page metadata only: a viral video's comment feed may hold
-a quarter of all pages, but page rows are small.  Items are joined back by
-capture id, and an item's rank is its page's offset (a running sum of item
-counts) plus its position inside the page, so no window ever holds a whole
-feed's items.
+A viral video's comment feed may hold a quarter of all pages, so the walk
+runs on blocks of page numbers and carries totals from block to block.
+Only item ids take part; an item's rank is the number of items on earlier
+pages plus its place in its own page.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from reelframe.operators.captures import ok_pages
 from reelframe.operators.dedup import first_per_key
-from reelframe.operators.ranking import rank_in_groups
 
 FEED = ["run_id", "engine", "endpoint", "target", "parent_id", "pass_no"]
 COMMENT_ENDPOINTS = ("video_comments", "comment_replies")
@@ -67,14 +65,20 @@ def search_post_list(body: Column) -> Column:
 
 def _parsed(df: DataFrame) -> DataFrame:
     """Add the page's items (raw object texts), more-flag and returned cursor."""
-    top = F.from_json(
+    # Columns of their own, so that each text is parsed once whatever number of rules reads it.
+    names = df.columns
+    df = df.withColumn("_top", F.from_json(
         F.col("body"),
         "itemList array<string>, comments array<string>, user_list array<string>, data string, "
         "hasMore string, has_more string, cursor string",
-    )
+    ))
+    df = df.withColumn("_data", F.from_json(
+        F.col("_top.data"),
+        "videos array<string>, comments array<string>, challenge_list array<string>, "
+        "hasMore string, has_more string, cursor string",
+    ))
+    top, d = F.col("_top"), F.col("_data")
     data = top["data"]
-    d = F.from_json(data, "videos array<string>, comments array<string>, challenge_list array<string>, "
-                          "hasMore string, has_more string, cursor string")
     data_list = F.when(F.startswith(F.ltrim(data), F.lit("[")), F.from_json(data, "array<string>"))
     eng, ep = F.col("engine"), F.col("endpoint")
     mirror = eng == "tikwm"
@@ -95,142 +99,95 @@ def _parsed(df: DataFrame) -> DataFrame:
         .otherwise(_truthy(top["hasMore"]))
     )
     cursor = F.when(mirror, d["cursor"]).otherwise(top["cursor"])
-    return df.withColumns({"_items": _objects(items), "more": more, "cursor": cursor})
+    return df.select(*names, _objects(items).alias("_items"), more.alias("more"), cursor.alias("cursor"))
 
 
 def item_key(item: Column) -> Column:
-    """Identity of a feed item, by feed kind."""
+    """Identity of a feed item, by feed kind; null when the item has none."""
     eng, ep = F.col("engine"), F.col("endpoint")
 
     def g(path):
-        return F.get_json_object(item, path)
+        return _truthy_text(F.get_json_object(item, path))
 
     return (
         F.when((eng == "tikwm") & ep.isin(*COMMENT_ENDPOINTS), F.coalesce(g("$.id"), g("$.cid")))
         .when(ep.isin(*COMMENT_ENDPOINTS) | (eng == "dom"), g("$.cid"))
         .when(ep == "search_users", g("$.user_info.secUid"))
-        .when(eng == "tikwm", F.coalesce(_truthy_text(g("$.video_id")), g("$.id")))
-        .otherwise(g("$.id"))
+        .when(eng == "tikwm", F.coalesce(g("$.video_id"), g("$.id")))
+        .otherwise(F.get_json_object(item, "$.id"))
     )
 
 
-def _dedups(eng: Column, ep: Column) -> Column:
-    return ep.isin(*COMMENT_ENDPOINTS) & eng.isin("api", "tikwm") | ((eng == "tikwm") & (ep == "trending"))
-
-
-def parsed_pages(captures: DataFrame, feed: list[str] = FEED) -> DataFrame:
-    """Successful pages with items, more-flag and cursor, bodies dropped.
+def feed_pages(captures: DataFrame, feed: list[str] = FEED) -> DataFrame:
+    """Successful pages, one capture per page number, with the ids of their items but no bodies.
 
-    Bodies are parsed once here and the result is checkpointed to the
-    shared checkpoint folder, so page metadata and page items, which both
-    derive from it, never parse a body a second time.
+    ``_feed`` holds the feed's columns as one struct: structs with equal
+    parts are equal even where a part is null, so plain joins work on it.
+    Bodies are parsed once; the narrow result is checkpointed to the shared
+    folder because the walk reads it several times.
     """
-    keep = list(dict.fromkeys([*feed, "engine", "endpoint", "seq", "captured_at", "capture_id", "request_cursor"]))
-    # Failed pages are dropped and bodies reduced to their item lists before copies are removed.
-    pages = _parsed(ok_pages(captures)).select(*keep, "more", "cursor", "_items").dropDuplicates(["capture_id"])
-    return pages.checkpoint(eager=True)
-
-
-def feed_pages(captures: DataFrame, feed: list[str] = FEED) -> tuple[DataFrame, DataFrame]:
-    """(page metadata, page items) of the successful pages, one capture per page number."""
-    pages = parsed_pages(captures, feed)
-    meta = pages.select(
-        *feed, "seq", "captured_at", "capture_id", "request_cursor", "more", "cursor", F.size("_items").alias("n_items")
+    pages = _parsed(ok_pages(captures)).where(F.col("seq") >= 0).select(
+        F.struct(*feed).alias("_feed"), "engine", "endpoint", "seq", "captured_at", "capture_id", "request_cursor",
+        "more", "cursor", F.transform("_items", item_key).alias("_ids"),
     )
-    meta = first_per_key(meta, [*feed, "seq"], ["captured_at", "capture_id"])
-    items = pages.select("capture_id", "engine", "endpoint", F.posexplode("_items").alias("pos", "item"))
-    items = items.withColumn("item_id", item_key(F.col("item"))).drop("engine", "endpoint")
-    return meta, items
+    return first_per_key(pages, ["_feed", "seq"], ["captured_at", "capture_id"]).checkpoint(eager=True)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal (most feeds have a null parent_id)."""
-    renamed = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col("_r_" + k)) for k in keys]
-    return left.join(renamed, cond, how).drop(*["_r_" + k for k in keys])
+# Page numbers per block when totals are carried along a feed.
+BLOCK_PAGES = 4096
 
 
-# Largest number of pages per feed for which a window over a whole feed's
-# page metadata (small rows, no bodies) is run in one task.  Beyond it the
-# walk switches to joins and aggregates that spread one feed over many tasks.
-WINDOW_PAGES_LIMIT = 2_000_000
+def carried(pages: DataFrame, sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None) -> DataFrame:
+    """Add totals over each feed's earlier pages: a sum (0 at first) or a maximum (null at first) per named value.
 
+    Every feed is cut into blocks of page numbers.  A window inside each
+    block and one over the small table of block totals give the result, so
+    no task ever holds the pages of a whole feed.
+    """
+    named = [(n, v, F.sum) for n, v in (sums or {}).items()] + [(n, v, F.max) for n, v in (maxes or {}).items()]
+    blocked = pages.withColumn("_block", F.floor(F.col("seq") / F.lit(BLOCK_PAGES)))
+    totals = blocked.groupBy("_feed", "_block").agg(*[agg(v).alias(f"_of_{n}") for n, v, agg in named])
+    earlier = Window.partitionBy("_feed").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_feed", "_block", *[agg(f"_of_{n}").over(earlier).alias(f"_to_{n}") for n, _, agg in named])
+    inside = Window.partitionBy("_feed", "_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
 
-def pages_fit_one_task(meta: DataFrame, feed: list[str], limit: int = WINDOW_PAGES_LIMIT) -> bool:
-    """Size check: does the largest feed hold at most ``limit`` pages?"""
-    largest = meta.groupBy(*feed).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return largest is None or largest <= limit
+    def total(name: str, value: Column, agg) -> Column:
+        start, here = F.col(f"_to_{name}"), agg(value).over(inside)
+        if agg is F.max:
+            return F.greatest(start, here)
+        return F.coalesce(start, F.lit(0)) + F.coalesce(here, F.lit(0))
 
+    joined = blocked.join(totals, ["_feed", "_block"])
+    return joined.select(*pages.columns, *[total(n, v, agg).alias(n) for n, v, agg in named])
 
-def contiguous(meta: DataFrame, feed: list[str], small: bool = False) -> DataFrame:
-    """Pages 0, 1, 2, ... up to the first missing page number.
 
-    With ``small`` feeds a row number per feed finds the gap.  Otherwise the
-    first gap of each feed is the smallest candidate (0, or a present page
-    number plus one) that is not present: an anti join and a minimum, so a
-    feed holding a quarter of all pages is spread over many tasks.
-    """
-    if small:
-        w = Window.partitionBy(*feed).orderBy("seq")
-        return meta.withColumn("_rn", F.row_number().over(w)).where(F.col("seq") == F.col("_rn") - 1).drop("_rn")
-    present = meta.select(*feed, "seq").where(F.col("seq") >= 0)
-    starts = present.select(*feed).distinct().withColumn("seq", F.lit(0).cast("bigint"))
-    after = present.select(*feed, (F.col("seq") + 1).alias("seq"))
-    gaps = join_on(starts.unionByName(after), present, [*feed, "seq"], "left_anti")
-    first_gap = gaps.groupBy(*feed).agg(F.min("seq").alias("_gap"))
-    return join_on(meta, first_gap, feed).where((F.col("seq") >= 0) & (F.col("seq") < F.col("_gap"))).drop("_gap")
-
-
-def stop_at_first(pages: DataFrame, feed: list[str], stops: Column, small: bool = False) -> DataFrame:
-    """Pages up to and including the first page (by seq) where ``stops`` holds."""
-    if small:
-        first_stop = F.min(F.when(stops, F.col("seq"))).over(Window.partitionBy(*feed))
-        staged = pages.withColumn("_stop", first_stop)
-        return staged.where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop"))).drop("_stop")
-    first = pages.where(stops).groupBy(*feed).agg(F.min("seq").alias("_stop"))
-    kept = join_on(pages, first, feed, "left")
-    return kept.where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop"))).drop("_stop")
-
-
-# Pages per block when running sums are built from block sums.
-OFFSET_BLOCK = 4096
-
-
-def running_offset(pages: DataFrame, feed: list[str], contrib: str, order: str = "seq", small: bool = False) -> DataFrame:
-    """Add ``_offset``: the sum of ``contrib`` over the feed's earlier pages.
-
-    For large feeds, sums of blocks of pages give each block's start and a
-    window per block adds the pages before each row inside it, so no window
-    spans a whole feed.
+def _first_places(pages: DataFrame, known: DataFrame | None = None, known_keys: tuple = ()) -> DataFrame:
+    """Per page (``_feed``, ``seq``), the positions ``_new`` of items seen for the first time in their feed.
+
+    Comments without an id can't repeat, so each is new; trending videos
+    without one are left out.
     """
-    if small:
-        before = Window.partitionBy(*feed).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return pages.withColumn("_offset", F.coalesce(F.sum(contrib).over(before), F.lit(0)).cast("bigint"))
-    staged = pages.withColumn("_blk", F.floor(F.col(order) / F.lit(OFFSET_BLOCK)))
-    sums = staged.groupBy(*feed, "_blk").agg(F.sum(contrib).alias("_bsum"))
-    before_blocks = Window.partitionBy(*feed).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(*feed, "_blk", F.coalesce(F.sum("_bsum").over(before_blocks), F.lit(0)).alias("_boff"))
-    inside = Window.partitionBy(*feed, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_inner", F.coalesce(F.sum(contrib).over(inside), F.lit(0)))
-    out = join_on(staged, sums, [*feed, "_blk"])
-    return out.withColumn("_offset", (F.col("_boff") + F.col("_inner")).cast("bigint")).drop("_blk", "_boff", "_inner")
-
-
-def trailing_idle(pages: DataFrame, feed: list[str], flag: str, span: int, order: str = "seq", small: bool = False) -> DataFrame:
-    """Add ``_idle_run``: how many of this page and the ``span - 1`` pages before it (by ``order``,
-    consecutive numbers) have ``flag`` set; null when fewer than ``span`` pages precede."""
-    if small:
-        w = Window.partitionBy(*feed).orderBy(order).rowsBetween(1 - span, 0)
-        run = F.sum(F.col(flag).cast("int")).over(w)
-        return pages.withColumn("_idle_run", F.when(F.count(F.lit(1)).over(w) >= span, run))
-    base = pages.select(*feed, order, F.col(flag).cast("int").alias("_f0"))
-    out = join_on(pages, base, [*feed, order])
-    total = F.col("_f0")
-    for k in range(1, span):
-        shifted = base.select(*feed, (F.col(order) + k).alias(order), F.col("_f0").alias(f"_f{k}"))
-        out = join_on(out, shifted, [*feed, order], "left")
-        total = total + F.col(f"_f{k}")
-    return out.withColumn("_idle_run", total).drop(*[f"_f{k}" for k in range(span)])
+    listed = pages.select("_feed", "endpoint", "seq", F.posexplode("_ids").alias("pos", "item_id"))
+    listed = listed.where(F.col("item_id").isNotNull() | (F.col("endpoint") != "trending"))
+    if known is not None:
+        listed = listed.select("*", *[F.col("_feed")[k].alias(k) for k in known_keys])
+        listed = listed.join(known.select(*known_keys, "item_id"), [*known_keys, "item_id"], "left_anti")
+    firsts = first_per_key(
+        listed.select("_feed", "item_id", "seq", "pos"), ["_feed", "item_id"], ["seq", "pos"], keep_null_keys=True
+    )
+    return firsts.groupBy("_feed", "seq").agg(F.collect_list("pos").alias("_new"))
+
+
+def _ranked_items(pages: DataFrame, limit: int | None) -> DataFrame:
+    """Items of walked pages with their place in the feed: the page's offset plus the place in the page."""
+    if limit is not None:
+        pages = pages.where(F.col("_offset") < limit)
+    listed = pages.select("_feed.*", "seq", "capture_id", "_offset", F.posexplode("_entries").alias("_i", "_e"))
+    rank = (F.col("_offset") + F.col("_i") + 1).cast("int")
+    out = listed.select(
+        *listed.columns[:-3], F.col("_e.pos").alias("pos"), rank.alias("feed_rank"), F.col("_e.item_id").alias("item_id")
+    )
+    return out if limit is None else out.where(F.col("feed_rank") <= limit)
 
 
 def _int_or_zero(c: Column) -> Column:
@@ -249,135 +206,110 @@ def _cursor_rule(eng: Column, ep: Column) -> Column:
     )
 
 
+def _cursor_stop(eng: Column, ep: Column) -> Column:
+    """True when the returned cursor leads nowhere new; ``_first_use`` is the first page that was asked for with it."""
+    rule = _cursor_rule(eng, ep)
+    cur, req = F.col("cursor"), F.col("request_cursor")
+    is_int = F.coalesce(cur.rlike(r"^-?[0-9]+$"), F.lit(False))
+    blank = cur.isNull() | (F.trim(cur) == "")
+    seen = F.coalesce(F.col("_first_use") <= F.col("seq"), F.lit(False))
+    zero_seen = F.coalesce(ep.isin(*COMMENT_ENDPOINTS) & (cur == "0"), F.lit(False))
+    unchanged = F.coalesce(cur == req, F.lit(False))
+    return (
+        F.when(rule == "int_unchanged_seen", ~is_int | unchanged | seen)
+        .when(rule == "int_seen", ~is_int | seen | zero_seen)
+        .when(rule == "int_unchanged", ~is_int | unchanged)
+        .when(rule == "unchanged", _int_or_zero(cur) == _int_or_zero(req))
+        .when(rule == "blank_seen", blank | seen | zero_seen)
+        .otherwise(F.lit(False))
+    )
+
+
 def assemble(
     captures: DataFrame,
     feed: list[str] = FEED,
     count: int | None = None,
     known: DataFrame | None = None,
-    known_keys: list[str] | None = None,
-    force_small: bool | None = None,
+    known_keys: tuple = (),
 ) -> tuple[DataFrame, DataFrame]:
     """(items, endings): ranked items of every feed and why each feed ended.
 
     ``known`` lists items (``known_keys`` plus ``item_id``) that count as
     already seen, as the rows kept from an earlier pass over the same target.
-    ``force_small`` overrides the size check that picks windows (feeds that
-    fit one task) or the distributed walk.
-    """
-    meta, items = feed_pages(captures, feed)
-    small = pages_fit_one_task(meta, feed) if force_small is None else force_small
-
-    def cut(df: DataFrame) -> DataFrame:
-        # The distributed walk references page metadata from many joins; a
-        # checkpoint keeps each plan shallow.  Windows need none.
-        return df if small else df.checkpoint(eager=True)
+    ``count`` cuts every feed at that many items.
 
-    walked = cut(contiguous(meta, feed, small))
+    A feed that ends by no rule of its own is incomplete when a further page
+    was tried, and has reached its count when none was.  Feeds without any
+    successful page have an ending too, with no pages.  Items carry no text;
+    ``with_item_text`` adds it.
+    """
+    pages = feed_pages(captures, feed)
     eng, ep = F.col("engine"), F.col("endpoint")
+    trending_mirror = (eng == "tikwm") & (ep == "trending")
+    unique = ep.isin(*COMMENT_ENDPOINTS) | trending_mirror
 
-    # New items per page for feeds that deduplicate (first occurrence in walk order).
-    in_walk = items.join(walked.select("capture_id", *feed, "seq"), "capture_id")
-    if known is not None:
-        in_walk = in_walk.join(known.select(*known_keys, "item_id"), [*known_keys, "item_id"], "left_anti")
-    firsts = first_per_key(
-        in_walk.where(F.col("item_id").isNotNull()).select(*feed, "item_id", "seq", "pos", "capture_id"),
-        [*feed, "item_id"],
-        ["seq", "pos"],
-    )
-    firsts = cut(firsts)
-    new_per_page = firsts.groupBy("capture_id").agg(F.count(F.lit(1)).alias("n_new"))
-    walked = walked.join(new_per_page, "capture_id", "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
+    pages = pages.join(_first_places(pages.where(unique), known, known_keys), ["_feed", "seq"], "left")
+    entries = F.transform("_ids", lambda e, i: F.struct(i.alias("pos"), e.alias("item_id")))
+    new_entries = F.filter(entries, lambda e: F.coalesce(F.array_contains("_new", e["pos"]), F.lit(False)))
+    pages = pages.withColumn("_entries", F.when(unique, new_entries).otherwise(entries))
+    n_kept = F.size("_entries")
 
-    # Cursor seen: it was already sent as a request cursor on this or an earlier page.
-    used = walked.where(F.col("request_cursor").isNotNull()).groupBy(*feed, F.col("request_cursor").alias("_c")).agg(
+    used = pages.where(F.col("request_cursor").isNotNull()).groupBy("_feed", F.col("request_cursor").alias("cursor")).agg(
         F.min("seq").alias("_first_use")
     )
-    walked = walked.join(
-        used,
-        [walked[c].eqNullSafe(used[c]) for c in feed] + [walked["cursor"] == used["_c"]],
-        "left",
-    ).select(walked["*"], used["_first_use"])
-    rule = _cursor_rule(eng, ep)
-    cur, req = F.col("cursor"), F.col("request_cursor")
-    is_int = F.coalesce(cur.rlike(r"^-?[0-9]+$"), F.lit(False))
-    blank = cur.isNull() | (F.trim(cur) == "")
-    seen = F.col("_first_use").isNotNull() & (F.col("_first_use") <= F.col("seq"))
-    zero_seen = ep.isin(*COMMENT_ENDPOINTS) & (cur == "0")
-    unchanged = F.coalesce(cur == req, F.lit(False))
-    cursor_stop = (
-        F.when(rule == "int_unchanged_seen", ~is_int | unchanged | seen)
-        .when(rule == "int_seen", ~is_int | seen | zero_seen)
-        .when(rule == "int_unchanged", ~is_int | unchanged)
-        .when(rule == "unchanged", _int_or_zero(cur) == _int_or_zero(req))
-        .when(rule == "blank_seen", blank | seen | zero_seen)
-        .otherwise(F.lit(False))
-    )
+    pages = pages.join(used, ["_feed", "cursor"], "left")
 
-    trending_mirror = (eng == "tikwm") & (ep == "trending")
-    walked = trailing_idle(walked.withColumn("_nothing", F.col("n_new") == 0), feed, "_nothing", TRENDING_IDLE_SNAPSHOTS, small=small)
-    idle_run = F.coalesce(F.col("_idle_run"), F.lit(0))
+    walked = carried(pages, {"_before": F.lit(1)}, {"_last_new": F.when(n_kept > 0, F.col("seq"))})
+    walked = walked.where(F.col("seq") == F.col("_before"))
+    idle = (n_kept == 0) & (F.col("seq") - F.coalesce("_last_new", F.lit(-1)) >= TRENDING_IDLE_SNAPSHOTS)
     has_more_flag = ~(((eng == "api") & ep.isin("related_videos", "trending")) | trending_mirror)
     stops_on_empty = ((eng == "api") & (ep == "trending")) | ((eng == "tikwm") & ~ep.isin("video_comments", "trending"))
     reason = (
         F.when(has_more_flag & ~F.col("more"), F.lit(EXHAUSTED))
         .when((eng == "api") & (ep == "related_videos"), F.lit(SINGLE_PAGE))
-        .when(stops_on_empty & (F.col("n_items") == 0), F.lit(EMPTY_PAGE))
-        .when(_dedups(eng, ep) & ~trending_mirror & (F.col("n_new") == 0), F.lit(NOTHING_NEW))
-        .when(trending_mirror & (idle_run >= TRENDING_IDLE_SNAPSHOTS), F.lit(NOTHING_NEW))
-        .when(cursor_stop, F.lit(CURSOR_REPEATED))
+        .when(stops_on_empty & (F.size("_ids") == 0), F.lit(EMPTY_PAGE))
+        .when(ep.isin(*COMMENT_ENDPOINTS) & (eng != "dom") & (n_kept == 0), F.lit(NOTHING_NEW))
+        .when(trending_mirror & idle, F.lit(NOTHING_NEW))
+        .when(_cursor_stop(eng, ep), F.lit(CURSOR_REPEATED))
     )
-    if count is not None:
-        # The web API serves trending in pages of about ten.
-        reason = F.coalesce(
-            reason, F.when((eng == "api") & (ep == "trending") & (F.col("seq") + 1 >= F.lit(-(-count // 10))), F.lit("page_cap"))
-        )
-    walked = cut(walked.withColumn("_reason", reason).drop("_nothing", "_idle_run"))
-    kept = stop_at_first(walked, feed, F.col("_reason").isNotNull(), small)
-    dedup = _dedups(eng, ep)
-    kept = kept.withColumn("_contrib", F.when(dedup, F.col("n_new")).otherwise(F.col("n_items")))
-    kept = cut(running_offset(kept, feed, "_contrib", small=small))
-
-    endings = kept.groupBy(*feed).agg(
+    walked = walked.withColumn("_reason", reason)
+    kept = carried(walked, {"_offset": n_kept, "_stops": F.col("_reason").isNotNull().cast("int")}).where(F.col("_stops") == 0)
+
+    ends = kept.groupBy("_feed").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum("_contrib").alias("items"),
-        F.max_by("_reason", "seq").alias("_last_reason"),
+        F.sum(n_kept).alias("items"),
+        F.max("seq").alias("_last"),
+        F.max_by("_reason", "seq").alias("_reason"),
     )
-    total = F.col("items")
-    end_reason = F.coalesce(F.col("_last_reason"), F.lit(INCOMPLETE))
+    tried = captures.groupBy(F.struct(*feed).alias("_feed")).agg(F.max("seq").alias("_tried"))
+    more_tried = F.col("_last").isNull() | (F.col("_tried") > F.col("_last"))
+    end_reason = F.coalesce("_reason", F.when(more_tried, F.lit(INCOMPLETE)).otherwise(F.lit(COUNT_REACHED)))
+    total = F.coalesce("items", F.lit(0))
     if count is not None:
         end_reason = F.when(total >= count, F.lit(COUNT_REACHED)).otherwise(end_reason)
-        endings = endings.withColumn("items", F.least(total, F.lit(count)))
-    endings = endings.withColumn("end_reason", end_reason).drop("_last_reason")
+        total = F.least(total, F.lit(count))
+    endings = tried.join(ends, "_feed", "left").select(
+        "_feed.*", F.coalesce("pages", F.lit(0)).alias("pages"), total.alias("items"), end_reason.alias("end_reason")
+    )
+    return _ranked_items(kept, count), endings
 
-    page_cols = kept.select("capture_id", *feed, "seq", "_offset", F.when(dedup, True).otherwise(False).alias("_dedup"))
-    if count is not None:
-        page_cols = page_cols.where(F.col("_offset") < count)
-    joined = items.join(page_cols, "capture_id")
-    first_ids = firsts.select("capture_id", "pos", F.lit(True).alias("_is_first"))
-    joined = joined.join(first_ids, ["capture_id", "pos"], "left")
-    joined = joined.where(~F.col("_dedup") | F.col("_is_first").isNotNull())
-    # Pages hold at most a few dozen items, so ranking inside a page is cheap.
-    in_page = Window.partitionBy("capture_id").orderBy("pos")
-    ranked = joined.withColumn("feed_rank", (F.col("_offset") + F.row_number().over(in_page)).cast("int"))
-    if count is not None:
-        ranked = ranked.where(F.col("feed_rank") <= count)
-    out = ranked.select(*feed, "seq", "pos", "feed_rank", "item_id", "item", "capture_id")
-    return out, endings
 
+def with_item_text(items: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add ``item``, the JSON text of assembled items, read from the pages they came from."""
+    pages = captures.join(items.select("capture_id").distinct(), "capture_id", "left_semi")
+    texts = _parsed(pages).select("capture_id", "_items").dropDuplicates(["capture_id"])
+    return items.join(texts.select("capture_id", F.posexplode("_items").alias("pos", "item")), ["capture_id", "pos"])
 
-def simple_item_feed(captures: DataFrame, engine: str, endpoint: str, max_rank: int, force_small: bool | None = None) -> DataFrame:
+
+def simple_item_feed(captures: DataFrame, engine: str, endpoint: str, max_rank: int) -> DataFrame:
     """Items of paged feeds that stop after the first page whose more-flag is not true."""
     caps = captures.where((F.col("engine") == engine) & (F.col("endpoint") == endpoint))
-    feed = ["run_id", "target"]
-    meta, items = feed_pages(caps, feed)
-    small = pages_fit_one_task(meta, feed) if force_small is None else force_small
-    walked = contiguous(meta, feed, small)
-    walked = walked if small else walked.checkpoint(eager=True)
-    kept = stop_at_first(walked, feed, ~F.col("more"), small)
-    kept = running_offset(kept, feed, "n_items", small=small).where(F.col("_offset") < max_rank)
-    joined = items.join(kept.select("capture_id", *feed, "_offset"), "capture_id")
-    ranked = joined.withColumn("feed_rank", (F.col("_offset") + F.col("pos") + 1).cast("int")).where(F.col("feed_rank") <= max_rank)
-    return ranked.select(*feed, "feed_rank", F.get_json_object("item", "$.id").alias("video_id"))
+    pages = feed_pages(caps, ["run_id", "target"]).withColumn(
+        "_entries", F.transform("_ids", lambda e, i: F.struct(i.alias("pos"), e.alias("item_id")))
+    )
+    walked = carried(pages, {"_before": F.lit(1), "_offset": F.size("_ids"), "_stops": (~F.col("more")).cast("int")})
+    kept = walked.where((F.col("seq") == F.col("_before")) & (F.col("_stops") == 0))
+    return _ranked_items(kept, max_rank).select("run_id", "target", "feed_rank", F.col("item_id").alias("video_id"))
 
 
 def related_edges(captures: DataFrame, max_rank: int = 16) -> DataFrame:
@@ -391,32 +323,26 @@ def related_edges(captures: DataFrame, max_rank: int = 16) -> DataFrame:
     ).where(F.col("rank") <= max_rank)
 
 
-def trending_feed(
-    captures: DataFrame, max_ids: int = 30, idle: int = TRENDING_IDLE_SNAPSHOTS, force_small: bool | None = None
-) -> DataFrame:
-    """Mirror trending snapshots combined per region in first-seen order."""
+def trending_feed(captures: DataFrame, max_ids: int = 30, idle: int = TRENDING_IDLE_SNAPSHOTS) -> DataFrame:
+    """Mirror trending snapshots combined per region in first-seen order.
+
+    Snapshots are walked in page order whatever the gaps, and end after
+    ``idle`` snapshots in a row without a new video.
+    """
     caps = captures.where((F.col("engine") == "tikwm") & (F.col("endpoint") == "trending"))
-    feed = ["run_id", "target"]
-    meta, items = feed_pages(caps, feed)
-    items = items.where(F.col("item_id").isNotNull() & (F.col("item_id") != ""))
-    located = items.join(meta.select("capture_id", *feed, "seq"), "capture_id")
-    firsts = first_per_key(located.select(*feed, "item_id", "seq", "pos"), [*feed, "item_id"], ["seq", "pos"])
-    new_counts = firsts.groupBy(*feed, "seq").agg(F.count(F.lit(1)).alias("n_new"))
-    snaps = meta.select(*feed, "seq").join(new_counts, [*feed, "seq"], "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
-    small = pages_fit_one_task(meta, feed) if force_small is None else force_small
-    # Snapshots are walked in seq order whatever the gaps: number them 1, 2, 3, ... first.
-    if small:
-        snaps = snaps.withColumn("_ord", F.row_number().over(Window.partitionBy(*feed).orderBy("seq")))
-    else:
-        blocks = [(F.floor(F.col("seq") / F.lit(OFFSET_BLOCK)), "asc")]
-        snaps = rank_in_groups(snaps, feed, blocks, [F.col("seq").asc()], rank_col="_ord").checkpoint(eager=True)
-    snaps = trailing_idle(snaps.withColumn("_nothing", F.col("n_new") == 0), feed, "_nothing", idle, order="_ord", small=small)
-    stop = snaps.where(F.col("_idle_run") >= idle).groupBy(*feed).agg(F.min("seq").alias("_stop"))
-    kept = firsts.join(stop, feed, "left").where(F.col("_stop").isNull() | (F.col("seq") <= F.col("_stop")))
+    pages = feed_pages(caps, ["run_id", "target"])
+    snaps = pages.join(_first_places(pages), ["_feed", "seq"], "left")
+    snaps = carried(snaps, {"_nth": F.lit(1)})
+    snaps = carried(snaps, maxes={"_last_new": F.when(F.col("_new").isNotNull(), F.col("_nth"))})
+    ends = F.col("_new").isNull() & (F.col("_nth") - F.coalesce("_last_new", F.lit(-1)) >= idle)
+    snaps = carried(snaps, {"_stops": ends.cast("int")}).where(F.col("_stops") == 0)
+    found = snaps.select("_feed.*", "seq", "_ids", F.explode("_new").alias("pos"))
     # At most max_ids rows per feed survive the window group limit before the shuffle.
-    w = Window.partitionBy(*feed).orderBy("seq", "pos")
-    ranked = kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_ids)
-    return ranked.select("run_id", F.col("target").alias("region"), F.col("rank").cast("int"), F.col("item_id").alias("video_id"))
+    w = Window.partitionBy("run_id", "target").orderBy("seq", "pos")
+    ranked = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_ids)
+    return ranked.select(
+        "run_id", F.col("target").alias("region"), F.col("rank").cast("int"), F.get("_ids", F.col("pos")).alias("video_id")
+    )
 
 
 ENGINE_PRIORITY = {"api": 0, "tikwm": 1, "dom": 2}

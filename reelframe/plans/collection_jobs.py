@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions import targets as tg
@@ -14,7 +14,6 @@ from reelframe.operators import tables as tb
 from reelframe.operators import targets as tgo
 from reelframe.operators.captures import adapt_mirror_post, entity_profiles, flatten_post
 from reelframe.operators.comments import first_comments
-from reelframe.operators.dedup import first_per_key
 from reelframe.operators.pages import extract_posts
 from reelframe.operators.ranking import rank_in_groups
 from reelframe.operators.video_stats import newest_first, newest_first_blocks
@@ -51,8 +50,9 @@ def hashtag_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     caps = _read(spark, data_dir, "captures")
     req = _hashtag_requests(spark, data_dir)
     profiles = entity_profiles(caps)
-    chosen = col.choose_engine(req, profiles, caps).where(F.col("status") == col.OK)
-    items = col.latest_run_items(caps.where(F.col("endpoint") == "hashtag_videos"))
+    latest = col.captures_for(caps, col.feed_keys(req, profiles))
+    chosen = col.choose_engine(req, profiles, latest).where(F.col("status") == col.OK)
+    items, _ = fd.assemble(latest.where(F.col("pass_no") == 0))
     items = items.select("engine", F.col("target").alias("feed_target"), "feed_rank", F.col("item_id").alias("video_id"))
     out = req.join(chosen, "request_id").join(items, ["engine", "feed_target"])
     out = col.requested_rows(out, "feed_rank")
@@ -61,146 +61,130 @@ def hashtag_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_up_hashtag_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtag feeds whose collection failed, topped up with video-search results.
-
-    A web-API hashtag feed failed when its captures hold no successful page,
-    or when its walk stopped at a page that never succeeded (incomplete).
-    Its items, if any, come first; then the items of the archived search for
-    '#tag', or for 'tag' when there is none, with ranks continuing.  Feeds
-    that ended normally are returned as they are.  Everything is cut at the
-    requested count; nothing is deduplicated.
+    """Hashtag feeds whose latest collection failed, topped up with video-search results.
+
+    A web-API hashtag feed failed when its walk stopped at a page that was
+    tried but never succeeded, the first page included.  Its items, if any,
+    come first; then the items of the archived search for '#tag', or for
+    'tag' when there is none, with ranks continuing.  Feeds that ended
+    normally are returned as they are.  Everything is cut at the requested
+    count; nothing is deduplicated.
     """
     caps = _read(spark, data_dir, "captures")
     req = _hashtag_requests(spark, data_dir)
-    keys = col.feed_keys(req, entity_profiles(caps)).where(F.col("engine") == "api").select("request_id", "feed_target")
-    tried = (
-        caps.where((F.col("engine") == "api") & (F.col("endpoint") == "hashtag_videos"))
-        .select(F.col("target").alias("feed_target"))
-        .distinct()
-        .withColumn("_tried", F.lit(True))
+    keys = col.feed_keys(req, entity_profiles(caps)).where(F.col("engine") == "api")
+    # Results for '#tag' are preferred to those for the bare tag.
+    terms = req.select(
+        "request_id",
+        F.posexplode(F.array(F.concat(F.lit("#"), F.col("target")), F.col("target"))).alias("_p", "term"),
     )
-    wanted = caps.where((F.col("engine") == "api") & F.col("endpoint").isin("hashtag_videos", "search_videos"))
+    searches = caps.where((F.col("engine") == "api") & (F.col("endpoint") == "search_videos"))
+    searches = searches.join(terms.select(F.col("term").alias("target")).distinct(), "target", "left_semi")
+    wanted = col.captures_for(caps, keys).unionByName(col.latest_runs(searches))
     items, endings = fd.assemble(wanted.where(F.col("pass_no") == 0))
-    last = items.groupBy("endpoint", "target").agg(F.max("run_id").alias("run_id"))
-    items = items.join(last, ["endpoint", "target", "run_id"]).select("endpoint", "target", "feed_rank", "item_id").checkpoint(eager=True)
-    ends = endings.join(last, ["endpoint", "target", "run_id"]).where(F.col("endpoint") == "hashtag_videos").select(
-        F.col("target").alias("feed_target"), "end_reason"
-    )
-    state = req.join(keys, "request_id", "left").join(tried, "feed_target", "left").join(ends, "feed_target", "left")
-    failed = (F.col("end_reason") == fd.INCOMPLETE) | (F.col("end_reason").isNull() & F.coalesce(F.col("_tried"), F.lit(False)))
-    state = state.withColumn("_failed", F.coalesce(failed, F.lit(False)))
-
-    feed_items = items.where(F.col("endpoint") == "hashtag_videos").select(
-        F.col("target").alias("feed_target"), "feed_rank", F.col("item_id").alias("video_id")
+    items = items.select("endpoint", "target", "feed_rank", F.col("item_id").alias("video_id")).checkpoint(eager=True)
+    feeds = req.join(keys.select("request_id", "feed_target"), "request_id")
+
+    from_feed = feeds.join(
+        items.where(F.col("endpoint") == "hashtag_videos").withColumnRenamed("target", "feed_target"), "feed_target"
+    ).select("request_id", "target", "requested_count", F.lit("feed").alias("source"), "feed_rank", "video_id")
+    failed = endings.where((F.col("endpoint") == "hashtag_videos") & (F.col("end_reason") == fd.INCOMPLETE)).select(
+        F.col("target").alias("feed_target"), F.col("items").alias("_held")
     )
-    from_feed = state.join(feed_items, "feed_target").select(
-        "request_id", "target", "requested_count", F.lit("feed").alias("source"), "feed_rank", "video_id"
+    hits = feeds.join(failed, "feed_target").join(terms, "request_id").join(
+        items.where(F.col("endpoint") == "search_videos").withColumnRenamed("target", "term"), "term"
     )
-    held = from_feed.groupBy("request_id").agg(F.max("feed_rank").alias("_held"))
-    search = items.where(F.col("endpoint") == "search_videos").select(
-        F.col("target").alias("term"), "feed_rank", F.col("item_id").alias("video_id")
-    )
-    cand = state.where(F.col("_failed")).select(
-        "request_id",
-        "target",
-        "requested_count",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("_p"), F.concat(F.lit("#"), F.col("target")).alias("term")),
-                F.struct(F.lit(1).alias("_p"), F.col("target").alias("term")),
-            )
-        ).alias("c"),
-    ).select("request_id", "target", "requested_count", "c._p", "c.term")
-    hits = cand.join(search, "term")
-    # Prefer results for '#tag'; fall back to the bare tag when there are none.
-    best = hits.groupBy("request_id").agg(F.min("_p").alias("_best"))
-    topped = hits.join(best, "request_id").where(F.col("_p") == F.col("_best")).join(held, "request_id", "left")
-    topped = topped.select(
+    best = hits.groupBy("request_id").agg(F.min("_p").alias("_p"))
+    topped = hits.join(best, ["request_id", "_p"]).select(
         "request_id",
         "target",
         "requested_count",
         F.lit("search").alias("source"),
-        (F.coalesce(F.col("_held"), F.lit(0)) + F.col("feed_rank")).cast("int").alias("feed_rank"),
+        (F.col("_held") + F.col("feed_rank")).cast("int").alias("feed_rank"),
         "video_id",
     )
     out = col.requested_rows(from_feed.unionByName(topped), "feed_rank")
     return out.select("request_id", F.col("target").alias("hashtag"), "source", F.col("feed_rank").alias("rank"), "video_id")
 
 
-def _feed_items(caps: DataFrame) -> DataFrame:
-    """Assembled items of the latest run of every requestable feed."""
-    return col.latest_run_items(caps.where(F.col("endpoint").isin(*col.FEED_ENDPOINT.values())))
-
+def _collected(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(report, items, captures) of a batch collection: only feeds of unfinished requests are read.
 
-def _report(spark: SparkSession, data_dir: str, items: DataFrame | None = None) -> DataFrame:
+    The report has one row per request with its status, row count and output
+    name; items are the assembled feeds it draws on, without their text.
+    """
     caps = _read(spark, data_dir, "captures")
     targets = _read(spark, data_dir, "targets").where(F.col("kind").isin(*col.FEED_ENDPOINT))
     resolved = tgo.resolve_targets(targets, BASE_URL).join(targets.select("request_id", "requested_count"), "request_id")
     resolved = resolved.where(F.col("target").isNotNull() & (F.col("target") != ""))
-    stem = F.lit(None).cast("string")
-    for k, s in tgo.STEMS.items():
-        stem = F.when(F.col("kind") == k, F.lit(s)).otherwise(stem)
-    resolved = resolved.withColumn("stem", stem)
+    by_kind = F.create_map(*[F.lit(t) for pair in tgo.STEMS.items() for t in pair])
+    resolved = resolved.withColumn("_name", F.concat_ws("_", by_kind[F.col("kind")], F.col("target_key")))
+
     stored = _read(spark, data_dir, "stored_files").where(F.col("kind") == "table")
-    done = tgo.finished_outputs(stored).join(
-        stored.select(
-            F.regexp_extract("path", r"^tables/(.*)_(.{15})\.csv$", 1).alias("_sk"), "path", "data_rows", "modified_at"
-        ),
-        F.concat_ws("_", F.col("stem"), F.col("target_key")) == F.col("_sk"),
+    stored = stored.withColumn("_name", F.regexp_extract("path", r"^tables/(.*)_.{15}\.csv$", 1))
+    done = stored.groupBy("_name").agg(
+        F.min_by(F.struct("path", "data_rows"), F.struct(-F.unix_micros("modified_at"), F.col("path"))).alias("_done")
     )
-    done = first_per_key(done.select("stem", "target_key", "path", "data_rows", "modified_at"), ["stem", "target_key"], [-F.unix_micros("modified_at"), F.col("path")])
+    resolved = resolved.join(done, "_name", "left")
+    todo = resolved.where(F.col("_done").isNull()).select("request_id", "kind", "target")
+
     profiles = entity_profiles(caps)
-    chosen = col.choose_engine(resolved.select("request_id", "kind", "target"), profiles, caps)
-    items = _feed_items(caps) if items is None else items
+    latest = col.captures_for(caps, col.feed_keys(todo, profiles))
+    items = col.feed_items(latest).checkpoint(eager=True)
     counts = items.groupBy("engine", "endpoint", F.col("target").alias("feed_target")).agg(F.max("feed_rank").alias("_items"))
-    endpoint = F.lit(None).cast("string")
-    for k, ep in col.FEED_ENDPOINT.items():
-        endpoint = F.when(F.col("kind") == k, F.lit(ep)).otherwise(endpoint)
-    r = resolved.join(done.select("stem", "target_key", F.col("path").alias("_done_path"), F.col("data_rows").alias("_done_rows")), ["stem", "target_key"], "left")
-    r = r.join(chosen, "request_id", "left").withColumn("endpoint", endpoint)
+    endpoint = F.create_map(*[F.lit(t) for pair in col.FEED_ENDPOINT.items() for t in pair])[F.col("kind")]
+    r = resolved.join(col.choose_engine(todo, profiles, latest), "request_id", "left").withColumn("endpoint", endpoint)
     r = r.join(counts, ["engine", "endpoint", "feed_target"], "left")
-    n = F.coalesce(F.col("requested_count"), F.lit(30))
+    n = F.coalesce(F.col("requested_count"), F.lit(col.DEFAULT_COUNT))
     got = F.coalesce(F.col("_items"), F.lit(0))
-    rows = F.when(n > 0, F.least(got, n)).otherwise(got)
-    status = F.when(F.col("_done_path").isNotNull(), F.lit(col.SKIP)).otherwise(F.col("status"))
-    return r.select(
+    finished, ok = F.col("_done").isNotNull(), F.col("status") == col.OK
+    report = r.select(
         "request_id",
         "kind",
         "target",
-        "target_key",
-        status.alias("status"),
-        F.when(status == col.SKIP, F.col("_done_rows")).when(status == col.OK, rows).otherwise(F.lit(0)).cast("bigint").alias("rows"),
-        F.when(status == col.SKIP, F.col("_done_path"))
-        .when(status == col.OK, F.concat(F.lit("tables/"), F.col("stem"), F.lit("_"), F.col("target_key"), F.lit(f"_{RUN_STAMP}.csv")))
-        .alias("file"),
+        F.when(finished, F.lit(col.SKIP)).otherwise(F.col("status")).alias("status"),
+        F.when(finished, F.col("_done.data_rows")).when(ok, F.when(n > 0, F.least(got, n)).otherwise(got)).otherwise(F.lit(0))
+        .cast("bigint").alias("rows"),
+        F.when(finished, F.col("_done.path")).when(ok, F.concat(F.lit("tables/"), F.col("_name"), F.lit(f"_{RUN_STAMP}.csv"))).alias("file"),
         "engine",
         "feed_target",
         "endpoint",
         "requested_count",
     )
+    return report, items, latest
 
 
 def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested target: skip, ok, rate-limit, blocked or error, with rows and output file."""
-    return _report(spark, data_dir).select("request_id", "kind", "target", "status", "rows", "file")
+    report, _, _ = _collected(spark, data_dir)
+    return report.select("request_id", "kind", "target", "status", "rows", "file")
+
+
+OUTPUT_COLUMNS = ["kind", "target", "feed_rank", "item_id", "item"]
 
 
 def collect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch collection: resolve, skip finished targets, choose the engine, write one output per target."""
-    caps = _read(spark, data_dir, "captures")
-    # Feed items serve both the report and the per-target writes; assemble them once.
-    assembled = _feed_items(caps).checkpoint(eager=True)
+    """Batch collection: resolve, skip finished targets, choose the engine, write one output per target.
+
+    Requests for one target share its output, a folder of headed CSV files
+    that holds as many items as the largest of them asked for.  A feed
+    without items gets a file with the header alone, which marks it finished.
+    ``file`` names the folder written, or the earlier file of a skipped target.
+    """
+    report, items, latest = _collected(spark, data_dir)
     # The report drives the writes and is also returned; cut its lineage once.
-    report = _report(spark, data_dir, assembled).checkpoint(eager=True)
-    todo = report.where(F.col("status") == col.OK)
-    items = assembled.select(
-        "engine", "endpoint", F.col("target").alias("feed_target"), "feed_rank", "item_id", "item"
-    )
-    rows = todo.join(items, ["engine", "endpoint", "feed_target"])
-    rows = col.requested_rows(rows, "feed_rank")
-    out = new_work_dir(spark, "collect")
-    write_csv(rows.select("file", "kind", "target", "feed_rank", "item_id", "item"), out, partition_by=["file"])
-    return report.select("request_id", "kind", "target", "status", "rows", "file")
+    report = report.checkpoint(eager=True)
+    output = F.regexp_extract("file", r"^tables/(.*)$", 1)
+    feed = ["engine", "endpoint", "feed_target"]
+    outputs = col.largest_request(report.where(F.col("status") == col.OK).withColumn("output", output), ["output", "kind", "target", *feed])
+    found = outputs.join(items.withColumnsRenamed({"target": "feed_target"}), feed)
+    rows = fd.with_item_text(col.requested_rows(found, "feed_rank"), latest).select("output", *OUTPUT_COLUMNS)
+    folder = new_work_dir(spark, "collect")
+    write_csv(tb.spread_by_key(rows, "output"), folder, partition_by=["output"])
+    empty = outputs.join(items.select("engine", "endpoint", F.col("target").alias("feed_target")), feed, "left_anti")
+    empty.select("output", F.lit(",".join(OUTPUT_COLUMNS)).alias("value")).distinct().write.mode("append").partitionBy("output").text(folder)
+    written = F.when(F.col("status") == col.OK, F.concat(F.lit(f"{folder}/output="), output)).otherwise(F.col("file"))
+    return report.select("request_id", "kind", "target", "status", "rows", written.alias("file"))
 
 
 def save_user_backup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +221,11 @@ def _stored_video_table(spark: SparkSession, data_dir: str, job: str) -> str:
     return path
 
 
+def _sortable(number: Column) -> Column:
+    """A number as text that sorts like the number, so the first page or capture wins in a merge."""
+    return F.lpad(number.cast("string"), 19, "0")
+
+
 def save_posts_from_pages(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """Posts of saved pages as video rows, merged into the stored video table where stored rows win.
 
@@ -245,7 +234,7 @@ def save_posts_from_pages(spark: SparkSession, data_dir: str, stored_path: str |
     """
     posts = extract_posts(_read(spark, data_dir, "saved_pages"))
     rows = posts.select(
-        F.concat(F.lit("page_"), F.col("page_id").cast("string")).alias("source_file"),
+        F.concat(F.lit("page_"), _sortable(F.col("page_id"))).alias("source_file"),
         F.lit(0).cast("bigint").alias("line_no"),
         *flatten_post(F.col("post_json"), "dom"),
     )
@@ -265,7 +254,8 @@ def save_feed_videos(spark: SparkSession, data_dir: str, stored_path: str | None
     """
     caps = _read(spark, data_dir, "captures").where(F.col("endpoint").isin(*VIDEO_FEEDS))
     items, _ = fd.assemble(caps)
-    src = F.concat_ws("_", F.lit("capture"), F.col("capture_id").cast("string"))
+    items = fd.with_item_text(items, caps)
+    src = F.concat(F.lit("capture_"), _sortable(F.col("capture_id")))
     web = items.where(F.col("engine") != "tikwm").select(
         src.alias("source_file"), F.col("pos").cast("bigint").alias("line_no"), *flatten_post(F.col("item"), "api")
     )
@@ -285,20 +275,18 @@ def save_video_comments(spark: SparkSession, data_dir: str, stored_path: str | N
     ``stored_path`` names an existing Parquet comment table to merge into; without it a table holding
     the first row per comment of the flat exports is started in a fresh folder.
     """
-    caps = _read(spark, data_dir, "captures")
     targets = _read(spark, data_dir, "targets").where(F.col("kind") == "comments")
-    req = targets.select("request_id", tg.video_id_of(F.col("raw")).alias("video_id"), "requested_count").where(
-        F.col("video_id").isNotNull()
-    )
-    merged = col.comment_passes(caps, None)
-    pref = fd.prefer_source(caps).select("video_id", F.col("chosen_engine").alias("engine"))
-    last = merged.groupBy("engine", "target").agg(F.max("run_id").alias("run_id"))
-    merged = merged.join(last, ["engine", "target", "run_id"])
+    req = targets.select(tg.video_id_of(F.col("raw")).alias("target"), "requested_count").where(F.col("target").isNotNull())
+    req = col.largest_request(req, ["target"])
+    caps = _read(spark, data_dir, "captures").where(F.col("endpoint") == "video_comments")
+    caps = col.latest_runs(caps.join(req, "target", "left_semi"))
+    pref = fd.prefer_source(caps).select(F.col("video_id").alias("target"), F.col("chosen_engine").alias("engine"))
+    merged = col.comment_passes(caps, None).join(pref, ["target", "engine"]).join(req, "target")
+    merged = fd.with_item_text(col.requested_rows(merged, "feed_rank"), caps)
     c = F.from_json(F.col("item"), "cid string, id string, text string, create_time string, digg_count string, user string")
     u = F.from_json(c["user"], "unique_id string, nickname string")
-    rows = merged.select(
+    picked = merged.select(
         F.col("target").alias("video_id"),
-        "engine",
         "feed_rank",
         F.coalesce(c["cid"], c["id"]).alias("cid"),
         c["text"].alias("text"),
@@ -307,9 +295,8 @@ def save_video_comments(spark: SparkSession, data_dir: str, stored_path: str | N
         u["unique_id"].alias("user_unique_id"),
         u["nickname"].alias("user_nickname"),
     )
-    picked = req.join(pref, "video_id").join(rows, ["video_id", "engine"])
     # The picked rows feed both the merge and the returned view; cut the lineage once.
-    picked = col.requested_rows(picked, "feed_rank").checkpoint(eager=True)
+    picked = picked.checkpoint(eager=True)
     # Merge into the stored comment table: stored rows win.
     path = stored_path
     if path is None:

@@ -139,8 +139,9 @@ FROM c GROUP BY target"""
 
 
 def assemble_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived feed as ranked items, each carrying why its feed ended."""
+    """Every archived feed as ranked items, each carrying why its feed ended; a feed without items keeps one row."""
     items, endings = fd.assemble(_captures(spark, data_dir))
-    return items.join(endings.select(*fd.FEED, "end_reason"), [items[c].eqNullSafe(endings[c]) for c in fd.FEED]).select(
-        *[items[c] for c in fd.FEED], "seq", "pos", "feed_rank", "item_id", "end_reason"
+    same_feed = [endings[c].eqNullSafe(items[c]) for c in fd.FEED]
+    return endings.join(items, same_feed, "left").select(
+        *[endings[c] for c in fd.FEED], "seq", "pos", "feed_rank", "item_id", "end_reason"
     )

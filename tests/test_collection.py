@@ -119,7 +119,55 @@ def test_report_statuses(spark, sf_dir):
     done = set(pd.read_parquet(os.path.join(sf_dir, "stored_files.parquet")).path)
     assert set(rep[rep.status == "skip"].file) <= done
     collected = colj.collect_targets(spark, sf_dir).toPandas()
-    assert sorted(map(tuple, collected.values.tolist())) == sorted(map(tuple, rep.values.tolist()))
+    same = ["request_id", "kind", "target", "status", "rows"]
+    assert sorted(map(tuple, collected[same].values.tolist())) == sorted(map(tuple, rep[same].values.tolist()))
+
+
+REQUESTS = (
+    "request_id bigint, kind string, raw string, requested_count int, date_start string, date_end string, requested_at timestamp"
+)
+
+
+def test_collected_outputs_hold_the_latest_run(spark, tmp_path):
+    # Made-up archive: sound 11 is asked for twice, sound 22 was empty in its latest run and
+    # sound 33 failed in its latest run; both had posts in a run before.  Video 7 has two comment
+    # passes, one comment of them without an id.
+    def cap(cid, run, endpoint, target, body, pass_no=0):
+        return (cid, run, "api", endpoint, target, None, pass_no, 0, None, 200, dt.datetime(2026, 1, 1, 0, cid), json.dumps(body))
+
+    def posts(*ids):
+        return {"statusCode": 0, "itemList": [{"id": i} for i in ids], "hasMore": False}
+
+    video = "7000000000000000007"
+    rows = [
+        cap(1, "r9", "sound_videos", "22", posts("old")),
+        cap(2, "r9", "sound_videos", "33", posts("old")),
+        cap(3, "r1", "sound_videos", "11", posts("a", "b", "c")),
+        cap(4, "r1", "sound_videos", "22", posts()),
+        cap(5, "r1", "sound_videos", "33", {"statusCode": 10101, "message": "refused"}),
+        cap(6, "r1", "video_comments", video, {"comments": [{"cid": "1"}, {"text": "no id"}], "has_more": 0}),
+        cap(7, "r1", "video_comments", video, {"comments": [{"cid": "1"}, {"cid": "2"}], "has_more": 0}, pass_no=1),
+    ]
+    when = dt.datetime(2026, 1, 2)
+    asked = [(1, "sound", "11", 1), (2, "sound", "11", 2), (3, "sound", "22", 5), (4, "sound", "33", 5), (5, "comments", video, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "captures.parquet"))
+    spark.createDataFrame([(*a, None, None, when) for a in asked], REQUESTS).write.parquet(str(tmp_path / "targets.parquet"))
+    spark.createDataFrame([], "path string, kind string, data_rows bigint, modified_at timestamp").write.parquet(
+        str(tmp_path / "stored_files.parquet")
+    )
+    got = {r["request_id"]: r for r in colj.collect_targets(spark, str(tmp_path)).collect()}
+    assert {k: (r["status"], r["rows"]) for k, r in got.items()} == {
+        1: ("ok", 1), 2: ("ok", 2), 3: ("ok", 0), 4: ("blocked", 0), 5: ("ok", 3)
+    }
+
+    def stored(request):
+        table = spark.read.csv(got[request]["file"], header=True)
+        assert table.columns == colj.OUTPUT_COLUMNS
+        return sorted((int(r["feed_rank"]), r["item_id"]) for r in table.collect())
+
+    assert got[1]["file"] == got[2]["file"] and stored(1) == [(1, "a"), (2, "b")]
+    assert stored(3) == []
+    assert stored(5) == [(1, "1"), (2, None), (3, "2")]
 
 
 def test_user_backup_counts(spark, sf_dir):

@@ -5,6 +5,7 @@ import json
 import pandas as pd
 import pytest
 
+from reelframe.operators import feeds as fd
 from reelframe.plans import feed_jobs as fj
 from tests.test_captures import caps, py_class
 
@@ -124,24 +125,14 @@ def test_prefer_source(spark, request, which):
     assert got == exp
 
 
-@pytest.mark.parametrize("small", [True, False], ids=["windows", "distributed"])
-def test_walk_paths_agree(spark, big_dir, small):
-    from reelframe.operators import feeds as fd
-    from reelframe.sources.tables import read_table
-
-    caps = read_table(spark, big_dir, "captures")
-    items, ends = fd.assemble(caps.where(caps.endpoint.isin("video_comments", "user_videos", "trending")), force_small=small)
-    got = (sorted(tuple(r) for r in items.select("engine", "endpoint", "target", "run_id", "feed_rank", "item_id").collect()),
-           sorted(tuple(r) for r in ends.select("engine", "endpoint", "target", "run_id", "end_reason").collect()))
-    sound = sorted(tuple(r) for r in fd.simple_item_feed(caps, "api", "sound_videos", 30, force_small=small).collect())
-    trend = sorted(tuple(r) for r in fd.trending_feed(caps, force_small=small).collect())
-    key = "walk"
-    cache = test_walk_paths_agree.__dict__.setdefault("seen", {})
-    if key in cache:
-        assert cache[key] == (got, sound, trend)
-    else:
-        cache[key] = (got, sound, trend)
+def test_block_size_does_not_change_feeds(spark, big_dir, monkeypatch):
+    def walked():
+        items = fj.assemble_feeds(spark, big_dir).collect()
+        return sorted(map(repr, items)), sorted(map(repr, fj.trending_videos(spark, big_dir).collect()))
 
+    whole = walked()
+    monkeypatch.setattr(fd, "BLOCK_PAGES", 3)
+    assert walked() == whole
 
 
 @pytest.mark.parametrize(
