@@ -15,29 +15,29 @@ def _trimmed(c: Column) -> Column:
     return F.btrim(c, F.lit(" \t\r\n"))
 
 
-def is_json(c: Column, parsed: Column | None = None) -> Column:
-    """True when the whole text is one JSON value; false for null.
+# Strict JSON: Spark's reader would otherwise take quotes and numbers that JSON doesn't know.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    ``try_parse_json`` accepts a valid value followed by junk, so the last
-    character must also close what the first one opened.  ``parsed`` may
-    pass an already computed ``try_parse_json(c)``.
+
+def is_json(c: Column) -> Column:
+    """True when the whole text is one JSON value, repeated keys allowed; false for null.
+
+    Readers stop at the end of the first value and ignore what follows.  So
+    the text is read as the first of two array items: anything behind it
+    breaks the array or adds an item.
     """
-    t = _trimmed(c)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(~t.rlike(r"[ \t\r\n]"))
-    )
-    v = F.try_parse_json(c) if parsed is None else parsed
-    return F.coalesce(v.isNotNull() & closes, F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), c, F.lit(",0]")), "array<string>", _STRICT)
+    return F.coalesce((F.size(pair) == 2) & (_trimmed(c) != ""), F.lit(False))
+
 
+def opens_object(c: Column) -> Column:
+    """True when the text starts like a JSON object."""
+    return F.startswith(_trimmed(c), F.lit("{"))
 
-def is_json_object(c: Column, parsed: Column | None = None) -> Column:
+
+def is_json_object(c: Column) -> Column:
     """True when the text is a valid JSON object."""
-    return is_json(c, parsed) & F.startswith(_trimmed(c), F.lit("{"))
+    return opens_object(c) & is_json(c)
 
 
 def is_json_container(c: Column) -> Column:
@@ -56,16 +56,6 @@ def has_variant_key(parsed: Column, key: str) -> Column:
     return F.try_variant_get(parsed, "$['" + key.replace("'", "\\'") + "']", "variant").isNotNull()
 
 
-def json_text(c: Column, path: str) -> Column:
-    """Raw JSON text of the value at ``path`` (strings keep their quotes)."""
-    return F.to_json(F.try_variant_get(F.try_parse_json(c), path, "variant"))
-
-
-def json_str(c: Column, path: str) -> Column:
-    """Value at ``path`` as text: strings unquoted, numbers and literals as written."""
-    return F.try_variant_get(F.try_parse_json(c), path, "string")
-
-
 def is_zero(raw_json: Column) -> Column:
     """True when a raw JSON value compares equal to the number 0 (0, 0.0 or false)."""
     return F.coalesce(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelframe.functions.jsonx import has_variant_key, is_json, is_json_object, is_zero
+from reelframe.functions.jsonx import has_key, has_variant_key, is_json, is_json_object, is_zero, opens_object
 
 # Top-level keys whose presence marks a successful web-API response, per endpoint.
 EXPECTED_KEYS = {
@@ -45,29 +45,39 @@ def _equals_number(raw_json: Column, value: int) -> Column:
     return F.coalesce(is_number & (raw_json.try_cast("double") == F.lit(float(value))), F.lit(False))
 
 
-def _has_expected_key(endpoint: Column, v: Column) -> Column:
+def _raw_field(body: Column, v: Column, key: str) -> Column:
+    """Raw JSON of a top-level field; objects with repeated keys have no variant and are read from the text."""
+    return F.when(v.isNull(), F.get_json_object(body, f"$.{key}")).otherwise(
+        F.to_json(F.try_variant_get(v, f"$.{key}", "variant"))
+    )
+
+
+def _has_expected_key(endpoint: Column, body: Column, v: Column) -> Column:
+    def present(key: str) -> Column:
+        return F.when(v.isNull(), has_key(body, key)).otherwise(has_variant_key(v, key))
+
     branches = None
     for ep, keys in EXPECTED_KEYS.items():
         cond = F.lit(False)
         for k in keys:
-            cond = cond | has_variant_key(v, k)
+            cond = cond | present(k)
         branches = (F.when(endpoint == ep, cond) if branches is None else branches.when(endpoint == ep, cond))
     default = F.lit(False)
     for k in DEFAULT_EXPECTED_KEYS:
-        default = default | has_variant_key(v, k)
+        default = default | present(k)
     return branches.otherwise(default)
 
 
 def web_api_class(endpoint: Column, body: Column, v: Column | None = None) -> Column:
     """Class of a web-API or page-engine response; ``v`` may pass ``try_parse_json(body)``."""
     v = F.try_parse_json(body) if v is None else v
-    status_raw = F.to_json(F.try_variant_get(v, "$.statusCode", "variant"))
-    status_text = F.coalesce(F.try_variant_get(v, "$.statusCode", "string"), F.lit(""))
-    obj = is_json_object(body, v)
+    status_raw = _raw_field(body, v, "statusCode")
+    status_text = F.coalesce(F.get_json_object(body, "$.statusCode"), F.lit(""))
+    obj = opens_object(body)  # known to be valid once the 'decode' rule has passed
     return (
         F.when(body.isNull() | (F.length(body) < 10), F.lit("challenged"))
-        .when(~is_json(body, v), F.lit("decode"))
-        .when(obj & (is_zero(status_raw) | _has_expected_key(endpoint, v)), F.lit(OK))
+        .when(~is_json(body), F.lit("decode"))
+        .when(obj & (is_zero(status_raw) | _has_expected_key(endpoint, body, v)), F.lit(OK))
         .when(obj, F.concat(F.lit("status:"), status_text))
         .otherwise(F.lit("error"))
     )
@@ -76,12 +86,12 @@ def web_api_class(endpoint: Column, body: Column, v: Column | None = None) -> Co
 def mirror_class(http_status: Column, body: Column, v: Column | None = None) -> Column:
     """Class of a mirror response; ``v`` may pass ``try_parse_json(body)``."""
     v = F.try_parse_json(body) if v is None else v
-    code_raw = F.to_json(F.try_variant_get(v, "$.code", "variant"))
+    code_raw = _raw_field(body, v, "code")
     msg = F.lower(F.coalesce(F.try_variant_get(v, "$.msg", "string"), F.lit("")))
     return (
         F.when(http_status == 429, F.lit("rate_limit"))
         .when((http_status == 403) | (http_status >= 500), F.lit("transport"))
-        .when(~is_json_object(body, v), F.lit("transport"))
+        .when(~is_json_object(body), F.lit("transport"))
         .when(is_zero(code_raw), F.lit(OK))
         .when(_equals_number(code_raw, 429) | (_equals_number(code_raw, -1) & _any_contains(msg, RATE_LIMIT_WORDS)), F.lit("rate_limit"))
         .when(_any_contains(msg, DATA_ERROR_PHRASES), F.lit("data_error"))
