@@ -29,7 +29,7 @@ def rank_in_groups(
     ``block`` lists (expression, direction) pairs, direction being a
     ``Column`` sort method name such as ``"asc"`` or ``"desc_nulls_last"``.
     It must coarsen ``order``: sorting by ``order`` also sorts by ``block``.  With ``limit`` (a number, or a
-    column constant within each group) only ranks up to it are kept, and
+    column constant within each group, null for no limit) only ranks up to it are kept, and
     blocks that start beyond it are dropped before any row is ranked.
     """
     block_names = [f"_blk{i}" for i in range(len(block))]
@@ -47,11 +47,12 @@ def rank_in_groups(
     cond = [F.col(k).eqNullSafe(F.col("_o" + k)) for k in keys]
     joined = with_block.join(offsets, cond, "inner").drop(*["_o" + k for k in keys])
     if limit is not None:
-        joined = joined.where(F.col("_blk_offset") < (limit if isinstance(limit, Column) else F.lit(limit)))
+        limit = limit if isinstance(limit, Column) else F.lit(limit)
+        joined = joined.where(limit.isNull() | (F.col("_blk_offset") < limit))
     inside = Window.partitionBy(*groups, *block_names).orderBy(*order)
     ranked = joined.withColumn(rank_col, (F.col("_blk_offset") + F.row_number().over(inside)).cast("int"))
     if limit is not None:
-        ranked = ranked.where(F.col(rank_col) <= (limit if isinstance(limit, Column) else F.lit(limit)))
+        ranked = ranked.where(limit.isNull() | (F.col(rank_col) <= limit))
     return ranked.drop(*block_names, "_blk_offset")
 
 

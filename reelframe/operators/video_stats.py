@@ -197,9 +197,9 @@ def newest_first(ts: str = "video_timestamp", key: str = "video_id"):
     return [F.col(ts).desc_nulls_last(), F.col(key).asc()]
 
 
-def newest_first_blocks(ts: str = "video_timestamp"):
-    """Day blocks that coarsen ``newest_first``."""
-    return [(F.to_date(F.col(ts)), "desc_nulls_last")]
+def newest_first_blocks(ts: str = "video_timestamp", key: str = "video_id"):
+    """Blocks that coarsen ``newest_first``: days, and ranges of ids where the time is missing."""
+    return [(F.to_date(F.col(ts)), "desc_nulls_last"), (F.when(F.col(ts).isNull(), F.substring(key, 1, 9)), "asc")]
 
 
 def limit_per_target(table: DataFrame, n: int, offset: int = 0, target: str = "author_username") -> DataFrame:

@@ -204,7 +204,7 @@ def save_user_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = req.join(table, "handle").where(
         (F.col("_start").isNull() | (day >= F.col("_start"))) & (F.col("_end").isNull() | (day <= F.col("_end")))
     ).where(F.col("video_timestamp").isNotNull() | (F.col("_start").isNull() & F.col("_end").isNull()))
-    limit = F.when(F.col("requested_count") > 0, F.col("requested_count")).otherwise(F.lit(tgo.NO_LIMIT))
+    limit = F.when(F.col("requested_count") > 0, F.col("requested_count"))
     kept = rank_in_groups(cand.withColumn("_limit", limit), ["request_id"], newest_first_blocks(), newest_first(), limit=F.col("_limit"))
     out = new_work_dir(spark, "user_backup")
     kept.select("request_id", "handle", "rank", "video_id", "video_timestamp").write.mode("error").parquet(f"{out}/videos")

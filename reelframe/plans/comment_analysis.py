@@ -17,8 +17,8 @@ from reelframe.functions.targets import video_id_of
 
 # Requested count when a request gives none; 0 or less means no limit.
 DEFAULT_COUNT = 30
-# Stand-in for "no limit" in rank filters.
-NO_LIMIT = 2**31 - 1
+# Lines of one export ranked together, so that a viral video in a single file is split too.
+LINES_PER_BLOCK = 100_000
 REPLIES_PER_PARENT = 50
 
 
@@ -161,14 +161,14 @@ def video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         video_id_of(F.col("raw")).alias("video_id"),
         F.coalesce(F.col("requested_count"), F.lit(DEFAULT_COUNT)).alias("_n"),
     ).where(F.col("video_id").isNotNull())
-    requests = requests.withColumn("_limit", F.when(F.col("_n") > 0, F.col("_n")).otherwise(F.lit(NO_LIMIT)))
+    requests = requests.withColumn("_limit", F.when(F.col("_n") > 0, F.col("_n")))
     cols = ["cid", "aweme_id", "reply_id", "source_file", "line_no"]
     kept = first_comments(_exports(spark, data_dir).select(*cols))
     joined = requests.join(kept, requests["video_id"] == kept["aweme_id"], "inner")
     ranked = rank_in_groups(
         joined,
         ["request_id"],
-        [(F.col("source_file"), "asc")],
+        [(F.col("source_file"), "asc"), (F.floor(F.col("line_no") / F.lit(LINES_PER_BLOCK)), "asc")],
         [F.col("source_file").asc(), F.col("line_no").asc()],
         limit=F.col("_limit"),
     )

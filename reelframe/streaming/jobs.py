@@ -41,31 +41,34 @@ def _run(writer, path: str | None = None) -> None:
         raise query.exception()
 
 
-def merge_unseen_keys(stream: DataFrame, key: str, columns: Sequence[str], sink: str, checkpoint: str, runs: int = 2) -> None:
+def merge_unseen_keys(stream: DataFrame, key: str, columns: Sequence[str], sink: str, checkpoint: str) -> None:
     """Append each key's first arriving row to a Parquet sink, exactly once.
 
     Streaming deduplication keeps the seen keys in checkpointed state and the
     file sink commits each micro-batch once, so replays and restarts never
-    add or change rows.  The query runs ``runs`` times on the same
-    checkpoint; every run after the first finds nothing new.
+    add or change rows.
     """
     rows = stream.where(F.col(key).isNotNull() & (F.col(key) != "")).dropDuplicates([key]).select(*columns)
-    for _ in range(runs):
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-        _run(writer, sink)
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    _run(writer, sink)
 
 
-def stream_merge_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comment exports streamed into a table keyed by cid; restarts add nothing."""
-    work = new_work_dir(spark, "stream_comments")
+def stream_merge_comments(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Comment exports streamed into a table keyed by cid; restarts add nothing.
+
+    ``work`` is the folder of the table and its checkpoint.  A call with the
+    folder of an earlier one goes on where that one stopped; without it the
+    job starts anew.
+    """
+    work = work or new_work_dir(spark, "stream_comments")
     cols = ["cid", "aweme_id", "source_file", "line_no", "digg_count"]
     merge_unseen_keys(table_stream(spark, data_dir, "comment_exports"), "cid", cols, f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table")
 
 
-def stream_merge_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Video exports streamed into a table keyed by video_id; restarts add nothing."""
-    work = new_work_dir(spark, "stream_videos")
+def stream_merge_videos(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Video exports streamed into a table keyed by video_id; ``work`` as in ``stream_merge_comments``."""
+    work = work or new_work_dir(spark, "stream_videos")
     cols = SCHEMAS["video_exports"].split(", ")
     names = [c.split(" ")[0] for c in cols]
     merge_unseen_keys(table_stream(spark, data_dir, "video_exports"), "video_id", names, f"{work}/table", f"{work}/checkpoint")

@@ -32,11 +32,12 @@ def test_restart_and_replay_add_nothing(spark, sf_dir, tmp_path):
     )
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     cols = ["cid", "aweme_id", "source_file", "line_no", "digg_count"]
-    sj.merge_unseen_keys(stream, "cid", cols, sink, ck, runs=1)
+    sj.merge_unseen_keys(stream, "cid", cols, sink, ck)
     first = spark.read.parquet(sink).count()
     # Replay: the same rows arrive again as a new drop; then restart from the checkpoint.
     parts[0].write.parquet(str(inbox / "replay"))
-    sj.merge_unseen_keys(stream, "cid", cols, sink, ck, runs=2)
+    for _ in range(2):
+        sj.merge_unseen_keys(stream, "cid", cols, sink, ck)
     out = spark.read.parquet(sink)
     distinct = rows.where(F.col("cid").isNotNull()).select("cid").distinct().count()
     assert first == distinct == out.count() == out.select("cid").distinct().count()
@@ -64,7 +65,14 @@ def test_stream_videos_and_items(spark, sf_dir):
 
 def test_stream_reads_a_table_stored_as_part_files(spark, sf_dir, tmp_path):
     src = read_table(spark, sf_dir, "video_exports")
-    src.repartition(3).write.parquet(str(tmp_path / "video_exports.parquet"))
-    got = sj.stream_merge_videos(spark, str(tmp_path)).toPandas()
+    table = str(tmp_path / "video_exports.parquet")
+    work = str(tmp_path / "work")
+    early, late = src.randomSplit([1.0, 1.0], seed=3)
+    early.repartition(3).write.parquet(table)
+    first = sj.stream_merge_videos(spark, str(tmp_path), work).count()
+    # More files arrive; the job is called again with its folder and adds only their new videos.
+    late.write.mode("append").parquet(table)
+    got = sj.stream_merge_videos(spark, str(tmp_path), work).toPandas()
+    assert 0 < first < len(got)
     want = src.where(F.col("video_id").isNotNull() & (F.col("video_id") != "")).select("video_id").distinct().count()
     assert got.video_id.is_unique and len(got) == want
