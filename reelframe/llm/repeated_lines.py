@@ -3,6 +3,9 @@
 Lines are normalised and hashed where their text is; only digests and places
 are shuffled.  Per digest the earliest place stays (smallest document id,
 then smallest offset), all others are cut out of their texts.
+
+Where short lines are to stay, they still count together: a passage broken
+into short lines is found by the shortest runs of them that are long enough.
 """
 
 from __future__ import annotations
@@ -13,30 +16,59 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.llm.arrow_text import ALNUM_WORDS, map_columns
 
-#: Shorter lines (headings, closings, legal notices) say too little to count as copied.
+#: Shorter lines (headings, closings, legal notices) say too little to count as copied on their own.
 LEAST_WORDS = 20
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 ALNUM = ALNUM_WORDS.tobytes()
 
 
 def line_digests(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, stop (characters, line break included) and digest of every line with enough words.
+    """Start, stop (characters, line break included) and digest of every line, or run of shorter lines, with enough words.
 
-    Case of A-Z, punctuation and spacing don't matter to the digest.
+    Case of A-Z, punctuation and spacing don't matter to the digest, unless a line has nothing but punctuation.  Blank
+    lines have no digest and don't end a run; a line that is long enough does.
     """
-    start = 0
+    start, short = 0, []
     for line in text.split("\n"):
         stop = min(start + len(line) + 1, len(text))
-        words = line.encode("utf-8", "replace").translate(ALNUM).split(b" ") if len(line) >= 2 * least_words - 1 else []
-        words = [w for w in words if w]
-        if words and len(words) >= least_words:
-            yield start, stop, hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+        if line and not line.isspace():
+            plain = line.encode("utf-8", "replace")
+            words = plain.translate(ALNUM).split() or plain.split()
+            found = start, stop, hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+            if len(words) >= least_words:
+                yield from run_digests(short, least_words)
+                yield found
+                short = []
+            else:
+                short.append((*found, len(words)))
         start = stop
+    yield from run_digests(short, least_words)
+
+
+def run_digests(lines: list[tuple[int, int, bytes, int]], least: int) -> Iterator[tuple[int, int, bytes]]:
+    """The shortest runs of ``lines`` (start, stop, digest, size) with a size of ``least``, from and up to every line.
+
+    Together they cover every line of a repeated passage, whatever short lines stand around it.
+    """
+
+    def run(first: int, last: int) -> tuple[int, int, bytes]:
+        digests = b"".join(line[2] for line in lines[first : last + 1])
+        return lines[first][0], lines[last][1], hashlib.blake2b(digests, digest_size=16).digest()
+
+    first = size = 0
+    for last, line in enumerate(lines):
+        size += line[3]
+        if size < least and first:
+            yield run(first - 1, last)
+        while size >= least:
+            yield run(first, last)
+            size -= lines[first][3]
+            first += 1
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -44,7 +76,9 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     ``removed`` holds character offsets in the original text, in order; it is empty where nothing was cut.  Rows
     without an id rank after all others.  Rows equal in id and text are one document: they all come back alike.  A
-    null text stays null.  ``least_words`` is the length from which a line counts.
+    null text stays null.  ``least_words`` is the length from which a line counts on its own, and shorter ones that
+    follow each other count together; with 1 every line that isn't blank counts.  A line is cut only where an equal
+    one stands earlier.
     """
 
     def work(batch: pa.RecordBatch) -> Iterator:
@@ -55,6 +89,11 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 at, starts, stops, digests = zip(*found)
                 yield rows.take(pa.array(at)), [pa.array(starts, pa.int64()), pa.array(stops, pa.int64()), pa.array(digests, pa.binary())]
 
+    def after_previous(span: Column, k: Column) -> Column:
+        # Runs overlap; in order of their starts their stops never fall.
+        previous = F.get("removed", k - 1)["stop"]
+        return F.struct(F.greatest(span["start"], previous).alias("start"), span["stop"].alias("stop"))
+
     # A document is known by its id and a digest of its text, as ids may be null or repeated.
     key = [F.col(doc_id).alias("_id"), F.unhex(F.md5(F.col(text))).alias("_md5")]
     texts = docs.where(F.col(text).isNotNull()).select(*key, F.col(text).alias("_text"))
@@ -71,6 +110,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .where(~F.col("first").eqNullSafe(place))
         .groupBy(F.col("_id").alias("_cut_id"), F.col("_md5").alias("_cut_md5"))
         .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed"))
+        .withColumn("removed", F.filter(F.transform("removed", after_previous), lambda x: x["start"] < x["stop"]))
     )
     keyed = docs.drop("removed").select("*", *key)
     same = keyed["_md5"].eqNullSafe(cut["_cut_md5"]) & keyed["_id"].eqNullSafe(cut["_cut_id"])

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reelframe.llm import repeated_lines, simhash_tree
+from reelframe.llm import queries, repeated_lines, simhash_tree
 from reelframe.llm.components import connected_components
 
 
@@ -107,3 +107,33 @@ def test_equal_rows_are_one_document_to_line_removal(spark, documents, nothing):
     assert sorted(r.text for r in repeated_lines.remove_repeated_lines(twice).collect()) == ["", text, text]
     assert repeated_lines.remove_repeated_lines(documents).count() == documents.count()
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
+
+
+def test_every_repeated_line_is_cut_where_none_is_too_short(spark):
+    rows = [(1, "Title\n\n***\nown"), (2, "title!\n \n* * *\n***\nother\nother"), (3, "\n\nown")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs, least_words=1).collect()}
+    assert got == {1: rows[0][1], 2: " \n* * *\nother\n", 3: "\n\n"}
+
+
+def test_queried_documents_lose_short_repeated_lines(spark, tmp_path):
+    rows = [(1, "Read more\nfirst"), (2, "second\nRead more")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: r.text for r in queries.documents_without_repeats(spark, str(tmp_path)).collect()} == {1: rows[0][1], 2: "second\n"}
+
+
+def test_long_passages_in_short_lines_are_cut_whole(spark):
+    pick = random.Random(5)
+    lines = [" ".join(f"w{k}x{j}" for j in range(pick.randint(1, 9))) for k in range(14)]
+    passage = "\n".join(lines)
+    long = " ".join(f"long{k}" for k in range(30))
+    rows = [
+        (1, f"Heading\n{passage}\nan end"), (2, f"Heading\nother start\n{passage}\nother end"), (3, f"{long}\n" + "\n\n".join(lines)),
+        (4, f"Heading\n{lines[0]}\nan end"), (5, "\n".join(["same"] * 50)),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert {k: r.text for k, r in got.items()} == {1: rows[0][1], 2: "Heading\nother start\nother end", 3: long + "\n", 4: rows[3][1], 5: "same\n"}
+    for r in got.values():
+        edges = [x for span in r.removed for x in span]
+        assert edges == sorted(edges)
