@@ -114,7 +114,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines, short ones included, that an earlier place has, and the spans cut from them."""
-    cleaned = repeated_lines.remove_repeated_lines(read(spark, data_dir, "documents"), least_words=1)
+    cleaned = repeated_lines.remove_repeated_lines(read(spark, data_dir, "documents"), least_size=1)
     return cleaned.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text")
 
 

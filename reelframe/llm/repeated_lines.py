@@ -5,7 +5,7 @@ are shuffled.  Per digest the earliest place stays (smallest document id,
 then smallest offset), all others are cut out of their texts.
 
 Where short lines are to stay, they still count together: a passage broken
-into short lines is found by the shortest runs of them that are long enough.
+into short lines is found by the shortest runs of lines that are long enough.
 """
 
 from __future__ import annotations
@@ -22,69 +22,61 @@ from pyspark.sql import functions as F
 from reelframe.llm.arrow_text import ALNUM_WORDS, map_columns
 
 #: Shorter lines (headings, closings, legal notices) say too little to count as copied on their own.
-LEAST_WORDS = 20
+#: A size is the normalised line's UTF-8 bytes, as many scripts put no spaces between words; a word has five at least.
+LEAST_SIZE = 100
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 ALNUM = ALNUM_WORDS.tobytes()
 
 
-def line_digests(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, stop (characters, line break included) and digest of every line, or run of shorter lines, with enough words.
+def line_digests(text: str, least_size: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, stop (characters, line break included) and digest of every line that is long enough.
 
-    Case of A-Z, punctuation and spacing don't matter to the digest, unless a line has nothing but punctuation.  Blank
-    lines have no digest and don't end a run; a line that is long enough does.
+    For a shorter line there are the shortest runs of lines that start or end with it and are long enough together.
+    They cover every line of a repeated passage, whatever stands around it.  Case of A-Z, punctuation and spacing don't
+    matter to the digest, unless a line has nothing but punctuation.  Blank lines count for nothing.
     """
-    start, short = 0, []
+    start, lines = 0, []
     for line in text.split("\n"):
         stop = min(start + len(line) + 1, len(text))
         if line and not line.isspace():
             plain = line.encode("utf-8", "replace")
             words = plain.translate(ALNUM).split() or plain.split()
-            found = start, stop, hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-            if len(words) >= least_words:
-                yield from run_digests(short, least_words)
-                yield found
-                short = []
-            else:
-                short.append((*found, len(words)))
+            normal = b" ".join(words)
+            digest = hashlib.blake2b(normal, digest_size=16).digest()
+            lines.append((start, stop, digest, max(len(normal), 5 * len(words))))
         start = stop
-    yield from run_digests(short, least_words)
-
-
-def run_digests(lines: list[tuple[int, int, bytes, int]], least: int) -> Iterator[tuple[int, int, bytes]]:
-    """The shortest runs of ``lines`` (start, stop, digest, size) with a size of ``least``, from and up to every line.
-
-    Together they cover every line of a repeated passage, whatever short lines stand around it.
-    """
 
     def run(first: int, last: int) -> tuple[int, int, bytes]:
-        digests = b"".join(line[2] for line in lines[first : last + 1])
-        return lines[first][0], lines[last][1], hashlib.blake2b(digests, digest_size=16).digest()
+        digest = lines[first][2]
+        if first < last:
+            digest = hashlib.blake2b(b"".join(line[2] for line in lines[first : last + 1]), digest_size=16).digest()
+        return lines[first][0], lines[last][1], digest
 
     first = size = 0
     for last, line in enumerate(lines):
         size += line[3]
-        if size < least and first:
+        if size < least_size and first:
             yield run(first - 1, last)
-        while size >= least:
+        while size >= least_size:
             yield run(first, last)
             size -= lines[first][3]
             first += 1
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_size: int = LEAST_SIZE) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from ``text``, and the cut spans in ``removed``.
 
     ``removed`` holds character offsets in the original text, in order; it is empty where nothing was cut.  Rows
     without an id rank after all others.  Rows equal in id and text are one document: they all come back alike.  A
-    null text stays null.  ``least_words`` is the length from which a line counts on its own, and shorter ones that
-    follow each other count together; with 1 every line that isn't blank counts.  A line is cut only where an equal
+    null text stays null.  ``least_size`` is the size from which a line counts on its own, and shorter ones count
+    together with their neighbours; with 1 every line that isn't blank counts.  A line is cut only where an equal
     one stands earlier.
     """
 
     def work(batch: pa.RecordBatch) -> Iterator:
         for start in range(0, batch.num_rows, 512):
             rows = batch.slice(start, 512)
-            found = [(k, *line) for k, text in enumerate(rows.column("_text").to_pylist()) for line in line_digests(text, least_words)]
+            found = [(k, *line) for k, text in enumerate(rows.column("_text").to_pylist()) for line in line_digests(text, least_size)]
             if found:
                 at, starts, stops, digests = zip(*found)
                 yield rows.take(pa.array(at)), [pa.array(starts, pa.int64()), pa.array(stops, pa.int64()), pa.array(digests, pa.binary())]

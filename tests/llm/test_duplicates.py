@@ -112,7 +112,7 @@ def test_equal_rows_are_one_document_to_line_removal(spark, documents, nothing):
 def test_every_repeated_line_is_cut_where_none_is_too_short(spark):
     rows = [(1, "Title\n\n***\nown"), (2, "title!\n \n* * *\n***\nother\nother"), (3, "\n\nown")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs, least_words=1).collect()}
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs, least_size=1).collect()}
     assert got == {1: rows[0][1], 2: " \n* * *\nother\n", 3: "\n\n"}
 
 
@@ -137,3 +137,18 @@ def test_long_passages_in_short_lines_are_cut_whole(spark):
     for r in got.values():
         edges = [x for span in r.removed for x in span]
         assert edges == sorted(edges)
+
+
+def test_lines_without_spaces_between_words_count_by_their_length(spark):
+    """The lines are made up: characters in a row, as Chinese and Thai write words."""
+    han, thai = ("".join(chr(first + k) for k in range(40)) for first in (0x4E00, 0x0E01))
+    rows = [(1, f"{han}\n{thai}"), (2, f"{han[:5]}\n{thai}\n{han}"), (3, f"{han[:5]}\n{han[5:]}"), (4, f"{han[:20]}\n{han[20:]}"), (5, f"{han[:20]}\n{han[20:]}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert got == {1: rows[0][1], 2: f"{han[:5]}\n", 3: rows[2][1], 4: rows[3][1], 5: ""}
+
+
+def test_passages_of_short_and_long_lines_are_cut_whole(spark):
+    passage = "\n".join(f"{k}" * size for k, size in enumerate([98, 103, 30, 97, 101, 20]))
+    docs = spark.createDataFrame([(1, f"one\n{passage}\nend"), (2, f"two\n{passage}\nstop")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == {1: f"one\n{passage}\nend", 2: "two\nstop"}
