@@ -15,8 +15,11 @@ from reelframe.llm.components import stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language (null, empty or without a letter) and fill in missing languages."""
-    found = language_ppm.identify_languages(docs, language_ppm.learn_languages(docs))
+    """Drop texts in no language (null, empty or without a letter) and fill in missing languages if any are known."""
+    model = language_ppm.learn_languages(docs)
+    if not model.languages:  # nothing to learn from, which says nothing against the texts
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_ppm.identify_languages(docs, model)
     return found.where("lang_pred != 'und'").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

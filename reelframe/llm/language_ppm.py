@@ -146,11 +146,14 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text != '' and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()}
+    nothing = PpmModel([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     if not sizes:
-        return PpmModel([], np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
+        return nothing
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_texts / n))])
     chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = learn_counts(chosen, "text", "lang").toPandas()
+    if counts.empty:  # labels only on texts that are empty or next to it
+        return nothing
     languages = sorted(counts["lang"].unique())
     places = counts["lang"].map({x: k for k, x in enumerate(languages)}).to_numpy()
     return PpmModel.of(languages, places, counts["gram"].to_numpy(), counts["n"].to_numpy())

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -21,3 +23,12 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     kept = {r.doc_id: r.text for r in table.collect()}
     assert kept == {0: clean[0], 2: texts[2], 3: clean[2] + "\n"}
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 2, 3]
+
+
+@pytest.mark.parametrize("label", [None, "en"])
+def test_texts_stay_where_no_language_is_known(spark, tmp_path, label):
+    """An empty text teaches nothing, with or without a label."""
+    rows = [(1, "plain words", None), (2, "12 34 !!", None), (3, None, None), (4, "", label), (5, "漢字", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[4]]
