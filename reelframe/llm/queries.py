@@ -105,11 +105,15 @@ def token_ids_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every line of every document; a token that crosses lines counts where it starts."""
+    """Tokens of every line of every document; a token that crosses lines counts where it starts.
+
+    A null or empty text has one row with 0 tokens and no line.
+    """
     docs = token_counts.line_sections(read(spark, data_dir, "documents").select("doc_id", "text"))
     counted = token_counts.count_section_tokens(docs, "sections", tokenizer_file(TOKENIZER), keep=["doc_id"])
-    lines = counted.select("doc_id", F.inline("counts"))
-    return lines.select("doc_id", F.col("name").cast("int").alias("line"), "start", "stop", F.col("n_tokens").cast("bigint").alias("n_tokens"))
+    lines = counted.select("doc_id", F.inline_outer("counts"))
+    n_tokens = F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0).cast("bigint"))
+    return lines.select("doc_id", F.col("name").cast("int").alias("line"), "start", "stop", n_tokens.alias("n_tokens"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelframe.llm import merge_replay, token_counts, token_shards
+from reelframe.llm import merge_replay, queries, token_counts, token_shards
 from reelframe.llm.arrow_text import text_buffer
 from reelframe.llm.pieces import SPLIT_PATTERN, piece_starts
 from reelframe.sources.storage import new_work_dir
@@ -125,3 +125,11 @@ def test_sections_may_be_null_overlap_or_reach_beyond_the_text(spark, tokenizer)
     rows = [("one two three", [("a", 0, 7), ("b", 4, 99), (None, None, 3)]), ("one", None), (None, [("c", 0, 5)])]
     got = token_counts.count_section_tokens(spark.createDataFrame(rows, kind).coalesce(1), "places", tokenizer).collect()
     assert [[c.n_tokens for c in r.counts] for r in got] == [[2, 1, 1], [], [0]]
+
+
+def test_documents_without_text_have_no_line_and_no_tokens(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one\ntwo"), (2, ""), (3, None)], "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.line): r.n_tokens for r in queries.line_token_counts(spark, str(tmp_path)).collect()}
+    assert got.keys() == {(1, 0), (1, 1), (2, None), (3, None)}
+    assert got[2, None] == got[3, None] == 0 < got[1, 0]
