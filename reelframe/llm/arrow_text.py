@@ -59,7 +59,11 @@ def portions(texts: pa.Array, limit: int = PORTION) -> Iterator[pa.Array]:
 def words_of(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words of the rows as one binary array, and the word offsets of the rows."""
     data, offsets = text_buffer(texts)
-    data = table[data]
+    return split_words(table[data], offsets)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of rows whose bytes between words are all spaces, and the word offsets of the rows."""
     inside = data != 32
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True

@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a data folder.
 
 Each function takes ``(spark, data_dir)``, reads ``documents`` (``doc_id``,
-``text``, ``lang``, ``source``), ``labels``, ``benchmark`` or ``embeddings``
-whole and returns one result table.  Tokenizer files come from the folder
+``text``, ``lang``, ``source``), ``labels``, ``benchmark``, ``embeddings`` or
+``pages`` whole and returns one result table.  Tokenizer files come from the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -25,6 +25,7 @@ from reelframe.llm import (
     token_counts,
     token_shards,
     toxicity,
+    url_rules,
 )
 from reelframe.sources.storage import new_work_dir
 from reelframe.sources.tables import table_path
@@ -143,3 +144,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+#: Sites that are always or never taken, by host and start of the path.
+SITES = (
+    url_rules.site_rule(url_rules.ALLOW, "com/"),
+    url_rules.site_rule(url_rules.BLOCK, "example.com/en/"),
+    url_rules.site_rule(url_rules.ALLOW, "www.example.com/en/"),
+    url_rules.site_rule(url_rules.BLOCK, "net/es/"),
+    url_rules.site_rule(url_rules.BLOCK, "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by the longest site rule for its URL, or else by patterns of unwanted URLs."""
+    judged = url_rules.judge_urls(read(spark, data_dir, "pages"), [*SITES, *url_rules.UNWANTED], keep=["page_id"])
+    site = F.when(F.col("rank") > 0, F.substr("pattern", F.lit(3)))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", "pattern")
