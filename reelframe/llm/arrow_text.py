@@ -90,6 +90,14 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have, whatever its columns are called."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def ship_package(context: SparkContext) -> None:
     """Let the workers import this package where it isn't installed, executors that join later included."""
     package = Path(__file__).resolve().parents[1]

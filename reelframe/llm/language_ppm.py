@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.arrow_text import map_columns, portions, text_buffer
+from reelframe.llm.arrow_text import map_columns, portions, text_buffer, unused
 
 #: Texts per language that the statistics are learned from, on average.
 SAMPLE_TEXTS = 2_000
@@ -172,7 +172,7 @@ def identify_languages(docs: DataFrame, model: PpmModel, text: str = "text", kee
         names = np.array([*model.languages, "und"], object)
         for texts in portions(batch.column(text)):
             rows = batch.slice(done, len(texts))
-            known = rows.column("_letter").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+            known = rows.column(letter).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             best, score = np.full(len(rows), len(model.languages)), np.zeros(len(rows))
             if model.languages:
                 bits = model.lengths(texts)
@@ -181,5 +181,6 @@ def identify_languages(docs: DataFrame, model: PpmModel, text: str = "text", kee
             yield rows, [pa.array(names[best], pa.string()), pa.array(score)]
             done += len(texts)
 
-    marked = docs.withColumn("_letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    letter = unused(docs, "letter")
+    marked = docs.withColumn(letter, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     return map_columns(marked, lambda: work, "lang_pred string, score double", docs.columns if keep is None else keep)

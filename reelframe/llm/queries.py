@@ -118,9 +118,9 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines, short ones included, that an earlier place has, and the spans cut from them."""
-    cleaned = repeated_lines.remove_repeated_lines(read(spark, data_dir, "documents"), least_size=1)
-    return cleaned.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text")
+    """Documents without the passages that an earlier place has, the spans cut, and repeated lines too short to cut."""
+    cleaned = repeated_lines.remove_repeated_lines(read(spark, data_dir, "documents"), short_repeats=True)
+    return cleaned.select("doc_id", F.size("removed").alias("n_removed"), "removed", "short_repeats", "text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

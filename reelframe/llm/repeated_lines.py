@@ -1,16 +1,16 @@
-"""Removes lines that an earlier document, or an earlier place of the same one, already has.
+"""Removes lines and passages that an earlier document, or an earlier place of the same one, already has.
 
-Lines are normalised and hashed where their text is; only digests and places
-are shuffled.  Per digest the earliest place stays (smallest document id,
-then smallest offset), all others are cut out of their texts.
-
-Where short lines are to stay, they still count together: a passage broken
-into short lines is found by the shortest runs of lines that are long enough.
+Lines are cut into sentences, which are normalised and hashed where their text
+is; only digests and places are shuffled.  A repeated passage may start and end
+anywhere in a line: it is found by the shortest runs of sentences in it that are
+long enough.  Per digest the earliest place stays (smallest document id, then
+smallest offset), all others are cut out of their texts.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,96 +19,143 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.arrow_text import ALNUM_WORDS, map_columns
+from reelframe.llm.arrow_text import ALNUM_WORDS, map_columns, unused
+from reelframe.llm.components import stored
 
-#: Shorter lines (headings, closings, legal notices) say too little to count as copied on their own.
-#: A size is the normalised line's UTF-8 bytes, as many scripts put no spaces between words; a word has five at least.
+#: Shorter text (headings, closings, legal notices) says too little to count as copied on its own.
+#: A size is the normalised text's UTF-8 bytes, as many scripts put no spaces between words; a word has five at least.
 LEAST_SIZE = 100
 SPANS = "array<struct<start:bigint,stop:bigint>>"
 ALNUM = ALNUM_WORDS.tobytes()
+#: Up to the end of a sentence, with closing quotes and brackets and the space behind it, or of the line.
+MARKS = ".!?\u2026\u3002\uff01\uff1f\u0964\u061f"
+SENTENCE = re.compile(rf"[^\n{MARKS}]*(?:[{MARKS}]+[\"')\]\u201d\u2019\u00bb\u300d]*[^\S\n]*\n?|\n|\Z)")
+#: A digest with more than this share of all repeated places is dealt out to several tasks.
+HOT_SHARE = 0.001
+
+
+def digest_of(data: bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
 
+def normalised(text: str) -> tuple[bytes, int]:
+    """The text without case of A-Z, punctuation and spacing (unless it has nothing but punctuation), and its size."""
+    plain = text.encode("utf-8", "replace")
+    words = plain.translate(ALNUM).split() or plain.split()
+    normal = b" ".join(words)
+    return normal, max(len(normal), 5 * len(words))
 
-def line_digests(text: str, least_size: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, stop (characters, line break included) and digest of every line that is long enough.
 
-    For a shorter line there are the shortest runs of lines that start or end with it and are long enough together.
-    They cover every line of a repeated passage, whatever stands around it.  Case of A-Z, punctuation and spacing don't
-    matter to the digest, unless a line has nothing but punctuation.  Blank lines count for nothing.
+def passage_digests(text: str, least_size: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, stop (characters) and digest of the shortest runs of sentences that are long enough together.
+
+    There is one for every sentence that such a run starts or ends with.  They cover every sentence of a repeated
+    passage, whatever stands around it.  Blank lines count for nothing.
     """
-    start, lines = 0, []
-    for line in text.split("\n"):
-        stop = min(start + len(line) + 1, len(text))
-        if line and not line.isspace():
-            plain = line.encode("utf-8", "replace")
-            words = plain.translate(ALNUM).split() or plain.split()
-            normal = b" ".join(words)
-            digest = hashlib.blake2b(normal, digest_size=16).digest()
-            lines.append((start, stop, digest, max(len(normal), 5 * len(words))))
-        start = stop
+    sentences = []
+    for match in SENTENCE.finditer(text):
+        normal, size = normalised(match.group())
+        if normal:
+            sentences.append((*match.span(), digest_of(normal), size))
 
     def run(first: int, last: int) -> tuple[int, int, bytes]:
-        digest = lines[first][2]
+        digest = sentences[first][2]
         if first < last:
-            digest = hashlib.blake2b(b"".join(line[2] for line in lines[first : last + 1]), digest_size=16).digest()
-        return lines[first][0], lines[last][1], digest
+            digest = digest_of(b"".join(x[2] for x in sentences[first : last + 1]))
+        return sentences[first][0], sentences[last][1], digest
 
     first = size = 0
-    for last, line in enumerate(lines):
-        size += line[3]
+    for last, sentence in enumerate(sentences):
+        size += sentence[3]
         if size < least_size and first:
             yield run(first - 1, last)
         while size >= least_size:
             yield run(first, last)
-            size -= lines[first][3]
+            size -= sentences[first][3]
             first += 1
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_size: int = LEAST_SIZE) -> DataFrame:
-    """Every row of ``docs`` with repeated lines cut from ``text``, and the cut spans in ``removed``.
+def short_line_digests(text: str, least_size: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, stop and digest of every line that isn't blank and too short to be cut on its own."""
+    start = 0
+    for line in text.split("\n"):
+        stop = min(start + len(line) + 1, len(text))
+        normal, size = normalised(line)
+        if normal and size < least_size:
+            yield start, stop, digest_of(b"line " + normal)
+        start = stop
+
 
-    ``removed`` holds character offsets in the original text, in order; it is empty where nothing was cut.  Rows
-    without an id rank after all others.  Rows equal in id and text are one document: they all come back alike.  A
-    null text stays null.  ``least_size`` is the size from which a line counts on its own, and shorter ones count
-    together with their neighbours; with 1 every line that isn't blank counts.  A line is cut only where an equal
-    one stands earlier.
+def repeated_places(places: DataFrame) -> DataFrame:
+    """The rows of ``places`` (``digest``, ``place``) whose digest has an earlier place.
+
+    A digest that very many rows share is cut into parts, so that no task gets them all.
+    """
+    repeated = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = stored(repeated, "repeated")
+    share = (repeated.agg(F.sum("n")).first()[0] or 0) * HOT_SHARE + 1
+    # Fewer than 1 / HOT_SHARE digests have such a share.
+    hot = F.broadcast(repeated.where(F.col("n") > share).select("digest", F.ceil(F.col("n") / share).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = places.join(hot, "digest", "left").withColumn("part", F.pmod(F.xxhash64("place"), parts).cast("int")).drop("parts")
+    firsts = repeated.join(hot, "digest", "left").select("digest", "first", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return dealt.join(firsts, ["digest", "part"]).where("first != place").drop("first", "part")
+
+
+def remove_repeated_lines(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_size: int = LEAST_SIZE, short_repeats: bool = False
+) -> DataFrame:
+    """Every row of ``docs`` with repeated lines and passages cut from ``text``, and the cut spans in ``removed``.
+
+    ``removed`` holds character offsets in the original text, in order; it is empty where nothing was cut.  Text is cut
+    only where equal text of ``least_size`` stands earlier.  With ``short_repeats`` a column of that name lists the
+    shorter lines that stand earlier too; they stay in the text, as headings and notices do no harm.
+
+    Rows without an id rank after all others.  Rows equal in id and text are one document: they all come back alike.
+    A null text stays null.  Columns named like the added ones are replaced.
     """
 
     def work(batch: pa.RecordBatch) -> Iterator:
         for start in range(0, batch.num_rows, 512):
             rows = batch.slice(start, 512)
-            found = [(k, *line) for k, text in enumerate(rows.column("_text").to_pylist()) for line in line_digests(text, least_size)]
+            found = []
+            for k, text in enumerate(rows.column("text").to_pylist()):
+                found += [(k, False, *x) for x in passage_digests(text, least_size)]
+                if short_repeats:
+                    found += [(k, True, *x) for x in short_line_digests(text, least_size)]
             if found:
-                at, starts, stops, digests = zip(*found)
-                yield rows.take(pa.array(at)), [pa.array(starts, pa.int64()), pa.array(stops, pa.int64()), pa.array(digests, pa.binary())]
+                at, *columns = zip(*found)
+                types = [pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
+                yield rows.take(pa.array(at)), [pa.array(values, kind) for values, kind in zip(columns, types)]
 
     def after_previous(span: Column, k: Column) -> Column:
         # Runs overlap; in order of their starts their stops never fall.
         previous = F.get("removed", k - 1)["stop"]
         return F.struct(F.greatest(span["start"], previous).alias("start"), span["stop"].alias("stop"))
 
-    # A document is known by its id and a digest of its text, as ids may be null or repeated.
-    key = [F.col(doc_id).alias("_id"), F.unhex(F.md5(F.col(text))).alias("_md5")]
-    texts = docs.where(F.col(text).isNotNull()).select(*key, F.col(text).alias("_text"))
-    lines = map_columns(texts, lambda: work, "start bigint, stop bigint, digest binary", ["_id", "_md5"])
-    place = F.struct(F.col("_id").isNull().alias("last"), "_id", "_md5", "start")
-    repeated = (
-        lines.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("latest"))
-        .where("first != latest")
-        .select("digest", "first")
-    )
+    def spans(short: bool) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("short") == short, F.struct("place.start", "stop"))))
+
+    # A document is known by its id and a hash of its text, as ids may be null or repeated.
+    key = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    texts = docs.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text"))
+    found = map_columns(texts, lambda: work, "short boolean, start bigint, stop bigint, digest binary", ["key"])
+    places = found.select("digest", F.struct("key.*", "start").alias("place"), "stop", "short")
     cut = (
-        lines.join(repeated, "digest")
-        .where(~F.col("first").eqNullSafe(place))
-        .groupBy(F.col("_id").alias("_cut_id"), F.col("_md5").alias("_cut_md5"))
-        .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed"))
+        repeated_places(places)
+        .groupBy(F.struct("place.last", "place.id", "place.hash").alias("key"))
+        .agg(spans(False).alias("removed"), spans(True).alias("short_repeats"))
         .withColumn("removed", F.filter(F.transform("removed", after_previous), lambda x: x["start"] < x["stop"]))
     )
-    keyed = docs.drop("removed").select("*", *key)
-    same = keyed["_md5"].eqNullSafe(cut["_cut_md5"]) & keyed["_id"].eqNullSafe(cut["_cut_id"])
-    joined = keyed.join(cut, same, "left").drop("_id", "_md5", "_cut_id", "_cut_md5")
-    joined = joined.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
-    return cut_spans(joined, text, "removed").select(*docs.drop("removed").columns, "removed")
+    added = ["removed", "short_repeats"] if short_repeats else ["removed"]
+    kept = docs.drop(*added)
+    own = unused(kept, "key")
+    joined = kept.withColumn(own, key).join(cut.select(F.col("key").alias(own), *added), own, "left")
+    joined = joined.select(*kept.columns, *[F.coalesce(c, F.array().cast(SPANS)).alias(c) for c in added])
+    if short_repeats:
+        uncut = F.filter("short_repeats", lambda x: ~F.exists("removed", lambda y: (y["start"] <= x["start"]) & (x["stop"] <= y["stop"])))
+        joined = joined.withColumn("short_repeats", uncut)
+    return cut_spans(joined, text, "removed").select(*kept.columns, *added)
 
 
 def cut_spans(docs: DataFrame, text: str, spans: str) -> DataFrame:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.llm.arrow_text import SPACED_WORDS, map_columns, portions, words_of
+from reelframe.llm.arrow_text import SPACED_WORDS, map_columns, portions, unused, words_of
 from reelframe.llm.components import connected_components, stored
 
 #: Fingerprints that the upper tree is built from, on average, and those that a shard should hold.
@@ -162,24 +162,28 @@ def near_duplicates(
     texts have fingerprint 0 and are linked like any other.  Rows without an id have a fingerprint but no component,
     and link nothing; equal rows share their component, and rows with the same id and other texts have their own.
     """
-    keep = [doc_id] if keep is None else keep
+    added = ["fingerprint", "component_id"]
+    keep = [c for c in ([doc_id] if keep is None else keep) if c not in added]
 
     def work(batch: pa.RecordBatch) -> Iterator:
         done = 0
-        for texts in portions(batch.column(text)):
+        for texts in portions(batch.column("text")):
             yield batch.slice(done, len(texts)), [pa.array(fingerprints(texts, shingle).view(np.int64))]
             done += len(texts)
 
-    marked = stored(map_columns(docs, lambda: work, "_print bigint", list(dict.fromkeys([*keep, doc_id]))), "fingerprints")
+    rows = docs.select(F.struct(F.lit(0), *keep).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    marked = stored(map_columns(rows, lambda: work, "_print bigint", ["row", "id"]), "fingerprints")
     # Copies are one fingerprint from here on, named by its smallest document id.
-    prints = marked.where(F.col(doc_id).isNotNull()).groupBy("_print").agg(F.min(doc_id).alias("_first"))
+    prints = marked.where(F.col("id").isNotNull()).groupBy("_print").agg(F.min("id").alias("_first"))
     components = connected_components(close_pairs(prints, max_bits))
     classes = prints.join(components, F.col("_first") == F.col("node"), "left")
-    classes = classes.select("_print", F.coalesce("root", "_first").alias("component_id"))
-    named = marked.drop("component_id", "fingerprint").join(classes, "_print", "left")
-    named = named.withColumn("fingerprint", F.lower(F.lpad(F.hex("_print"), 16, "0")))
-    named = named.withColumn("component_id", F.when(F.col(doc_id).isNotNull(), F.col("component_id")))
-    return named.select(*[c for c in keep if c not in ("fingerprint", "component_id")], "fingerprint", "component_id")
+    classes = classes.select("_print", F.coalesce("root", "_first").alias("component"))
+    named = marked.join(classes, "_print", "left")
+    return named.select(
+        *[F.col("row")[c].alias(c) for c in keep],
+        F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("id").isNotNull(), F.col("component")).alias("component_id"),
+    )
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -217,19 +221,20 @@ def keep_first_documents(docs: DataFrame, shingle: int, max_bits: int, doc_id: s
 
     Of several rows of a group with that id one stays.  Rows without an id belong to no group and all stay.
     """
-    keyed = docs.withColumn("_md5", F.md5(text))
-    classes = near_duplicates(keyed, shingle, max_bits, doc_id, text, keep=[doc_id, "_md5"]).where(F.col(doc_id).isNotNull())
-    classes = stored(classes.select(F.struct(F.col(doc_id).alias("id"), F.coalesce("_md5", F.lit("")).alias("text")).alias("row"), "component_id"), "groups")
+    digest = unused(docs, "digest")
+    keyed = docs.withColumn(digest, F.coalesce(F.md5(text), F.lit("")))
+    classes = near_duplicates(keyed, shingle, max_bits, doc_id, text, keep=[doc_id, digest]).where(F.col(doc_id).isNotNull())
+    classes = stored(classes.select(F.struct(F.col(doc_id).alias("id"), F.col(digest).alias("text")).alias("row"), "component_id"), "groups")
     first = classes.groupBy("component_id").agg(F.min("row").alias("first"))
     others = classes.join(first, "component_id").where("row != first").select("row.*").distinct()
     repeated = classes.groupBy("row").count().where("count > 1").select("row.*").join(others, ["id", "text"], "left_anti")
 
     def same(rows: DataFrame) -> Column:
-        return (keyed[doc_id] == rows["id"]) & (F.coalesce(keyed["_md5"], F.lit("")) == rows["text"])
+        return (keyed[doc_id] == rows["id"]) & (keyed[digest] == rows["text"])
 
     kept = keyed.join(others, same(others), "left_anti")
     repeated = stored(repeated, "repeated")
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    once = keyed.join(repeated, same(repeated), "left_semi").dropDuplicates([doc_id, "_md5"])
+    once = keyed.join(repeated, same(repeated), "left_semi").dropDuplicates([doc_id, digest])
     return kept.join(repeated, same(repeated), "left_anti").unionByName(once).select(docs.columns)

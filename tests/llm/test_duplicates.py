@@ -1,11 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reelframe.llm import queries, repeated_lines, simhash_tree
+from reelframe.llm import language_ppm, queries, repeated_lines, simhash_tree
 from reelframe.llm.components import connected_components
 
 
@@ -116,10 +117,63 @@ def test_every_repeated_line_is_cut_where_none_is_too_short(spark):
     assert got == {1: rows[0][1], 2: " \n* * *\nother\n", 3: "\n\n"}
 
 
-def test_queried_documents_lose_short_repeated_lines(spark, tmp_path):
-    rows = [(1, "Read more\nfirst"), (2, "second\nRead more")]
+def test_queried_documents_keep_short_repeated_lines_and_list_them(spark, tmp_path):
+    passage = " ".join(f"word{k}" for k in range(25))
+    rows = [(1, f"Read more\nthis:\n{passage}\nfirst"), (2, f"second\nRead more\n{passage}")]
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
-    assert {r.doc_id: r.text for r in queries.documents_without_repeats(spark, str(tmp_path)).collect()} == {1: rows[0][1], 2: "second\n"}
+    got = {r.doc_id: r for r in queries.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert (got[1].text, got[1].short_repeats) == (rows[0][1], [])
+    assert (got[2].text, [tuple(x) for x in got[2].short_repeats]) == ("second\nRead more\n", [(7, 17)])
+
+
+def repeats_word_by_word(texts, size):
+    """For every text the set of words (places) inside a stretch of ``size`` words that stands in an earlier text."""
+    seen, found = set(), []
+    for text in texts:
+        words = re.findall(r"\w+", text.lower())
+        stretches = [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+        found.append({i + k for i, s in enumerate(stretches) if s in seen for k in range(size)})
+        seen |= set(stretches)
+    return found
+
+
+def test_passages_are_found_wherever_they_start_and_end(spark):
+    """Passages of 60 words on lines of their own, inside a line and across line breaks."""
+    pick = random.Random(11)
+
+    def prose(n):
+        words = (f"{pick.choice('bcdfg')}{pick.randrange(10**5)}" for _ in range(n))
+        return "".join(w + pick.choice([" "] * 8 + [". ", "! ", ".\n"]) for w in words)
+
+    passages = [prose(60) for _ in range(8)]
+    texts = [prose(90) for _ in range(30)]
+    texts += [prose(30) + pick.choice(["", "\n"]) + passages[k % 8] + pick.choice(["", "\n"]) + prose(30) for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    expected = repeats_word_by_word(texts, 12)
+    for n, text in enumerate(texts):
+        cut = {k for k, m in enumerate(re.finditer(r"\w+", text)) if any(a <= m.start() < b for a, b in got[n].removed)}
+        assert cut <= expected[n]
+        assert not expected[n] or len(cut) > len(expected[n]) / 2
+        left = "".join(text[a:b] for a, b in zip([0, *(x[1] for x in got[n].removed)], [*(x[0] for x in got[n].removed), len(text)]))
+        assert got[n].text == left
+
+
+def test_frequent_lines_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "HOT_SHARE", 0.1)
+    line = "x" * 200
+    docs = spark.createDataFrame([(n, f"{line}\nown{n}") for n in range(500)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert got == {n: f"own{n}" if n else f"{line}\nown0" for n in range(500)}
+
+
+def test_columns_of_any_name_come_back(spark):
+    names = ["letter", "text_", "key", "key_", "short", "digest", "place", "start", "stop", "_md5", "_id", "_print", "_first", "half", "cell", "node", "row", "id"]
+    docs = spark.createDataFrame([(1, "a b c", *names), (2, "a b c", *names)], ["doc_id", "text", *names])
+    languages = language_ppm.identify_languages(docs, language_ppm.learn_languages(docs.withColumn("lang", F.lit("en"))))
+    groups = simhash_tree.near_duplicates(docs, 3, 3, keep=docs.columns)
+    for result in (repeated_lines.remove_repeated_lines(docs), groups, simhash_tree.keep_first_documents(docs, 3, 3), languages):
+        assert all([r[c] for c in names] == names for r in result.collect())
 
 
 def test_long_passages_in_short_lines_are_cut_whole(spark):
