@@ -1,10 +1,12 @@
 """Removes lines and passages that an earlier document, or an earlier place of the same one, already has.
 
 Lines are cut into sentences, which are normalised and hashed where their text
-is; only digests and places are shuffled.  A repeated passage may start and end
-anywhere in a line: it is found by the shortest runs of sentences in it that are
-long enough.  Per digest the earliest place stays (smallest document id, then
-smallest offset), all others are cut out of their texts.
+is.  A repeated passage may start and end anywhere in a line: it is found by the
+shortest runs of sentences in it that are long enough.  A first pass shuffles
+hashes alone and marks those that recur in a bitmap of fixed size; a second one
+passes on the places that the bitmap doesn't rule out.  Per digest the earliest
+place stays (smallest document id, then smallest offset), all others are cut out
+of their texts.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ ALNUM = ALNUM_WORDS.tobytes()
 #: Up to the end of a sentence, with closing quotes and brackets and the space behind it, or of the line.
 MARKS = ".!?\u2026\u3002\uff01\uff1f\u0964\u061f"
 SENTENCE = re.compile(rf"[^\n{MARKS}]*(?:[{MARKS}]+[\"')\]\u201d\u2019\u00bb\u300d]*[^\S\n]*\n?|\n|\Z)")
+#: Size of the bitmap.  Hashes that share a bit cost some places too many in the shuffle, never a result.
+FILTER_BITS = 1 << 27
 #: A digest with more than this share of all repeated places is dealt out to several tasks.
 HOT_SHARE = 0.001
 
@@ -86,6 +90,17 @@ def short_line_digests(text: str, least_size: int) -> Iterator[tuple[int, int, b
         start = stop
 
 
+def recurring(hashes: DataFrame) -> np.ndarray:
+    """Bitmap of the ``hash`` values that occur more than once."""
+    repeated = hashes.groupBy("hash").count().where("count > 1")
+    bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
+    parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bitmap = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for part, bits in parts.collect():  # all parts together have FILTER_BITS bits
+        bitmap[part - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
 def repeated_places(places: DataFrame) -> DataFrame:
     """The rows of ``places`` (``digest``, ``place``) whose digest has an earlier place.
 
@@ -115,18 +130,31 @@ def remove_repeated_lines(
     A null text stays null.  Columns named like the added ones are replaced.
     """
 
-    def work(batch: pa.RecordBatch) -> Iterator:
+    def runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+        """Hashes of all runs of sentences and short lines, their rows, and the columns that describe them."""
+        found = []
+        for k, text in enumerate(rows.column("text").to_pylist()):
+            found += [(k, False, *x) for x in passage_digests(text, least_size)]
+            if short_repeats:
+                found += [(k, True, *x) for x in short_line_digests(text, least_size)]
+        at, *columns = zip(*found) if found else [()] * 5
+        types = [pa.bool_(), pa.int64(), pa.int64(), pa.binary(16)]
+        columns = [pa.array(values, kind) for values, kind in zip(columns, types)]
+        hashes = np.frombuffer(columns[-1].buffers()[1] or b"", np.int64)[: 2 * len(at) : 2]
+        return hashes, np.array(at, np.int64), [*columns[:-1], columns[-1].cast(pa.binary())]
+
+    def hashed(batch: pa.RecordBatch) -> Iterator:
+        for start in range(0, batch.num_rows, 512):
+            yield batch.slice(0, 0), [pa.array(runs(batch.slice(start, 512))[0])]
+
+    def filtered(batch: pa.RecordBatch) -> Iterator:
+        bitmap = shared.value
         for start in range(0, batch.num_rows, 512):
             rows = batch.slice(start, 512)
-            found = []
-            for k, text in enumerate(rows.column("text").to_pylist()):
-                found += [(k, False, *x) for x in passage_digests(text, least_size)]
-                if short_repeats:
-                    found += [(k, True, *x) for x in short_line_digests(text, least_size)]
-            if found:
-                at, *columns = zip(*found)
-                types = [pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
-                yield rows.take(pa.array(at)), [pa.array(values, kind) for values, kind in zip(columns, types)]
+            hashes, at, columns = runs(rows)
+            bits = hashes % FILTER_BITS
+            kept = pa.array(np.flatnonzero(bitmap[bits >> 3] >> (bits & 7) & 1))
+            yield rows.take(pa.array(at).take(kept)), [c.take(kept) for c in columns]
 
     def after_previous(span: Column, k: Column) -> Column:
         # Runs overlap; in order of their starts their stops never fall.
@@ -139,10 +167,11 @@ def remove_repeated_lines(
     # A document is known by its id and a hash of its text, as ids may be null or repeated.
     key = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     texts = docs.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text"))
-    found = map_columns(texts, lambda: work, "short boolean, start bigint, stop bigint, digest binary", ["key"])
+    shared = docs.sparkSession.sparkContext.broadcast(recurring(map_columns(texts, lambda: hashed, "hash bigint", [])))
+    found = map_columns(texts, lambda: filtered, "short boolean, start bigint, stop bigint, digest binary", ["key"])
     places = found.select("digest", F.struct("key.*", "start").alias("place"), "stop", "short")
     cut = (
-        repeated_places(places)
+        repeated_places(stored(places, "places"))
         .groupBy(F.struct("place.last", "place.id", "place.hash").alias("key"))
         .agg(spans(False).alias("removed"), spans(True).alias("short_repeats"))
         .withColumn("removed", F.filter(F.transform("removed", after_previous), lambda x: x["start"] < x["stop"]))
