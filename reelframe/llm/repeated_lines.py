@@ -154,16 +154,20 @@ def remove_repeated_lines(
             hashes, at, columns = runs(rows)
             bits = hashes % FILTER_BITS
             kept = pa.array(np.flatnonzero(bitmap[bits >> 3] >> (bits & 7) & 1))
-            yield rows.take(pa.array(at).take(kept)), [c.take(kept) for c in columns]
+            yield rows.select(["key"]).take(pa.array(at).take(kept)), [c.take(kept) for c in columns]
 
-    def after_previous(span: Column, k: Column) -> Column:
-        # Runs overlap; in order of their starts their stops never fall.
-        previous = F.get("removed", k - 1)["stop"]
-        return F.struct(F.greatest(span["start"], previous).alias("start"), span["stop"].alias("stop"))
+    def opens(span: Column, k: Column) -> Column:
+        return F.coalesce(F.get("removed", k - 1)["stop"] < span["start"], F.lit(True))
+
+    def closes(span: Column, k: Column) -> Column:
+        return F.coalesce(F.get("removed", k + 1)["start"] > span["stop"], F.lit(True))
 
     def spans(short: bool) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("short") == short, F.struct("place.start", "stop"))))
 
+    # Runs overlap; in order of their starts their stops never fall.
+    ends = F.filter("removed", opens), F.filter("removed", closes)
+    merged = F.zip_with(*ends, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
     # A document is known by its id and a hash of its text, as ids may be null or repeated.
     key = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     texts = docs.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text"))
@@ -174,7 +178,7 @@ def remove_repeated_lines(
         repeated_places(stored(places, "places"))
         .groupBy(F.struct("place.last", "place.id", "place.hash").alias("key"))
         .agg(spans(False).alias("removed"), spans(True).alias("short_repeats"))
-        .withColumn("removed", F.filter(F.transform("removed", after_previous), lambda x: x["start"] < x["stop"]))
+        .withColumn("removed", merged)
     )
     added = ["removed", "short_repeats"] if short_repeats else ["removed"]
     kept = docs.drop(*added)

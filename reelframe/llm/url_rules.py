@@ -84,8 +84,11 @@ def file_rules(rules: Sequence[Rule], tokens: DataFrame) -> DataFrame:
     URLs have.
     """
     ordered = sorted(rules, key=lambda r: (-r.rank, -len(r.pattern)))
-    listed = [(n, r.verdict, r.pattern, r.rank, regex_of(r), tokens_of(r) or [""]) for n, r in enumerate(ordered)]
-    table = tokens.sparkSession.createDataFrame(listed, "place int, verdict string, pattern string, rank int, regex string, tokens array<string>")
+    fields = ["place", "verdict", "pattern", "rank", "regex", "tokens"]
+    listed = [(n, r.verdict, r.pattern, r.rank, regex_of(r), F.array(*map(F.lit, tokens_of(r) or [""]))) for n, r in enumerate(ordered)]
+    rows = F.array(*[F.struct(*[(v if name == "tokens" else F.lit(v)).alias(name) for name, v in zip(fields, row)]) for row in listed])
+    kind = "array<struct<place:int,verdict:string,pattern:string,rank:int,regex:string,tokens:array<string>>>"
+    table = tokens.sparkSession.range(1).select(F.inline(rows.cast(kind)))
     options = table.select("place", F.explode("tokens").alias("token"))
     counts = tokens.join(F.broadcast(options.select("token").distinct()), "token").groupBy("token").count()
     rarest = options.join(counts, "token", "left").groupBy("place").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token"))
