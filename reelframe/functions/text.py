@@ -35,8 +35,3 @@ def safe_file_part(c: Column) -> Column:
 def is_ascii_digits(c: Column) -> Column:
     """True for a non-empty run of ASCII digits."""
     return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
-
-
-def contains_ci(haystack: Column, needle: Column) -> Column:
-    """Case-insensitive containment using Unicode lower case; null haystack never matches."""
-    return F.coalesce(F.contains(F.lower(haystack), F.lower(needle)), F.lit(False))

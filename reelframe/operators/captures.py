@@ -44,14 +44,6 @@ COMMENT_SCHEMA = (
 )
 USER_SCHEMA = "uid string, id string, unique_id string, nickname string"
 
-VIDEO_OUTPUT = [
-    "video_id", "video_timestamp", "video_duration", "video_locationcreated", "video_diggcount",
-    "video_sharecount", "video_commentcount", "video_playcount", "video_description", "video_is_ad",
-    "video_stickers", "author_username", "author_name", "author_followercount", "author_followingcount",
-    "author_heartcount", "author_videocount", "author_diggcount", "author_verified", "poi_name",
-    "poi_address", "poi_city", "data_collection_engine",
-]
-
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
     """One row per capture id (stored copies of a row are identical)."""
@@ -59,7 +51,9 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
 
 
 def with_class(captures: DataFrame) -> DataFrame:
-    """Add ``response_class``; the body is parsed once, into a column the rules share."""
+    """Add ``response_class``, unless it is there; the body is parsed once, into a column the rules share."""
+    if "response_class" in captures.columns:
+        return captures
     staged = captures.withColumn("_v", F.try_parse_json(F.col("body")))
     cls = response_class(F.col("engine"), F.col("endpoint"), F.col("http_status"), F.col("body"), F.col("_v"))
     return staged.withColumn("response_class", cls).drop("_v")

@@ -111,11 +111,21 @@ def latest_runs(captures: DataFrame) -> DataFrame:
     return captures.join(last, [*feed, "run_id"], "left_semi")
 
 
+def classified(captures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The captures that ``wanted`` (rows with a ``capture_id``) lists, with their class, written once to the shared folder.
+
+    Which feeds and runs count is settled without bodies.  Bodies are then read and classed once, whatever number of
+    steps follows; those of failed responses are left out.
+    """
+    rows = with_class(captures.join(wanted.select("capture_id").distinct(), "capture_id", "left_semi"))
+    return rows.withColumn("body", F.when(F.col("response_class") == "ok", F.col("body"))).checkpoint()
+
+
 def captures_for(captures: DataFrame, keys: DataFrame) -> DataFrame:
-    """Latest captures of the feeds that ``feed_keys`` names, so nothing else is parsed."""
+    """Latest captures, with their class, of the feeds that ``feed_keys`` names, so nothing else is parsed."""
     endpoint = F.create_map(*[F.lit(t) for pair in FEED_ENDPOINT.items() for t in pair])[F.col("kind")]
     wanted = keys.select(endpoint.alias("endpoint"), "engine", F.col("feed_target").alias("target")).distinct()
-    return latest_runs(captures.join(wanted, ["endpoint", "engine", "target"], "left_semi"))
+    return classified(captures, latest_runs(captures.drop("body").join(wanted, ["endpoint", "engine", "target"], "left_semi")))
 
 
 def feed_items(captures: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.blobs import user_fields
+from reelframe.functions.jsonx import as_bigint
 from reelframe.functions.timex import epoch_to_utc
 from reelframe.operators.dedup import first_per_key
 
@@ -71,18 +72,31 @@ def comment_view(comments: DataFrame) -> DataFrame:
     )
 
 
-def comment_view_wide(comments: DataFrame) -> DataFrame:
-    """The eleven-column page-engine layout; missing likes, replies and time read 0."""
-    return comments.select(
-        "cid",
-        "aweme_id",
-        "text",
-        F.coalesce("digg_count", F.lit(0)).alias("digg_count"),
-        F.coalesce("reply_comment_total", F.lit(0)).alias("reply_comment_total"),
-        F.coalesce("create_time", F.lit(0)).alias("create_time"),
-        "user_unique_id",
-        "user_nickname",
-        "user_uid",
-        "user",
-        "data_collection_engine",
+def page_comments(items: DataFrame) -> DataFrame:
+    """Comments that the page engine collected, in its eleven columns; missing likes, replies and time read 0.
+
+    ``items`` are feed items with their text.  The video is the one the page was requested for.
+    """
+    fields = "cid string, text string, digg_count string, reply_comment_total string, create_time string, user string"
+    c = F.from_json(F.col("item"), fields)
+    user = F.when(F.startswith(F.ltrim(c["user"]), F.lit("{")) & (F.size(F.json_object_keys(c["user"])) > 0), c["user"])
+    u = F.from_json(user, "unique_id string, nickname string, uid string")
+
+    def number(name: str):
+        return F.coalesce(as_bigint(c[name]), F.lit(0)).alias(name)
+
+    return items.select(
+        F.nullif(c["cid"], F.lit("")).alias("cid"),
+        F.col("target").alias("aweme_id"),
+        c["text"].alias("text"),
+        number("digg_count"),
+        number("reply_comment_total"),
+        number("create_time"),
+        u["unique_id"].alias("user_unique_id"),
+        u["nickname"].alias("user_nickname"),
+        u["uid"].alias("user_uid"),
+        # Written anew, so that escaped characters stand as themselves.
+        F.coalesce(F.to_json(F.try_parse_json(user)), user).alias("user"),
+        F.lit("dom").alias("data_collection_engine"),
+        *[c for c in items.columns if c in ("captured_at", "capture_id", "pos")],
     )

@@ -295,10 +295,15 @@ def assemble(
 
 
 def with_item_text(items: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``item``, the JSON text of assembled items, read from the pages they came from."""
-    pages = captures.join(items.select("capture_id").distinct(), "capture_id", "left_semi")
-    texts = _parsed(pages).select("capture_id", "_items").dropDuplicates(["capture_id"])
-    return items.join(texts.select("capture_id", F.posexplode("_items").alias("pos", "item")), ["capture_id", "pos"])
+    """Add ``item``, the JSON text of assembled items, and their page's ``captured_at``.
+
+    Pages are read again, but only the texts of wanted items are shuffled.
+    """
+    wanted = items.groupBy("capture_id").agg(F.collect_set("pos").alias("_wanted"))
+    pages = _parsed(captures.join(wanted, "capture_id"))
+    texts = F.transform("_wanted", lambda pos: F.struct(pos.alias("pos"), F.get("_items", pos).alias("item")))
+    found = pages.select("capture_id", "captured_at", texts.alias("_texts")).dropDuplicates(["capture_id"])
+    return items.join(found.select("capture_id", "captured_at", F.inline("_texts")), ["capture_id", "pos"])
 
 
 def simple_item_feed(captures: DataFrame, engine: str, endpoint: str, max_rank: int) -> DataFrame:

@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.timex import utc_date_of_epoch
 from reelframe.operators.dedup import first_per_key
-
-
-def tag_provenance(rows: DataFrame, tags: dict[str, object]) -> DataFrame:
-    """Add constant context columns (query keyword, hashtag, collection time, ...).
-
-    A tag overwrites a field of the same name; the collection time is a
-    parameter, never read from the clock.
-    """
-    return rows.withColumns({k: F.lit(v) for k, v in tags.items()})
+from reelframe.operators.trees import rooted
 
 
 def project_fields(rows: DataFrame, fields: Sequence[str], types: dict[str, str]) -> DataFrame:
@@ -103,6 +95,41 @@ def query_videos(rows: DataFrame, query: Query, start_date: str, end_date: str)
     return rows.where(in_range).where(query.column())
 
 
+def run_queries(rows: DataFrame, keywords: Sequence[str], hashtags: Sequence[str], start_date: str, end_date: str, collected_at: Column) -> DataFrame:
+    """The rows that each keyword and each hashtag finds, tagged with it and with the time of collection.
+
+    All queries are matched in one pass.  A row that several queries find comes once for each, with the one in
+    ``query_keyword`` or ``query_hashtag``.
+    """
+    both = [("keyword", word) for word in keywords] + [("hashtag_name", tag) for tag in hashtags]
+
+    def found(field: str, term: str) -> Column:
+        keyword, hashtag = (F.lit(term if field == name else None).cast("string") for name in ("keyword", "hashtag_name"))
+        tags = F.struct(keyword.alias("query_keyword"), hashtag.alias("query_hashtag"))
+        return F.when(Condition(field, "EQ", (term,)).column(), tags)
+
+    listed = query_videos(rows, Query(), start_date, end_date).drop("query_keyword", "query_hashtag")
+    listed = listed.withColumn("_tags", F.explode(F.array_compact(F.array(*[found(*query) for query in both]))))
+    return listed.select("*", "_tags.*").drop("_tags").withColumn("scraped_at", collected_at)
+
+
+def comment_trees(comments: DataFrame) -> DataFrame:
+    """Thread of every research comment: its root, its depth below it and the number of replies at any depth.
+
+    A repeated id counts as first returned.  A comment whose parent is its video starts a thread.  Comments that no
+    chain of parents ties to such a one have null root, depth and descendants.
+    """
+    order = ["scraped_at", "video_id", F.col("parent_comment_id").isNull(), "parent_comment_id"]
+    first = first_per_key(comments.select("id", "video_id", "parent_comment_id", "scraped_at"), ["id"], order).drop("scraped_at").checkpoint()
+    # A comment without a parent belongs to no thread; as its own parent it is a cycle.
+    parent = F.coalesce("parent_comment_id", "id")
+    links = first.select("id", F.when(F.col("parent_comment_id").eqNullSafe(F.col("video_id")), None).otherwise(parent).alias("parent"))
+    threads = rooted(links, "id", "parent")
+    return first.join(threads, "id").select(
+        "id", "video_id", "parent_comment_id", F.col("top").alias("root_id"), "depth", F.col("below").alias("descendants")
+    )
+
+
 def backfill_windows(rows: DataFrame, end_date: dt.date, window_days: int, max_total: int, floor_date: dt.date) -> DataFrame:
     """Walk back from ``end_date`` in windows, taking the newest videos until ``max_total``.
 

@@ -38,6 +38,11 @@ def merge_comment_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("run_id", "engine", F.col("target").alias("video_id"), F.col("feed_rank").alias("rank"), F.col("item_id").alias("cid"), "pass_no")
 
 
+def _profile_keys(captures: DataFrame) -> DataFrame:
+    """The ids that users and hashtags have in web-API feeds, worked out once."""
+    return entity_profiles(captures).select("kind", "target", "sec_uid", "entity_id").checkpoint()
+
+
 def _hashtag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _read(spark, data_dir, "targets").where(F.col("kind") == "hashtag")
     return t.select("request_id", "kind", tg.normalize_hashtag(F.col("raw")).alias("target"), "requested_count").where(
@@ -49,7 +54,7 @@ def hashtag_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested hashtag: its challenge id and the chosen engine's feed items up to the count."""
     caps = _read(spark, data_dir, "captures")
     req = _hashtag_requests(spark, data_dir)
-    profiles = entity_profiles(caps)
+    profiles = _profile_keys(caps)
     latest = col.captures_for(caps, col.feed_keys(req, profiles))
     chosen = col.choose_engine(req, profiles, latest).where(F.col("status") == col.OK)
     items, _ = fd.assemble(latest.where(F.col("pass_no") == 0))
@@ -72,7 +77,7 @@ def top_up_hashtag_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     caps = _read(spark, data_dir, "captures")
     req = _hashtag_requests(spark, data_dir)
-    keys = col.feed_keys(req, entity_profiles(caps)).where(F.col("engine") == "api")
+    keys = col.feed_keys(req, _profile_keys(caps)).where(F.col("engine") == "api")
     # Results for '#tag' are preferred to those for the bare tag.
     terms = req.select(
         "request_id",
@@ -80,7 +85,8 @@ def top_up_hashtag_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     searches = caps.where((F.col("engine") == "api") & (F.col("endpoint") == "search_videos"))
     searches = searches.join(terms.select(F.col("term").alias("target")).distinct(), "target", "left_semi")
-    wanted = col.captures_for(caps, keys).unionByName(col.latest_runs(searches))
+    searches = col.classified(caps, col.latest_runs(searches.drop("body")))
+    wanted = col.captures_for(caps, keys).unionByName(searches)
     items, endings = fd.assemble(wanted.where(F.col("pass_no") == 0))
     items = items.select("endpoint", "target", "feed_rank", F.col("item_id").alias("video_id")).checkpoint(eager=True)
     feeds = req.join(keys.select("request_id", "feed_target"), "request_id")
@@ -128,7 +134,8 @@ def _collected(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     resolved = resolved.join(done, "_name", "left")
     todo = resolved.where(F.col("_done").isNull()).select("request_id", "kind", "target")
 
-    profiles = entity_profiles(caps)
+    todo = todo.checkpoint()
+    profiles = _profile_keys(caps)
     latest = col.captures_for(caps, col.feed_keys(todo, profiles))
     items = col.feed_items(latest).checkpoint(eager=True)
     counts = items.groupBy("engine", "endpoint", F.col("target").alias("feed_target")).agg(F.max("feed_rank").alias("_items"))
@@ -167,7 +174,7 @@ def collect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch collection: resolve, skip finished targets, choose the engine, write one output per target.
 
     Requests for one target share its output, a folder of headed CSV files
-    that holds as many items as the largest of them asked for.  A feed
+    (``output=<name>/target_id=<digest of the target>``, as names may clash) that holds as many items as the largest of them asked for.  A feed
     without items gets a file with the header alone, which marks it finished.
     ``file`` names the folder written, or the earlier file of a skipped target.
     """
@@ -175,15 +182,17 @@ def collect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     # The report drives the writes and is also returned; cut its lineage once.
     report = report.checkpoint(eager=True)
     output = F.regexp_extract("file", r"^tables/(.*)$", 1)
+    target_id = F.md5("target").alias("target_id")
     feed = ["engine", "endpoint", "feed_target"]
     outputs = col.largest_request(report.where(F.col("status") == col.OK).withColumn("output", output), ["output", "kind", "target", *feed])
     found = outputs.join(items.withColumnsRenamed({"target": "feed_target"}), feed)
-    rows = fd.with_item_text(col.requested_rows(found, "feed_rank"), latest).select("output", *OUTPUT_COLUMNS)
+    rows = fd.with_item_text(col.requested_rows(found, "feed_rank"), latest).select("output", target_id, *OUTPUT_COLUMNS)
     folder = new_work_dir(spark, "collect")
-    write_csv(tb.spread_by_key(rows, "output"), folder, partition_by=["output"])
+    write_csv(tb.spread_by_key(rows, "target_id"), folder, partition_by=["output", "target_id"])
     empty = outputs.join(items.select("engine", "endpoint", F.col("target").alias("feed_target")), feed, "left_anti")
-    empty.select("output", F.lit(",".join(OUTPUT_COLUMNS)).alias("value")).distinct().write.mode("append").partitionBy("output").text(folder)
-    written = F.when(F.col("status") == col.OK, F.concat(F.lit(f"{folder}/output="), output)).otherwise(F.col("file"))
+    header = F.lit(",".join(OUTPUT_COLUMNS)).alias("value")
+    empty.select("output", target_id, header).distinct().write.mode("append").partitionBy("output", "target_id").text(folder)
+    written = F.when(F.col("status") == col.OK, F.concat(F.lit(f"{folder}/output="), output, F.lit("/target_id="), target_id)).otherwise(F.col("file"))
     return report.select("request_id", "kind", "target", "status", "rows", written.alias("file"))
 
 
@@ -279,7 +288,7 @@ def save_video_comments(spark: SparkSession, data_dir: str, stored_path: str | N
     req = targets.select(tg.video_id_of(F.col("raw")).alias("target"), "requested_count").where(F.col("target").isNotNull())
     req = col.largest_request(req, ["target"])
     caps = _read(spark, data_dir, "captures").where(F.col("endpoint") == "video_comments")
-    caps = col.latest_runs(caps.join(req, "target", "left_semi"))
+    caps = col.classified(caps, col.latest_runs(caps.drop("body").join(req, "target", "left_semi")))
     pref = fd.prefer_source(caps).select(F.col("video_id").alias("target"), F.col("chosen_engine").alias("engine"))
     merged = col.comment_passes(caps, None).join(pref, ["target", "engine"]).join(req, "target")
     merged = fd.with_item_text(col.requested_rows(merged, "feed_rank"), caps)

@@ -1,4 +1,4 @@
-"""Reading flat CSV exports and raw archive files.
+"""Reading flat CSV exports.
 
 Exports come as many CSV files.  Video exports share one header; comment
 exports exist in more than one column order, and Spark's CSV reader maps
@@ -95,13 +95,3 @@ def read_video_csvs(spark: SparkSession, path: str) -> DataFrame:
 def read_comment_csvs(spark: SparkSession, path: str) -> DataFrame:
     """Flat comment exports of any column order as ``comment_exports`` rows."""
     return read_export_csvs(spark, path, "comment_exports")
-
-
-def read_text_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Raw archive files (saved pages, JSON responses) as (path, captured_at, body), one row per file."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("captured_at"),
-        F.col("value").alias("body"),
-    )

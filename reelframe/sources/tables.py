@@ -72,6 +72,10 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Responses archived by batch runs also say how many items the call asked for (null: all).
+SCHEMAS["batch_captures"] = SCHEMAS["captures"] + ", max_items int"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -42,13 +42,13 @@ def _run(writer, path: str | None = None) -> None:
 
 
 def merge_unseen_keys(stream: DataFrame, key: str, columns: Sequence[str], sink: str, checkpoint: str) -> None:
-    """Append each key's first arriving row to a Parquet sink, exactly once.
+    """Append each key's first arriving row to a Parquet sink, exactly once; rows with a null key are left out.
 
     Streaming deduplication keeps the seen keys in checkpointed state and the
     file sink commits each micro-batch once, so replays and restarts never
     add or change rows.
     """
-    rows = stream.where(F.col(key).isNotNull() & (F.col(key) != "")).dropDuplicates([key]).select(*columns)
+    rows = stream.where(F.col(key).isNotNull()).dropDuplicates([key]).select(*columns)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     _run(writer, sink)
 
@@ -71,7 +71,8 @@ def stream_merge_videos(spark: SparkSession, data_dir: str, work: str | None = N
     work = work or new_work_dir(spark, "stream_videos")
     cols = SCHEMAS["video_exports"].split(", ")
     names = [c.split(" ")[0] for c in cols]
-    merge_unseen_keys(table_stream(spark, data_dir, "video_exports"), "video_id", names, f"{work}/table", f"{work}/checkpoint")
+    rows = table_stream(spark, data_dir, "video_exports").where(F.col("video_id") != "")
+    merge_unseen_keys(rows, "video_id", names, f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table").select(
         "video_id", "source_file", "line_no", "video_timestamp", "video_playcount", "author_username"
     )

@@ -11,13 +11,21 @@ from reelframe.streaming import jobs as sj
 def test_stream_merge_comments_one_row_per_cid(spark, sf_dir):
     got = sj.stream_merge_comments(spark, sf_dir).toPandas()
     src = pd.read_parquet(os.path.join(sf_dir, "comment_exports.parquet"))
-    src = src[src.cid.notna() & (src.cid != "")]
+    src = src[src.cid.notna()]
     assert got.cid.is_unique
     assert set(got.cid) == set(src.cid)
     keys = set(map(tuple, src[["cid", "aweme_id", "source_file", "line_no"]].astype(str).values))
     assert all(tuple(map(str, r)) in keys for r in got[["cid", "aweme_id", "source_file", "line_no"]].values)
 
 
+def test_an_empty_comment_id_is_a_key_like_any_other(spark, tmp_path):
+    rows = spark.createDataFrame([("", 1), ("", 2), (None, 3), ("a", 4)], "cid string, line_no bigint")
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))
+    sj.merge_unseen_keys(stream, "cid", ["cid"], str(tmp_path / "sink"), str(tmp_path / "ck"))
+    assert sorted(r.cid for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == ["", "a"]
+
+
 def test_restart_and_replay_add_nothing(spark, sf_dir, tmp_path):
     rows = read_table(spark, sf_dir, "comment_exports").select("cid", "aweme_id", "source_file", "line_no", "digg_count")
     inbox = tmp_path / "inbox"

@@ -12,7 +12,7 @@ def plain_roots(parents):
         while (up := parents[chain[-1]]) in parents and up not in seen:
             chain.append(up)
             seen.add(up)
-        found[node] = None if up in seen else chain
+        found[node] = chain if up is None else None
     below = {node: 0 for node in parents}
     for chain in found.values():
         for up in (chain or [None])[1:]:
