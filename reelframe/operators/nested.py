@@ -8,42 +8,78 @@ deep, names joined with '_'.  Arrays and objects deeper than that stay whole.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, _parse_datatype_string
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType, VariantType, _parse_datatype_string
+
+from reelframe.functions.jsonx import is_json_object
 
 
 def infer_item_type(df: DataFrame, item: str) -> StructType:
-    """Merged type of all JSON objects in column ``item``; other items don't count."""
+    """Merged type of all JSON objects in column ``item``; other items don't count.
+
+    Objects that repeat a key add nothing to the type, but are read with it.
+    """
     objects = df.where(F.ltrim(F.col(item)).startswith("{"))
     text = objects.select(F.schema_of_variant_agg(F.try_parse_json(F.col(item))).alias("t")).first()["t"]
-    if not text or not text.startswith("OBJECT<"):
+    if not text or not text.startswith("OBJECT<") or text == "OBJECT<>":
         return StructType([])
-    parsed = _parse_datatype_string(text.replace("OBJECT<", "STRUCT<"))
-    return parsed if isinstance(parsed, StructType) else StructType([])
+    # Keys stand in backticks where they could be taken for something else.
+    return _readable(_parse_datatype_string(re.sub("(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", text)))
+
 
+def _readable(dtype: DataType) -> DataType:
+    """The type with text where only nulls, empty objects or values of several types were seen."""
+    if isinstance(dtype, StructType) and dtype.fields:
+        return StructType([StructField(f.name, _readable(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_readable(dtype.elementType))
+    return StringType() if isinstance(dtype, (NullType, StructType, VariantType)) else dtype
 
-def _columns(base: Column, dtype: DataType, prefix: str, level: int, max_level: int, out: dict) -> None:
-    if isinstance(dtype, StructType) and level < max_level:
-        for f in dtype.fields:
-            _columns(base[f.name], f.dataType, f"{prefix}_{f.name}" if prefix else f.name, level + 1, max_level, out)
-        return
-    if prefix in out:
-        raise ValueError(f"flattened name {prefix!r} occurs twice")
-    out[prefix] = base
+
+def free_name(name: str, taken: set[str]) -> str:
+    """``name``, numbered if a name that differs from it in case at most is taken; takes it."""
+    found, n = name, 1
+    while found.lower() in taken:
+        n += 1
+        found = f"{name}_{n}"
+    taken.add(found.lower())
+    return found
+
+
+def _plain(dtype: DataType, level: int, max_level: int) -> DataType:
+    """The same type with fields that can be told apart: numbered where they are lifted, else by their names."""
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_plain(dtype.elementType, max_level, max_level))
+    if not isinstance(dtype, StructType):
+        return dtype
+    taken: set[str] = set()
+    names = [f"f{n}" if level < max_level else free_name(f.name, taken) for n, f in enumerate(dtype.fields)]
+    return StructType([StructField(n, _plain(f.dataType, level + 1, max_level)) for n, f in zip(names, dtype.fields)])
 
 
 def flatten_nested(df: DataFrame, item: str, item_type: StructType, max_level: int = 2, keep: tuple = ()) -> DataFrame:
     """Columns of ``keep`` plus one column per flattened path of the parsed item.
 
-    An item that is no JSON object keeps its row, with nulls.
+    Keys may have any characters.  A column whose name another one has, in whatever case, gets a number: ``id`` and
+    ``Id`` become ``id`` and ``Id_2``.  Of a repeated key the last value counts.  An item that is no JSON object keeps
+    its row, with nulls.
     """
-    parsed = F.try_variant_get(F.try_parse_json(F.col(item)), "$", item_type.simpleString())
-    staged = df.select(*keep, parsed.alias("_item"))
-    cols: dict[str, Column] = {}
-    for f in item_type.fields:
-        _columns(F.col("_item")[f.name], f.dataType, f.name, 0, max_level, cols)
-    clash = set(cols) & set(keep)
-    if clash:
-        raise ValueError(f"flattened names clash with kept columns: {sorted(clash)}")
-    return staged.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    if not item_type.fields:
+        return df.select(*keep)
+    # A cast between object types goes by position, so it renames fields that could not be named apart.
+    parsed = F.from_json(F.when(is_json_object(F.col(item)), F.col(item)), item_type).cast(_plain(item_type, -1, max_level))
+    taken = {c.lower() for c in keep}
+    columns: list[Column] = []
+
+    def lift(value: Column, dtype: DataType, name: str, level: int) -> None:
+        if isinstance(dtype, StructType) and level < max_level:
+            for n, field in enumerate(dtype.fields):
+                lift(value[f"f{n}"], field.dataType, f"{name}_{field.name}" if name else field.name, level + 1)
+        else:
+            columns.append(value.alias(free_name(name, taken)))
+
+    lift(F.col("_item"), item_type, "", -1)
+    return df.select(*keep, parsed.alias("_item")).select(*keep, *columns)

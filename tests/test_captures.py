@@ -1,20 +1,18 @@
 """Capture jobs against plain-Python readings of the same bodies."""
 
 import datetime as dt
+import functools
 import json
 import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from reelframe.operators.captures import flatten_post, with_class
 from reelframe.plans import capture_jobs as cj
-
-EXPECTED = {
-    "user_detail": ["userInfo"], "hashtag_detail": ["challengeInfo"], "video_comments": ["comments"],
-    "search_users": ["user_list"], "search_videos": ["data", "item_list", "itemList"],
-    "sound_detail": ["musicInfo", "music"], "playlist_detail": ["mixInfo", "mix"],
-}
-
+from reelframe.sources.tables import SCHEMAS, table_path
+from tests.helpers import assert_same, duck
 
 def loads(body):
     try:
@@ -23,34 +21,64 @@ def loads(body):
         return None, False
 
 
-def py_class(engine, endpoint, status, body):
-    if engine == "tikwm":
-        if status == 429:
-            return "rate_limit"
-        if status is not None and (status == 403 or status >= 500):
-            return "transport"
-        d, ok = loads(body)
-        if not ok or not isinstance(d, dict):
-            return "transport"
-        code, msg = d.get("code", -999), str(d.get("msg", "") or "").lower()
-        if code == 0 and not isinstance(code, str):
-            return "ok"
-        if code == 429 or (code == -1 and any(k in msg for k in ("rate", "limit", "quota", "too many"))):
-            return "rate_limit"
-        if any(k in msg for k in ("parsing is failed", "please check", "not found", "invalid", "does not exist", "no data")):
-            return "data_error"
-        return "error"
-    if body is None or len(body) < 10:
-        return "challenged"
-    d, ok = loads(body)
-    if not ok:
-        return "decode"
-    if isinstance(d, dict):
-        sc = d.get("statusCode")
-        if (sc == 0 and not isinstance(sc, str)) or any(k in d for k in EXPECTED.get(endpoint, ["itemList"])):
-            return "ok"
-        return "status:" + ("" if sc is None else str(sc))
-    return "error"
+#: Made-up responses with their class: engine, endpoint, HTTP status, body.
+CLASSES = [
+    ("api", "user_videos", 200, None, "challenged"),
+    ("api", "user_videos", 200, "", "challenged"),
+    ("api", "user_videos", 200, "{}", "challenged"),
+    ("dom", "video_comments", 200, '{"a": 12}', "challenged"),
+    ("api", "user_videos", 200, "<html>blocked</html>", "decode"),
+    ("api", "user_videos", 200, '{"itemList": [{"id"', "decode"),
+    ("api", "user_videos", 200, '{"itemList": [], "statusCode": 10201}', "ok"),
+    ("api", "user_videos", 200, '{"statusCode": 0, "other": 1}', "ok"),
+    ("api", "user_videos", 200, '{"statusCode": "0", "other": 1}', "status:0"),
+    ("api", "user_videos", 200, '{"statusCode": 10201, "comments": []}', "status:10201"),
+    ("api", "user_videos", 200, '{"unrelated": true}', "status:"),
+    ("api", "user_videos", 200, '["itemList", "statusCode"]', "error"),
+    ("api", "video_comments", 200, '{"comments": null}', "ok"),
+    ("dom", "video_comments", 200, '{"comments": [], "has_more": 0}', "ok"),
+    ("api", "video_comments", 200, '{"itemList": []}', "status:"),
+    ("api", "search_videos", 200, '{"item_list": []}', "ok"),
+    ("api", "search_videos", None, '{"data": [], "x": 1}', "ok"),
+    ("api", "search_users", 200, '{"user_list": []}', "ok"),
+    ("api", "user_detail", 200, '{"userInfo": {}}', "ok"),
+    ("api", "hashtag_detail", 200, '{"challengeInfo": {}}', "ok"),
+    ("api", "sound_detail", 200, '{"music": {}, "x": 1}', "ok"),
+    ("api", "playlist_detail", 200, '{"mixInfo": {}}', "ok"),
+    ("tikwm", "user_videos", 429, '{"code": 0}', "rate_limit"),
+    ("tikwm", "user_videos", 403, '{"code": 0}', "transport"),
+    ("tikwm", "user_videos", 503, None, "transport"),
+    ("tikwm", "user_videos", None, None, "transport"),
+    ("tikwm", "user_videos", 200, "[]", "transport"),
+    ("tikwm", "user_videos", 404, '{"code": 0}', "ok"),
+    ("tikwm", "user_videos", 200, '{"code": "0"}', "error"),
+    ("tikwm", "user_videos", 200, '{"code": 429}', "rate_limit"),
+    ("tikwm", "user_videos", 200, '{"code": -1, "msg": "Free API Limit: 1 request/second"}', "rate_limit"),
+    ("tikwm", "user_videos", 200, '{"code": -2, "msg": "Free API Limit"}', "error"),
+    ("tikwm", "user_videos", 200, '{"code": -1, "msg": "Url parsing is failed!"}', "data_error"),
+    ("tikwm", "user_videos", 200, '{"code": 5, "msg": "user does not exist"}', "data_error"),
+    ("tikwm", "user_videos", 200, '{"msg": null}', "error"),
+]
+
+
+def test_classes_of_responses(spark):
+    rows = [(n, *row) for n, row in enumerate(CLASSES)]
+    table = spark.createDataFrame(rows, "n int, engine string, endpoint string, http_status int, body string, expected string")
+    assert [tuple(r) for r in with_class(table).where("response_class <> expected").select("n", "response_class").collect()] == []
+
+
+def test_sticker_texts_are_joined(spark):
+    """The posts are made up: two stickers with texts, one without, and a post without stickers."""
+    posts = ['{"id": "1", "stickersOnItem": [{"stickerText": ["a", "b"]}, {}, {"stickerText": ["c"]}]}', '{"id": "2", "stickersOnItem": []}', '{"id": "3"}']
+    flat = spark.createDataFrame([(p,) for p in posts], "item string").select(*flatten_post(F.col("item"), "api"))
+    assert {r.video_id: r.video_stickers for r in flat.collect()} == {"1": "a;b;c", "2": None, "3": None}
+
+
+@functools.cache
+def successful(data_dir):
+    """Ids of the captures that the DuckDB statement of response classes calls ok."""
+    classes = duck(cj.CLASSIFY_RESPONSES_SQL, data_dir)
+    return frozenset(classes[classes.response_class == "ok"].capture_id)
 
 
 def caps(data_dir):
@@ -60,15 +88,6 @@ def caps(data_dir):
     return c
 
 
-@pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
-def test_classify_responses(spark, request, which):
-    data_dir = request.getfixturevalue(which)
-    c = caps(data_dir)
-    exp = {r.capture_id: py_class(r.engine, r.endpoint, None if pd.isna(r.http_status) else int(r.http_status), r.body) for r in c.itertuples()}
-    got = {r["capture_id"]: r["response_class"] for r in cj.classify_responses(spark, data_dir).collect()}
-    assert got == exp
-
-
 def epoch(v):
     try:
         return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(v))
@@ -90,19 +109,17 @@ def test_flatten_videos(spark, request, which):
             if not isinstance(it, dict):
                 continue
             stats = it.get("stats") if isinstance(it.get("stats"), dict) else {}
-            stick = [t for s in (it.get("stickersOnItem") or []) for t in (s.get("stickerText") or [])]
             author = it.get("author") if isinstance(it.get("author"), dict) else {}
             exp[(r.capture_id, i)] = (
                 None if it.get("id") is None else str(it.get("id")),
                 epoch(it.get("createTime")) if not isinstance(it.get("createTime"), float) else None,
                 stats.get("playCount"),
-                ";".join(stick) if stick else None,
                 author.get("uniqueId"),
                 bool(it.get("isAd", False)),
             )
     got = {
         (r["capture_id"], r["item_pos"]): (
-            r["video_id"], r["video_timestamp"], r["video_playcount"], r["video_stickers"], r["author_username"], r["video_is_ad"]
+            r["video_id"], r["video_timestamp"], r["video_playcount"], r["author_username"], r["video_is_ad"]
         )
         for r in cj.flatten_videos(spark, data_dir).collect()
     }
@@ -191,24 +208,18 @@ def test_unnest_search_entities(spark, request, which):
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
 def test_classify_responses_sql(spark, request, which):
-    from tests.helpers import assert_same, duck
-
     data_dir = request.getfixturevalue(which)
     assert_same(cj.classify_responses(spark, data_dir), duck(cj.CLASSIFY_RESPONSES_SQL, data_dir))
 
 
 def test_stream_response_classes_sql(spark, sf_dir):
     from reelframe.streaming.jobs import stream_response_classes
-    from tests.helpers import assert_same, duck
-
     assert_same(stream_response_classes(spark, sf_dir), duck(cj.STREAM_RESPONSE_CLASSES_SQL, sf_dir))
 
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "big_dir"])
 def test_entity_profiles_sql(spark, request, which):
-    from tests.helpers import assert_same, duck
-
     data_dir = request.getfixturevalue(which)
     assert_same(cj.entity_profiles(spark, data_dir), duck(cj.ENTITY_PROFILES_SQL, data_dir))
 
@@ -230,7 +241,28 @@ def test_entity_profiles_sql(spark, request, which):
     ids=["web_posts", "mirror_posts", "search_pages", "media", "load", "mirror_comments", "entities", "hashtags"],
 )
 def test_post_extraction_matches_sql(spark, request, which, job, sql):
-    from tests.helpers import assert_same, duck
-
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(sql, data_dir))
+
+
+def test_web_comments_belong_to_the_requested_video(spark, tmp_path):
+    """The pages are made up: a comment page, a page of replies and one that isn't JSON."""
+    comment = {"cid": "c1", "aweme_id": "wrong", "text": "t", "create_time": "5", "digg_count": 2, "user": {"unique_id": "u", "uid": 9}}
+    pages = [("video_comments", "v1", None, {"comments": [comment, 3]}), ("comment_replies", "c1", "v2", {"comments": [{"cid": 8, "reply_id": "c1"}]})]
+    rows = [(n, "r", "api", endpoint, target, parent, 0, 0, None, 200, None, json.dumps(body)) for n, (endpoint, target, parent, body) in enumerate(pages)]
+    rows += [(9, "r", "api", "video_comments", "v3", None, 0, 0, None, 200, None, "<html>"), rows[0]]
+    spark.createDataFrame(rows, SCHEMAS["captures"]).write.parquet(table_path(str(tmp_path), "captures"))
+    got = {r.cid: r for r in cj.flatten_comments(spark, str(tmp_path)).collect()}
+    assert {c: (r.aweme_id, r.text, r.create_time, r.digg_count, r.user_unique_id, r.user_uid, r.reply_id) for c, r in got.items()} == {
+        "c1": ("v1", "t", 5, 2, "u", "9", None), "8": ("v2", None, None, None, None, None, "c1"),
+    }
+
+
+def test_hashtags_are_found_by_term(spark, tmp_path):
+    """A made-up hashtag-search page of the mirror."""
+    tags = [{"id": str(n), "cha_name": name, "view_count": views} for n, (name, views) in enumerate([("Morningtea", 5), ("catsofmorning", 9), ("tea", 99), ("MORNING", None)])]
+    row = (1, "r", "tikwm", "search_hashtags", "coffee", None, 0, 0, None, 200, None, json.dumps({"code": 0, "data": {"challenge_list": tags}}))
+    spark.createDataFrame([row], SCHEMAS["captures"]).write.parquet(table_path(str(tmp_path), "captures"))
+    got = {(r.term, r.rank): (r.hashtag_id, r.name, r.views) for r in cj.search_hashtags(spark, str(tmp_path)).collect()}
+    cats = ("1", "catsofmorning", 9)
+    assert got == {("morning", 1): cats, ("morning", 2): ("0", "Morningtea", 5), ("morning", 3): ("3", "MORNING", None), ("CAT", 1): cats}

@@ -2,22 +2,17 @@
 
 import json
 
-import pandas as pd
 import pytest
 
 from reelframe.operators import feeds as fd
 from reelframe.plans import feed_jobs as fj
-from tests.test_captures import caps, py_class
+from tests.test_captures import caps, successful
 
 
 def ok_rows(data_dir, engine, endpoint):
     c = caps(data_dir)
     c = c[(c.engine == engine) & (c.endpoint == endpoint)]
-    keep = [
-        r for r in c.itertuples()
-        if py_class(r.engine, r.endpoint, None if pd.isna(r.http_status) else int(r.http_status), r.body) == "ok"
-    ]
-    return keep
+    return [r for r in c.itertuples() if r.capture_id in successful(data_dir)]
 
 
 def earliest_per_seq(rows, key):
@@ -115,7 +110,7 @@ def test_prefer_source(spark, request, which):
     tried, ok = {}, {}
     for r in c.itertuples():
         tried.setdefault(r.target, set()).add(r.engine)
-        if py_class(r.engine, r.endpoint, None if pd.isna(r.http_status) else int(r.http_status), r.body) == "ok":
+        if r.capture_id in successful(data_dir):
             ok.setdefault(r.target, set()).add(r.engine)
     exp = {}
     for t, engines in tried.items():
