@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.operators.captures import with_class
+from reelframe.functions.jsonx import is_json_object
+from reelframe.functions.responses import OK
+from reelframe.operators.captures import adapt_mirror_videos, flatten_videos, with_class
+from reelframe.operators.dedup import first_per_key
 from reelframe.operators.nested import flatten_nested, infer_item_type
+from reelframe.operators.tables import add_unseen
+from reelframe.operators.videos import video_table
 from reelframe.sources.storage import new_work_dir
-from reelframe.sources.tables import SCHEMAS, read_table, table_path
+from reelframe.sources.tables import SCHEMAS, VIDEO_COLUMNS, read_table, table_path
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -105,3 +110,69 @@ def stream_scraper_items(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = flat.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
     _run(writer, f"{work}/items")
     return spark.read.parquet(f"{work}/items")
+
+
+def add_feed_videos(captures: DataFrame, table: str, failed: str, checkpoint: str) -> None:
+    """Add the posts of streamed responses to a stored video table that may have rows from elsewhere.
+
+    Every micro-batch is compared with the table as it then is, so a batch that runs again adds nothing, nor does one
+    with videos that another job has added meanwhile.  Two jobs must not append at the same moment.  Responses that
+    aren't ok go to ``failed``, one folder per batch, with their class.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        classed = with_class(batch).persist()
+        try:
+            aside = classed.where(F.col("response_class") != OK)
+            aside.write.mode("overwrite").parquet(f"{failed}/batch_id={batch_id}")
+            ok = classed.where(F.col("response_class") == OK)
+            posts = flatten_videos(ok).unionByName(adapt_mirror_videos(ok)).where(F.col("video_id") != "")
+            first = first_per_key(posts, ["video_id"], ["capture_id", "item_pos"])
+            add_unseen(spark, table, first.select(*VIDEO_COLUMNS, F.lit(False).alias("was_stored")), "video_id")
+        finally:
+            classed.unpersist()
+
+    _run(captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add))
+
+
+def stream_feed_videos(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The stored video table, kept up to date from responses of batch runs as they arrive.
+
+    Without ``work`` the table starts with the first row per video of the flat exports.  With the folder of an earlier
+    call the job goes on with that table (``videos``) and reads only responses that have arrived since.
+    """
+    if work is None:
+        work = new_work_dir(spark, "stream_feeds")
+        stored = video_table(read_table(spark, data_dir, "video_exports"))
+        stored.select(*VIDEO_COLUMNS, F.lit(True).alias("was_stored")).write.parquet(f"{work}/videos")
+    add_feed_videos(table_stream(spark, data_dir, "batch_captures"), f"{work}/videos", f"{work}/failed", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/videos").select(
+        "video_id", "was_stored", "video_playcount", "video_description", "author_username", "data_collection_engine"
+    )
+
+
+def fresh_items(items: DataFrame, memory: str = "2 days") -> DataFrame:
+    """Streamed scraper items without those whose video was passed on less than ``memory`` before.
+
+    A video is forgotten once items are ``memory`` newer than the end of its time, so the state holds some days of
+    videos however long the stream runs.  Items must arrive roughly in order of ``received_at``: those older than the
+    newest by more than ``memory`` are dropped when their batch begins.  Items without an id are told apart by
+    ``item_seq``.
+    """
+    found = F.from_json(F.when(is_json_object(F.col("item")), F.col("item")), "id string")["id"]
+    rows = items.select("item_seq", F.nullif(found, F.lit("")).alias("video_id"), "dataset_id", "received_at")
+    unnamed = rows.withColumn("unnamed", F.when(F.col("video_id").isNull(), F.col("item_seq")))
+    return unnamed.withWatermark("received_at", memory).dropDuplicatesWithinWatermark(["video_id", "unnamed"]).drop("unnamed")
+
+
+def stream_fresh_items(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int = 10_000) -> DataFrame:
+    """Scraper items passed on once per video and two days; ``work`` as in ``stream_merge_comments``.
+
+    Files that are there at the start may be in any order as long as they fit in one batch.
+    """
+    work = work or new_work_dir(spark, "stream_fresh")
+    fresh = fresh_items(table_stream(spark, data_dir, "scraper_items", files_per_batch))
+    writer = fresh.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
+    _run(writer, f"{work}/items")
+    return spark.read.schema(fresh.schema).parquet(f"{work}/items")
