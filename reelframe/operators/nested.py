@@ -12,7 +12,9 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructField, StructType, VariantType, _parse_datatype_string
+from pyspark.sql.types import (
+    ArrayType, DataType, DecimalType, DoubleType, LongType, NullType, StringType, StructField, StructType, VariantType, _parse_datatype_string,
+)
 
 from reelframe.functions.jsonx import is_json_object
 
@@ -22,20 +24,50 @@ def infer_item_type(df: DataFrame, item: str) -> StructType:
 
     Objects that repeat a key add nothing to the type, but are read with it.
     """
+    return readable(seen_item_type(df, item))
+
+
+def seen_item_type(df: DataFrame, item: str) -> StructType:
+    """As ``infer_item_type``, but telling where only nulls or values of several types were seen, so it can be widened."""
     objects = df.where(F.ltrim(F.col(item)).startswith("{"))
     text = objects.select(F.schema_of_variant_agg(F.try_parse_json(F.col(item))).alias("t")).first()["t"]
     if not text or not text.startswith("OBJECT<") or text == "OBJECT<>":
         return StructType([])
     # Keys stand in backticks where they could be taken for something else.
-    return _readable(_parse_datatype_string(re.sub("(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", text)))
+    return _parse_datatype_string(re.sub("(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", text))
+
+
+def widened(known: DataType, new: DataType) -> DataType:
+    """A type for the values of both; fields that are known keep their places, new ones follow."""
+    if known == new or isinstance(new, NullType):
+        return known
+    if isinstance(known, NullType):
+        return new
+    if isinstance(known, StructType) and isinstance(new, StructType):
+        added = {f.name: f.dataType for f in new.fields}
+        fields = [(f.name, widened(f.dataType, added.pop(f.name, NullType()))) for f in known.fields] + list(added.items())
+        return StructType([StructField(name, dtype) for name, dtype in fields])
+    if isinstance(known, ArrayType) and isinstance(new, ArrayType):
+        return ArrayType(widened(known.elementType, new.elementType))
+    if all(isinstance(t, (LongType, DecimalType, DoubleType)) for t in (known, new)):
+        if DoubleType() in (known, new):
+            return DoubleType()
+        digits = [(19, 0) if isinstance(t, LongType) else (t.precision - t.scale, t.scale) for t in (known, new)]
+        whole, scale = (max(d) for d in zip(*digits))
+        return DecimalType(whole + scale, scale) if whole + scale <= 38 else DoubleType()
+    return VariantType()
+
+
+def readable(item_type: StructType) -> StructType:
+    """The type with text where only nulls, empty objects or values of several types were seen."""
+    return StructType([StructField(f.name, _readable_part(f.dataType)) for f in item_type.fields])
 
 
-def _readable(dtype: DataType) -> DataType:
-    """The type with text where only nulls, empty objects or values of several types were seen."""
+def _readable_part(dtype: DataType) -> DataType:
     if isinstance(dtype, StructType) and dtype.fields:
-        return StructType([StructField(f.name, _readable(f.dataType)) for f in dtype.fields])
+        return readable(dtype)
     if isinstance(dtype, ArrayType):
-        return ArrayType(_readable(dtype.elementType))
+        return ArrayType(_readable_part(dtype.elementType))
     return StringType() if isinstance(dtype, (NullType, StructType, VariantType)) else dtype
 
 

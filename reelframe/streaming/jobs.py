@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelframe.functions.jsonx import is_json_object
 from reelframe.functions.responses import OK
 from reelframe.operators.captures import adapt_mirror_videos, flatten_videos, with_class
 from reelframe.operators.dedup import first_per_key
-from reelframe.operators.nested import flatten_nested, infer_item_type
+from reelframe.operators.nested import flatten_nested, readable, seen_item_type, widened
 from reelframe.operators.tables import add_unseen
 from reelframe.operators.videos import video_table
 from reelframe.sources.storage import new_work_dir
@@ -101,15 +104,76 @@ def stream_response_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.join(latest, "batch_id").select("engine", "endpoint", "response_class", "n")
 
 
-def stream_scraper_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraper items as a stream: parse, flatten two levels, tag with dataset and arrival, append."""
-    work = new_work_dir(spark, "stream_items")
-    item_type = infer_item_type(read_table(spark, data_dir, "scraper_items"), "item")
-    items = table_stream(spark, data_dir, "scraper_items")
-    flat = flatten_nested(items, "item", item_type, keep=("item_seq", "dataset_id", "source_file", "received_at"))
-    writer = flat.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").outputMode("append")
-    _run(writer, f"{work}/items")
-    return spark.read.parquet(f"{work}/items")
+ITEM_TAGS = ("item_seq", "dataset_id", "source_file", "received_at")
+
+
+def append_flat_items(items: DataFrame, work: str) -> None:
+    """Append streamed scraper items to a flat table whose columns grow with the keys that arrive.
+
+    The item type is kept in ``types`` and widened by each micro-batch.  Rows go to ``items/<since>/<batch>``, ``since``
+    being the batch that last changed the type, so all files of a ``since`` folder have the same columns.  A batch that
+    runs again finds the type as it was and writes the same folder.
+    """
+    spark = items.sparkSession
+    types = f"{work}/types"
+
+    def keep_type(item_type: StructType, batch_id: int, mode: str) -> None:
+        spark.range(1).select(F.lit(item_type.json()).alias("type")).write.mode(mode).parquet(f"{types}/batch_id={batch_id}")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.read.schema("type string, batch_id bigint").parquet(types).where(F.col("batch_id") < batch_id)
+        last = earlier.orderBy(F.desc("batch_id")).first()
+        known, since = StructType.fromJson(json.loads(last["type"])), last["batch_id"]
+        item_type = widened(known, seen_item_type(batch, "item"))
+        if item_type != known:
+            keep_type(item_type, batch_id, "overwrite")
+            since = batch_id
+        flat = flatten_nested(batch, "item", readable(item_type), keep=ITEM_TAGS)
+        flat.write.mode("overwrite").parquet(f"{work}/items/{since}/{batch_id}")
+
+    keep_type(StructType([]), -1, "ignore")
+    _run(items.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(append))
+
+
+def _as_type(column: Column, held: DataType, wanted: DataType) -> Column:
+    if isinstance(held, (StructType, ArrayType)):
+        text = F.to_json(column)
+        return text if isinstance(wanted, StringType) else F.from_json(text, wanted)
+    return column.cast(wanted)
+
+
+def read_flat_items(spark: SparkSession, work: str) -> DataFrame:
+    """The table of ``append_flat_items`` with the columns of its latest type; rows from before a key was known have nulls."""
+    changes = spark.read.schema("type string, batch_id bigint").parquet(f"{work}/types").select("batch_id").orderBy(F.desc("batch_id"))
+    table = None
+    for since in [r["batch_id"] for r in changes.collect()]:  # one row per change of the type
+        try:
+            rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/items/{since}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # the first batch already had a type of its own
+        if table is not None:
+            types = {f.name: f.dataType for f in table.schema.fields}
+            rows = rows.select(
+                *[
+                    _as_type(F.col(quoted), f.dataType, types[f.name]).alias(f.name) if types.get(f.name, f.dataType) != f.dataType else F.col(quoted)
+                    for f in rows.schema.fields
+                    for quoted in ["`" + f.name.replace("`", "``") + "`"]
+                ]
+            )
+        table = rows if table is None else table.unionByName(rows, allowMissingColumns=True)
+    return table if table is not None else spark.createDataFrame([], SCHEMAS["scraper_items"]).select(*ITEM_TAGS)
+
+
+def stream_scraper_items(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Scraper items as a stream: parse, flatten two levels, tag with dataset and arrival, append.
+
+    ``work`` as in ``stream_merge_comments``; keys that first appear later get columns of their own.
+    """
+    work = work or new_work_dir(spark, "stream_items")
+    append_flat_items(table_stream(spark, data_dir, "scraper_items"), work)
+    return read_flat_items(spark, work)
 
 
 def add_feed_videos(captures: DataFrame, table: str, failed: str, checkpoint: str) -> None:

@@ -110,3 +110,24 @@ def test_videos_are_forgotten_after_their_time(spark, tmp_path):
     # An item that arrives again long after is late, and isn't passed on a second time.
     spark.createDataFrame(rows[:3], SCHEMAS["scraper_items"]).write.mode("append").parquet(f"{folder}/scraper_items.parquet")
     assert sorted(sj.stream_fresh_items(spark, folder, work).collect()) == sorted(passed)
+
+
+def test_keys_that_appear_later_get_columns(spark, tmp_path):
+    folder, work = str(tmp_path / "data"), str(tmp_path / "work")
+    drops = [
+        ['{"id": 1, "who": {"name": "a"}, "tags": [{"t": "x"}], "gone": null}', "no object"],
+        ['{"id": 2, "who": {"name": "b", "fans": 7}, "tags": [{"t": "y", "n": 1}], "gone": 5, "a-b": true}'],
+        ['{"id": "three", "who": {"name": "c"}}'],
+    ]
+    for day, items in enumerate(drops):
+        rows = [(10 * day + n, "d", "f", dt.datetime(2026, 1, 1), item) for n, item in enumerate(items)]
+        spark.createDataFrame(rows, SCHEMAS["scraper_items"]).coalesce(1).write.mode("append").parquet(f"{folder}/scraper_items.parquet")
+        table = sj.stream_scraper_items(spark, folder, work)
+    got = {r.item_seq: r.asDict(recursive=True) for r in table.collect()}
+    assert sorted(got) == [0, 1, 10, 20]
+    assert [got[k]["id"] for k in (0, 1, 10, 20)] == ["1", None, "2", "three"]
+    assert [got[k]["who_name"] for k in (0, 10, 20)] == ["a", "b", "c"]
+    assert [got[k]["who_fans"] for k in (0, 10, 20)] == [None, 7, None]
+    assert (got[0]["gone"], got[10]["gone"], got[10]["a-b"], got[20]["a-b"]) == (None, 5, True, None)
+    assert [got[k]["tags"] for k in (0, 10)] == [[{"t": "x", "n": None}], [{"t": "y", "n": 1}]]
+    assert sorted(r.item_seq for r in sj.stream_scraper_items(spark, folder, work).collect()) == sorted(got)
