@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.operators.ranking import rank_in_groups, top_n_per_group
+from reelframe.operators.ranking import top_n_per_group
+
+# Executors need no installed copy of the package to compare sets.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Numbers that a task works on at a time while it compares sets.
+ROOM = 2_000_000
 
 
 def influence(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, steps: int = 4) -> DataFrame:
@@ -51,60 +65,69 @@ def _similarity(shared: Column, one: Column, other: Column) -> Column:
     return shared / (one + other - shared)
 
 
-def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of sets with the number of members they share; the members of the smaller set are looked up in the larger."""
-    small = sets.select(F.col("owner").alias("small"), "member")
-    large = sets.select(F.col("owner").alias("large"), "member")
-    found = pairs.join(small, "small").join(large, ["large", "member"])
-    return found.groupBy("small", "large", "small_size", "large_size").agg(F.count(F.lit(1)).alias("shared"))
-
-
-def _by_size(one: Column, other: Column) -> list[Column]:
-    """Two (size, owner) structs as columns of an unordered pair."""
-    low, high = F.least(one, other), F.greatest(one, other)
-    return [low["owner"].alias("small"), high["owner"].alias("large"), low["size"].alias("small_size"), high["size"].alias("large_size")]
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    similarity = _similarity(F.col("shared"), F.col("small_size"), F.col("large_size")).alias("similarity")
-    there = pairs.select(F.col("small").alias("owner"), F.col("large").alias("other"), "shared", similarity)
-    return there.unionByName(pairs.select(F.col("large").alias("owner"), F.col("small").alias("other"), "shared", similarity))
-
-
 def _best(rows: DataFrame, n: int) -> DataFrame:
     return top_n_per_group(rows, ["owner"], [F.desc("similarity"), F.desc("shared"), F.asc("other")], n)
 
 
-def _close_pairs(sets: DataFrame, n: int, slice_rows: int) -> DataFrame:
-    """Pairs of ``sets`` that include the ``n`` most similar others of each, with what they share.
-
-    First each set is compared with a few of its neighbours by size among the sets that have the same member.  The
-    ``n``-th best of those is a bound: a set that is at least as similar must share one of the rarest members, as many
-    as the bound leaves over.  So members that nearly every set has are hardly ever looked up.
+def _members(sets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The owners in order of name, their sizes, and for each member in a set the place of its owner and its number."""
+    place, names = pd.factorize(sets["owner"].to_pandas().to_numpy(dtype=object), sort=True)
+    sizes = np.zeros(len(names), np.int64)
+    sizes[place] = sets["size"].to_numpy()
+    return names, sizes, np.repeat(place, pc.list_value_length(sets["members"]).to_numpy()), pc.list_flatten(sets["members"]).to_numpy()
+
+
+def _closest_of_slices(n: int):
+    """Compares the sets of one slice with those of another and keeps the ``n`` most similar of the other for each."""
+
+    def closest(key: tuple, one: pa.Table, other: pa.Table) -> pa.Table:
+        names, sizes, owner, member = _members(one)
+        others, other_sizes, holder, held = _members(other)
+        order, by_member = np.argsort(owner, kind="stable"), np.argsort(held, kind="stable")
+        owner, member, holder, held = owner[order], member[order], holder[by_member], held[by_member]
+        first = np.searchsorted(held, member)
+        met = np.searchsorted(held, member, "right") - first
+        upto = np.concatenate([[0], np.cumsum(np.bincount(owner, met, len(names)))])
+        found, at = [], 0
+        while at < len(names) and len(others):
+            # As many owners as there is room for; those met by one owner are at most the members of the other slice.
+            end = min(at + max(ROOM // len(others), 1), max(int(np.searchsorted(upto, upto[at] + ROOM, "right")) - 1, at + 1), len(names))
+            rows = slice(*np.searchsorted(owner, [at, end]))
+            times = met[rows]
+            places = np.arange(times.sum()) + np.repeat(first[rows] - np.cumsum(times) + times, times)
+            cells = np.repeat(owner[rows] - at, times) * len(others) + holder[places]
+            shared = np.bincount(cells, minlength=(end - at) * len(others)).reshape(end - at, len(others))
+            similarity = shared / (sizes[at:end, None] + other_sizes - shared)
+            if key[0] == key[1]:
+                similarity[np.arange(end - at), np.arange(at, end)] = 0
+            bound = np.partition(similarity, -n, axis=1)[:, -n, None] if len(others) > n else 0
+            row, column = np.nonzero((similarity > 0) & (similarity >= bound))
+            best = np.lexsort((column, -shared[row, column], -similarity[row, column], row))
+            best = best[np.arange(len(best)) - np.searchsorted(row, row[best]) < n]
+            row, column = row[best], column[best]
+            found.append((names[row + at], others[column], shared[row, column], similarity[row, column]))
+            at = end
+        columns = [np.concatenate(c) for c in zip(*found)] or [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.float64()))], ["owner", "other", "shared", "similarity"])
+
+    return closest
+
+
+def _closest_pairs(sets: DataFrame, n: int, slices: int) -> DataFrame:
+    """The ``n`` most similar others of each owner: every slice of the sets meets every slice in a task of its own.
+
+    ``sets`` has ``owner``, ``size`` and ``number``, which stands for a member.  What two sets share is counted inside
+    the task, so no pairs of owners are shuffled but the closest.
     """
-    spread = sets.groupBy("member").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    common = sets.join(spread, "member")
-    common = common.join(common.groupBy("owner").agg(F.count(F.lit(1)).alias("common")), "owner")
-    bucket = F.pmod(F.xxhash64("member"), F.lit(1024))
-    order = [F.asc("sets"), bucket.asc(), F.asc("member")]
-    placed = rank_in_groups(common, ["owner"], [(F.col("sets"), "asc"), (bucket, "asc")], order, "place").checkpoint()
-
-    me = F.struct("size", "owner")
-    slices = F.pmod(F.xxhash64("owner"), F.ceil(F.col("sets") / slice_rows))
-    along = Window.partitionBy("member", "slice").orderBy("size", "owner").rowsBetween(1, n)
-    few = placed.where((F.col("place") <= 4) | (F.col("place") == F.col("common"))).withColumn("slice", slices)
-    near = few.select(me.alias("me"), F.collect_list(me).over(along).alias("next")).select("me", F.explode("next").alias("near"))
-    near = near.select(*_by_size(F.col("me"), F.col("near"))).distinct()
-    bound = _best(_both_ways(_shared(near, sets)), n).where(F.col("rank") == n).select("owner", F.col("similarity").alias("bound"))
-
-    bounded = placed.join(bound, "owner", "left").withColumn("bound", F.coalesce("bound", F.lit(0.0)))
-    # A little less than the bound, so that rounding never loses a set.
-    least = F.greatest(F.ceil(F.col("bound") * F.col("size") * (1 - 1e-9)), F.lit(1))
-    rare = bounded.where(F.col("place") <= F.col("common") - least + 1).select("member", "bound", me.alias("me"))
-    met = rare.join(placed.select("member", me.alias("met")), "member").where(F.col("me.owner") != F.col("met.owner"))
-    sizes = [F.col("me.size"), F.col("met.size")]
-    met = met.where(F.least(*sizes) >= F.greatest(*sizes) * F.col("bound") * (1 - 1e-9))
-    return _shared(met.select(*_by_size(F.col("me"), F.col("met"))).distinct(), sets)
+    # A very large set travels in several parts.
+    part = F.pmod(F.xxhash64("number"), F.ceil(F.col("size") / 10_000))
+    packed = sets.groupBy("owner", "size", part.alias("part")).agg(F.collect_list("number").alias("members")).drop("part").checkpoint()
+    own = F.pmod(F.xxhash64("owner"), F.lit(slices)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    one = packed.select(own.alias("one"), every.alias("other"), F.struct("owner", "size", "members").alias("set")).select("one", "other", "set.*")
+    other = packed.select(every.alias("one"), own.alias("other"), F.struct("owner", "size", "members").alias("set")).select("one", "other", "set.*")
+    met = one.groupBy("one", "other").cogroup(other.groupBy("one", "other"))
+    return _best(met.applyInArrow(_closest_of_slices(n), "owner string, other string, shared bigint, similarity double"), n)
 
 
 def closest_sets(members: DataFrame, n: int = 10, slice_rows: int = 10_000) -> DataFrame:
@@ -113,22 +136,26 @@ def closest_sets(members: DataFrame, n: int = 10, slice_rows: int = 10_000) -> D
     ``members`` has ``owner`` and ``member``, neither null; repeated rows don't count.  Similarity is the number of shared
     members divided by the number in either set; ties go to more shared members, then to the smaller name.  Owners that
     share nobody with others have no rows.  Results are exact.  Owners with the same shared members and as many others
-    are compared as one, so a crowd of alike sets isn't paired up.  ``slice_rows`` bounds the sets with one member that a
-    task sorts together.
+    are compared as one, so a crowd of alike sets isn't paired up.  All others are compared, ``slice_rows`` sets with as
+    many at a time, so a task's memory doesn't grow with the table.
     """
     pairs = members.select("owner", "member").distinct().checkpoint()
-    shared = pairs.groupBy("member").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1").select("member", F.lit(1).alias("met"))
+    shared = pairs.groupBy("member").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+    shared = shared.select("member", F.monotonically_increasing_id().alias("number")).checkpoint()
     marked = pairs.join(shared, "member", "left")
-    met = F.col("met").isNotNull()
+    met = F.col("number").isNotNull()
     # Two 64-bit digests of a set that don't depend on order, each combined before the shuffle.
     digests = [F.bit_xor(F.when(met, F.xxhash64("member", F.lit(seed)))).alias(f"digest{seed}") for seed in (1, 2)]
-    owners = marked.groupBy("owner").agg(F.count(F.lit(1)).alias("size"), F.count("met").alias("common"), *digests).where("common > 0")
+    owners = marked.groupBy("owner").agg(F.count(F.lit(1)).alias("size"), F.count("number").alias("common"), *digests).where("common > 0")
     alike = ["size", "common", "digest1", "digest2"]
     firsts = owners.groupBy(*alike).agg(F.min("owner").alias("first"))
     owners = owners.join(firsts, alike).select("owner", "size", "common", "first").checkpoint()
 
-    sets = marked.where(met).join(owners.where(F.col("owner") == F.col("first")).select("owner", "size"), "owner")
-    near = _best(_both_ways(_close_pairs(sets.select("owner", "member", "size").checkpoint(), n, slice_rows)), n).drop("rank")
+    kept = owners.where(F.col("owner") == F.col("first"))
+    total = kept.agg(F.count(F.lit(1)).alias("sets"), F.coalesce(F.sum("common"), F.lit(0)).alias("members")).first()
+    slices = max(8, math.ceil(total["sets"] / slice_rows), math.ceil(total["members"] / ROOM))
+    sets = marked.where(met).join(kept.select("owner", "size"), "owner").select("owner", "size", "number")
+    near = _closest_pairs(sets, n, slices).drop("rank")
     # Only the first names of a crowd can be among anyone's n closest; one more, as nobody is close to themselves.
     names = top_n_per_group(owners, ["first"], [F.asc("owner")], n + 1, "nth")
     others = near.join(names.select(F.col("first").alias("other"), F.col("owner").alias("name")), "other")
