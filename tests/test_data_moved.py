@@ -23,7 +23,7 @@ spark.stop()
 
 
 def moved(work, module, job, data_dir):
-    """MB that a job shuffles and how many tables it broadcasts."""
+    """MB that a job shuffles and broadcasts."""
     (work / "events").mkdir()
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     command = [sys.executable, "-c", SESSION, str(work), f"reelframe.plans.{module}", job, data_dir]
@@ -39,7 +39,7 @@ def moved(work, module, job, data_dir):
         if "sparkPlanInfo" in event:
             sent |= broadcasts(event["sparkPlanInfo"])
         if event["Event"].endswith("DriverAccumUpdates"):
-            sums["broadcasts"] += sum(number in sent for number, _ in event["accumUpdates"])
+            sums["broadcast"] += sum(size / 1e6 for number, size in event["accumUpdates"] if number in sent)
         if event["Event"] == "SparkListenerTaskEnd" and event.get("Task Metrics"):
             sums["shuffled"] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] / 1e6
     return sums
@@ -49,6 +49,7 @@ def moved(work, module, job, data_dir):
     "module, job, what, most",
     [
         ("study_jobs", "audience_overlap", "shuffled", 6),
+        ("study_jobs", "audit_search", "broadcast", 100),
     ],
 )
 def test_jobs_move_little_data(big_dir, tmp_path, module, job, what, most):

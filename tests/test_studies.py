@@ -124,6 +124,10 @@ def test_terms_are_found_as_by_a_direct_comparison(spark):
     got = sorted((r.n, r.term) for r in st.rows_with_terms(rows, "text", terms).collect())
     assert got == sorted((n, w) for n, text in enumerate(texts) for w in words if text and w in text.lower())
     assert st.rows_with_terms(rows, "text", terms.limit(0)).count() == 0
+    assert sorted((r.n, r.term) for r in st.rows_with_terms(rows, "text", terms, 300).collect()) == got
+    # Made-up text with characters outside the basic plane.
+    rows, terms = spark.createDataFrame([(1, "a😀b\n😀?"), (2, "?b 😃")], "n int, text string"), spark.createDataFrame([("😀",), ("😀b\n😀",), ("?b",), ("😃",)], "term string")
+    assert sorted((r.n, r.term) for r in st.rows_with_terms(rows, "text", terms).collect()) == [(1, "😀"), (1, "😀b\n😀"), (2, "?b"), (2, "😃")]
 
 
 def test_search_audit_equals_a_plain_count(spark, big_dir):
