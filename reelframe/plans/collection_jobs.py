@@ -197,7 +197,12 @@ def collect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_user_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per requested user: videos in the date range, newest first up to the count; report counts."""
+    """Per requested user: videos in the date range, newest first up to the count; report counts.
+
+    Requests for one user share its backup: ``videos`` has every video that one of them keeps, once, with its ``place``
+    among the user's videos, newest first.  What a single request keeps are the places ``first`` to ``last`` of its row
+    in ``requests``.
+    """
     caps = _read(spark, data_dir, "captures")
     targets = _read(spark, data_dir, "targets").where(F.col("kind") == "user")
     req = targets.select(
@@ -209,15 +214,13 @@ def save_user_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     exports = _read(spark, data_dir, "video_exports")
     table = video_table(exports).select(F.col("author_username").alias("handle"), "video_id", "video_timestamp")
-    day = F.to_date("video_timestamp")
-    cand = req.join(table, "handle").where(
-        (F.col("_start").isNull() | (day >= F.col("_start"))) & (F.col("_end").isNull() | (day <= F.col("_end")))
-    ).where(F.col("video_timestamp").isNotNull() | (F.col("_start").isNull() & F.col("_end").isNull()))
-    limit = F.when(F.col("requested_count") > 0, F.col("requested_count"))
-    kept = rank_in_groups(cand.withColumn("_limit", limit), ["request_id"], newest_first_blocks(), newest_first(), limit=F.col("_limit"))
+    table = table.join(req.select("handle").distinct(), "handle", "left_semi").checkpoint()
     out = new_work_dir(spark, "user_backup")
-    kept.select("request_id", "handle", "rank", "video_id", "video_timestamp").write.mode("error").parquet(f"{out}/videos")
-    stored = spark.read.parquet(f"{out}/videos").groupBy("request_id").agg(F.count(F.lit(1)).alias("stored"))
+    tgo.kept_places(req, table).write.mode("error").parquet(f"{out}/requests")
+    kept = spark.read.parquet(f"{out}/requests")
+    ranked = rank_in_groups(table, ["handle"], newest_first_blocks(), newest_first(), "place")
+    tgo.rows_in_places(ranked, kept).write.mode("error").parquet(f"{out}/videos")
+    stored = kept.select("request_id", (F.col("last") - F.col("first") + 1).alias("stored"))
     cov = tgo.user_coverage(targets, entity_profiles(caps), exports).select("request_id", "reported", "discovered")
     rep = req.select("request_id", "handle", "requested_count").join(cov, "request_id", "left").join(stored, "request_id", "left")
     return rep.select("request_id", "handle", "requested_count", "reported", "discovered", F.coalesce("stored", F.lit(0)).alias("stored"))

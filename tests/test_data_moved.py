@@ -7,6 +7,9 @@ import sys
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+
+from reelframe.sources.tables import SCHEMAS
 
 SESSION = """
 import importlib, sys
@@ -54,3 +57,19 @@ def moved(work, module, job, data_dir):
 )
 def test_jobs_move_little_data(big_dir, tmp_path, module, job, what, most):
     assert moved(tmp_path, module, job, big_dir)[what] < most
+
+
+@pytest.mark.parametrize("module, job", [("collection_jobs", "save_user_backup")])
+def test_many_requests_for_one_user_do_not_multiply_its_videos(spark, tmp_path, module, job):
+    # Made-up tables: 400 requests for all 5,000 videos of one user.
+    made = {
+        "targets": spark.range(400).select(F.col("id").alias("request_id"), F.lit("user").alias("kind"), F.lit("@ann").alias("raw"), F.lit(0).alias("requested_count")),
+        "video_exports": spark.range(5000).select(
+            F.lit("a.csv").alias("source_file"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("video_id"), F.lit("ann").alias("author_username"),
+            F.date_format(F.timestamp_seconds(F.col("id") * 9999), "yyyy-MM-dd HH:mm:ss").alias("video_timestamp"),
+        ),
+        "captures": spark.range(0).select(F.col("id").alias("capture_id")),
+    }
+    for name, rows in made.items():
+        spark.createDataFrame([], SCHEMAS[name]).unionByName(rows, allowMissingColumns=True).write.parquet(str(tmp_path / f"data/{name}.parquet"))
+    assert moved(tmp_path, module, job, str(tmp_path / "data"))["shuffled"] < 3
