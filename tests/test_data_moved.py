@@ -59,7 +59,7 @@ def test_jobs_move_little_data(big_dir, tmp_path, module, job, what, most):
     assert moved(tmp_path, module, job, big_dir)[what] < most
 
 
-@pytest.mark.parametrize("module, job", [("collection_jobs", "save_user_backup")])
+@pytest.mark.parametrize("module, job", [("target_jobs", "user_videos"), ("collection_jobs", "save_user_backup")])
 def test_many_requests_for_one_user_do_not_multiply_its_videos(spark, tmp_path, module, job):
     # Made-up tables: 400 requests for all 5,000 videos of one user.
     made = {
