@@ -27,21 +27,23 @@ def influence(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     With probability ``1 - damping``, or where a node links nowhere, the reader goes on at any node.  ``nodes`` has
     distinct ``node``; ``links`` has distinct ``source`` and ``target``, both among them.  ``steps`` are worked out per
-    job; jobs follow until no score changes by more than ``tolerance`` of itself.
+    job; jobs follow until no score changes by more than ``tolerance`` of itself.  Scores are merged with the links where
+    both lie: broadcast in every step, they would all pass through the driver again and again.
     """
     out = links.groupBy("source").agg((F.lit(damping) / F.count(F.lit(1))).alias("weight"))
-    weighted = links.join(out, "source").checkpoint()
+    weighted = links.join(out.hint("merge"), "source").checkpoint()
     # Scores are in proportion to the solution of score = 1 + damping * (what the linking nodes pass on), in which
     # nodes without links need no care; they are divided by their sum at the end.
-    every = nodes.join(out.select(F.col("source").alias("node"), F.lit(True).alias("links_on")), "node", "left")
+    every = nodes.join(out.select(F.col("source").alias("node"), F.lit(True).alias("links_on")).hint("merge"), "node", "left")
     every = every.select("node", F.coalesce("links_on", F.lit(False)).alias("links_on")).checkpoint()
     score = every.select("node", "links_on", F.lit(1.0).alias("score"), F.lit(0.0).alias("last"))
     scale, rounds = 1.0, 0
     while True:
         for _ in range(steps):
-            passed = weighted.join(score.select(F.col("node").alias("source"), (F.col("score") * scale).alias("score")), "source")
+            passing = score.select(F.col("node").alias("source"), (F.col("score") * scale).alias("score"))
+            passed = weighted.join(passing.hint("merge"), "source")
             passed = passed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("weight")).alias("passed"))
-            score = score.join(passed, "node", "left").select(
+            score = score.join(passed.hint("merge"), "node", "left").select(
                 "node", "links_on", (F.coalesce("passed", F.lit(0.0)) + 1).alias("score"), (F.col("score") * scale).alias("last")
             )
             scale = 1.0
@@ -176,5 +178,5 @@ def mention_network(videos: DataFrame) -> DataFrame:
     names = said.select(F.explode(F.array("source", "target")).alias("node")).where("node <> ''").distinct().checkpoint()
     links = said.where("source <> '' and target <> '' and source <> target").checkpoint()
     counts = [links.groupBy(F.col(end).alias("node")).agg(F.count(F.lit(1)).alias(name)) for end, name in (("source", "mentions"), ("target", "mentioned_by"))]
-    rows = influence(names, links).join(counts[0], "node", "left").join(counts[1], "node", "left")
+    rows = influence(names, links).join(counts[0].hint("merge"), "node", "left").join(counts[1].hint("merge"), "node", "left")
     return rows.select(F.col("node").alias("creator"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("mentions", "mentioned_by")], "influence")

@@ -53,6 +53,7 @@ def moved(work, module, job, data_dir):
     [
         ("study_jobs", "audience_overlap", "shuffled", 6),
         ("study_jobs", "audit_search", "broadcast", 100),
+        ("study_jobs", "mention_network", "broadcast", 10),
     ],
 )
 def test_jobs_move_little_data(big_dir, tmp_path, module, job, what, most):
