video_comments: rank a video's comments once for all requests

Symptom: video_comments wrote twice and read three times the size of the comment exports as shuffle data.
Evidence: Every request was joined with all comments of its video before ranking: 1.25 million rows for 60,626 results, shuffled twice, and the 31 MB of first comments were read twice.
Fix: The comments of requested videos are kept once, ranked per video up to the largest request, and then meet the requests in parts of a thousand, with the steps that user_videos already used. Replies are told apart before the shuffle. The join can still split a popular video.
Effect: at 1 GB of input CPU 458 -> 218 s, shuffle 2.49 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 185 MB; at 6 GB of input CPU 10210 -> 686 s, shuffle 57.91 -> 1.81 GB, spill 58.37 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 109 -> 38 s, peak JVM execution memory of a task 2550 -> 370 MB; with hot keys, at 1 GB of input CPU 385 -> 233 s, shuffle 2.13 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -10,6 +10,7 @@ from reelframe.operators.comments import comment_table, enrich, first_comments
 from reelframe.operators.comments import comment_view as comment_view_rows
 from reelframe.operators.dedup import first_per_key
 from reelframe.operators.ranking import rank_in_groups, top_n_per_group
+from reelframe.operators.targets import largest_limits, rows_up_to_limits
 from reelframe.plans.sqltext import FIRST_COMMENTS, histogram_sql
 from reelframe.sources.storage import new_work_dir
 from reelframe.sources.tables import read_table
@@ -154,25 +155,32 @@ WHERE rn = 1"""
 
 
 def video_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to N stored comments per requested video, in file order."""
+    """Up to N stored comments per requested video, in file order.
+
+    A video's comments are ranked once, however many requests name the video, up to the largest of them.
+    """
     targets = read_table(spark, data_dir, "targets").where(F.col("kind") == "comments")
     requests = targets.select(
         "request_id",
         video_id_of(F.col("raw")).alias("video_id"),
         F.coalesce(F.col("requested_count"), F.lit(DEFAULT_COUNT)).alias("_n"),
     ).where(F.col("video_id").isNotNull())
-    requests = requests.withColumn("_limit", F.when(F.col("_n") > 0, F.col("_n")))
-    cols = ["cid", "aweme_id", "reply_id", "source_file", "line_no"]
-    kept = first_comments(_exports(spark, data_dir).select(*cols))
-    joined = requests.join(kept, requests["video_id"] == kept["aweme_id"], "inner")
+    requests = requests.select("request_id", "video_id", F.when(F.col("_n") > 0, F.col("_n")).alias("_limit"))
+    top_level = F.coalesce(F.col("reply_id") == "0", F.lit(False)).alias("top_level")
+    kept = first_comments(_exports(spark, data_dir).select("cid", F.col("aweme_id").alias("video_id"), top_level, "source_file", "line_no"))
+    limits = largest_limits(requests, "video_id").withColumnRenamed("video_id", "_video")
+    # With a plain equality the limits would stay as they were grouped, and Spark only splits the rows of a popular video
+    # where both sides are shuffled for the join.
+    wanted = kept.join(limits, F.col("video_id").eqNullSafe(F.col("_video"))).drop("_video").checkpoint()  # ranking reads them twice
     ranked = rank_in_groups(
-        joined,
-        ["request_id"],
+        wanted,
+        ["video_id"],
         [(F.col("source_file"), "asc"), (F.floor(F.col("line_no") / F.lit(LINES_PER_BLOCK)), "asc")],
         [F.col("source_file").asc(), F.col("line_no").asc()],
-        limit=F.col("_limit"),
+        limit=F.col("_most"),
     )
-    return ranked.select("request_id", "rank", "cid", F.coalesce(F.col("reply_id") == "0", F.lit(False)).alias("top_level"))
+    found = rows_up_to_limits(requests, ranked.select("video_id", "rank", "cid", "top_level"), "video_id")
+    return found.select("request_id", "rank", "cid", "top_level")
 
 
 VIDEO_COMMENTS_SQL = "WITH " + FIRST_COMMENTS + r""",

@@ -60,6 +60,12 @@ def test_jobs_move_little_data(big_dir, tmp_path, module, job, what, most):
     assert moved(tmp_path, module, job, big_dir)[what] < most
 
 
+def write_tables(spark, folder, made):
+    for name, rows in made.items():
+        spark.createDataFrame([], SCHEMAS[name]).unionByName(rows, allowMissingColumns=True).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("module, job", [("target_jobs", "user_videos"), ("collection_jobs", "save_user_backup")])
 def test_many_requests_for_one_user_do_not_multiply_its_videos(spark, tmp_path, module, job):
     # Made-up tables: 400 requests for all 5,000 videos of one user.
@@ -71,6 +77,13 @@ def test_many_requests_for_one_user_do_not_multiply_its_videos(spark, tmp_path,
         ),
         "captures": spark.range(0).select(F.col("id").alias("capture_id")),
     }
-    for name, rows in made.items():
-        spark.createDataFrame([], SCHEMAS[name]).unionByName(rows, allowMissingColumns=True).write.parquet(str(tmp_path / f"data/{name}.parquet"))
-    assert moved(tmp_path, module, job, str(tmp_path / "data"))["shuffled"] < 3
+    assert moved(tmp_path, module, job, write_tables(spark, tmp_path / "data", made))["shuffled"] < 3
+
+
+def test_many_requests_for_one_video_do_not_multiply_its_comments(spark, tmp_path):
+    # Made-up tables: 400 requests for all 5,000 comments of one video.
+    made = {
+        "targets": spark.range(400).select(F.col("id").alias("request_id"), F.lit("comments").alias("kind"), F.lit("7").alias("raw"), F.lit(0).alias("requested_count")),
+        "comment_exports": spark.range(5000).select(F.lit("a.csv").alias("source_file"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("cid"), F.lit("7").alias("aweme_id")),
+    }
+    assert moved(tmp_path, "comment_analysis", "video_comments", write_tables(spark, tmp_path / "data", made))["shuffled"] < 1
